@@ -23,6 +23,9 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A plain decimal or scientific number, optionally signed and padded; nothing else parses.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# An ISO-8601 calendar date.
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
 # An ISO-8601 date-time: date, 'T' or space, hours and minutes, optional seconds and fraction.
 _ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
 
@@ -54,8 +57,13 @@ def clean_text(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    """A real calendar date written exactly as ``fmt``, else null."""
-    return F.call_function("try_to_date", col_of(c), F.lit(fmt))
+    """A real calendar date written exactly as ``fmt``, else null.
+
+    For the default ISO format the text must also have exactly four, two and two digits.
+    """
+    c = col_of(c)
+    parsed = F.call_function("try_to_date", c, F.lit(fmt))
+    return F.when(c.rlike(_ISO_DATE), parsed) if fmt == "yyyy-MM-dd" else parsed
 
 
 def parse_datetime(c: Column | str) -> Column:

@@ -81,7 +81,9 @@ def silver_customer(
         }
     )
     keys = ["first_name", "last_name", "date_of_birth", "entity"]
-    order = [F.col("_ingested_at").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    # Earliest load first, then the whole row, so the kept row is the same on every run.
+    lead = ["_ingested_at", "customer_id"]
+    order = [F.col(c).asc_nulls_last() for c in lead + [c for c in flagged.columns if c not in lead]]
     marked = mark_repeats(flagged, keys, order, "_is_duplicate", salt_buckets)
     return marked.select(*typed.columns, "email_is_valid", "dob_is_valid", "_is_duplicate",
                          *_audit("entity", "customer", run_time))
