@@ -199,3 +199,158 @@ def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-entity volumes, score and status from the dashboard, sorted by entity."""
     gold = jobs.gold_tables(silvers(spark, folder), check_log(spark, folder))
     return R.dashboard_summary(gold["gold_dashboard"])
+
+
+# ----------------------------------------------------------------------------- integrity
+
+def excess_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated identifiers per domain and entity in the raw extracts."""
+    from lakecheck.operators.integrity import id_repeats
+    from lakecheck.plans.insurance import KEYS
+
+    out = None
+    for domain in BRONZE:
+        part = id_repeats(bronze(spark, folder, domain), KEYS[domain], domain)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _orphans_of(spark: SparkSession, folder: str, domain: str, id_col: str) -> DataFrame:
+    from lakecheck.operators.integrity import orphans
+
+    child = silver(spark, folder, domain).select(id_col, "customer_id", "entity")
+    parent = silver(spark, folder, "customer").select("entity", "customer_id")
+    return orphans(child, parent, ["entity", "customer_id"], hot_rows=HOT_ROWS)
+
+
+# Child rows per key above which a key is handled as hot by the skew-aware joins.
+HOT_ROWS = 200
+
+
+def orphan_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy rows whose customer is not in the same entity's customer extract."""
+    return _orphans_of(spark, folder, "policies", "policy_id")
+
+
+def orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim rows whose customer is not in the same entity's customer extract."""
+    return _orphans_of(spark, folder, "claims", "claim_id")
+
+
+def claims_without_active_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims whose customer held no policy of that product active on the incident date."""
+    from lakecheck.operators.integrity import uncovered_claims
+
+    claims = silver(spark, folder, "claims").select("claim_id", "customer_id", "entity", "product_type",
+                                                    "incident_date")
+    return uncovered_claims(claims, silver(spark, folder, "policies"))
+
+
+def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of customer rows describing the same person within one entity."""
+    from lakecheck.operators.integrity import duplicate_groups
+
+    return duplicate_groups(silver(spark, folder, "customer"))
+
+
+def failing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine: one row per silver row and row-level stock rule it breaks, stored as a table."""
+    from lakecheck.operators import integrity
+    from lakecheck.plans.insurance import KEYS, ROW_RULES
+
+    out = None
+    for domain in BRONZE:
+        part = integrity.failing_rows(silver(spark, folder, domain), domain, ROW_RULES, KEYS[domain],
+                                      entities(spark, folder), AS_OF)
+        out = part if out is None else out.unionByName(part)
+    path = scratch_path(spark, "quarantine")
+    out.write.mode("overwrite").partitionBy("domain").parquet(path)
+    return spark.read.parquet(path).select("domain", "entity", "check_name", "row_id")
+
+
+def freshness_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest load time, lag in days and staleness for every entity and domain."""
+    from lakecheck.operators.integrity import freshness
+
+    return freshness(silvers(spark, folder), entities(spark, folder), AS_OF, 7)
+
+
+def policy_term_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Policies per entity, product and whole-year term."""
+    from lakecheck.operators.integrity import policy_terms
+
+    return policy_terms(silver(spark, folder, "policies"))
+
+
+FX_PAIRS = {
+    "customer": ("annual_premium_local", "annual_premium_eur"),
+    "claims": ("claim_amount", "claim_amount_eur"),
+    "policies": ("annual_premium", "annual_premium_eur"),
+}
+
+
+def fx_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored euro amounts checked against local amounts converted with the rate table."""
+    from lakecheck.operators.integrity import fx_check
+
+    rates = read_table(spark, folder, "fx_rates")
+    out = None
+    for domain, (local, eur) in FX_PAIRS.items():
+        part = fx_check(silver(spark, folder, domain), domain, local, eur, rates)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def cross_entity_customer_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Group-wide customer view: people linked across entities by their normalised identity."""
+    from lakecheck.operators.matching import link_customers
+
+    return link_customers(silver(spark, folder, "customer"))
+
+
+# ----------------------------------------------------------------------------- profiles and state
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, blanks, distinct values and text lengths of every raw policies column."""
+    from lakecheck.operators.profiling import column_profile
+
+    return column_profile(bronze(spark, folder, "policies"))
+
+
+def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct counts of every raw policies column."""
+    from lakecheck.operators.profiling import approx_distinct
+
+    return approx_distinct(bronze(spark, folder, "policies"))
+
+
+def approx_premium_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and upper quantiles of euro premiums per entity and product."""
+    from lakecheck.operators.profiling import approx_quantiles
+
+    return approx_quantiles(silver(spark, folder, "policies"), ["entity", "product_type"], "annual_premium_eur")
+
+
+def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Value frequencies and shares of the categorical claim columns per entity."""
+    from lakecheck.operators.profiling import value_frequencies
+
+    return value_frequencies(silver(spark, folder, "claims"), "entity",
+                             ["product_type", "claim_type", "status", "currency"])
+
+
+def _current(spark: SparkSession, folder: str, domain: str, key: str) -> DataFrame:
+    from lakecheck.operators.merge import CurrentStateTable
+
+    table = CurrentStateTable(spark, scratch_path(spark, f"current-{domain}"), key)
+    return table.merge(bronze(spark, folder, domain))
+
+
+def current_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy loads merged into a stored current-state table, one row per policy id."""
+    return _current(spark, folder, "policies", "policy_id")
+
+
+def current_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim loads merged into a stored current-state table, one row per claim id."""
+    return _current(spark, folder, "claims", "claim_id")

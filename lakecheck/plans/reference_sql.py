@@ -539,3 +539,158 @@ DASHBOARD_SUMMARY = f"""
 SELECT entity, total_customers, total_claims, total_policies, quality_score_pct, global_status
 FROM ({GOLD_DASHBOARD}) ORDER BY entity
 """
+
+# ----------------------------------------------------------------------------- integrity
+
+EXCESS_DUPLICATE_IDS = f"""
+WITH ids AS (
+  SELECT 'customer' AS domain, entity, {_tok('customer_id')} AS id FROM customer_bronze
+  UNION ALL SELECT 'claims', entity, {_tok('claim_id')} FROM claims_bronze
+  UNION ALL SELECT 'policies', entity, {_tok('policy_id')} FROM policies_bronze
+), g AS (SELECT domain, entity, id, count(*) AS n FROM ids GROUP BY domain, entity, id)
+SELECT domain, entity, CAST(sum(n) AS BIGINT) AS rows_total,
+  CAST(coalesce(sum(n) FILTER (WHERE id IS NULL), 0) AS BIGINT) AS null_ids,
+  CAST(count(id) AS BIGINT) AS distinct_ids,
+  CAST(count(*) FILTER (WHERE id IS NOT NULL AND n > 1) AS BIGINT) AS repeated_ids,
+  CAST(coalesce(sum(n - 1) FILTER (WHERE n > 1), 0) AS BIGINT) AS excess_rows
+FROM g GROUP BY domain, entity
+"""
+
+ORPHAN_POLICIES = f"""
+SELECT p.policy_id, p.customer_id, p.entity FROM ({SILVER_POLICIES}) p
+WHERE p.customer_id IS NULL OR NOT EXISTS (
+  SELECT 1 FROM ({SILVER_CUSTOMER}) c WHERE c.entity = p.entity AND c.customer_id = p.customer_id)
+"""
+
+ORPHAN_CLAIMS = f"""
+SELECT k.claim_id, k.customer_id, k.entity FROM ({SILVER_CLAIMS}) k
+WHERE k.customer_id IS NULL OR NOT EXISTS (
+  SELECT 1 FROM ({SILVER_CUSTOMER}) c WHERE c.entity = k.entity AND c.customer_id = k.customer_id)
+"""
+
+CLAIMS_WITHOUT_ACTIVE_POLICY = f"""
+SELECT k.claim_id, k.customer_id, k.entity, k.product_type, k.incident_date FROM ({SILVER_CLAIMS}) k
+WHERE k.customer_id IS NULL OR k.product_type IS NULL OR k.incident_date IS NULL OR k.entity IS NULL
+   OR NOT EXISTS (
+  SELECT 1 FROM ({SILVER_POLICIES}) p
+  WHERE p.entity = k.entity AND p.customer_id = k.customer_id AND p.product_type = k.product_type
+    AND p.start_date <= k.incident_date AND k.incident_date <= p.end_date)
+"""
+
+DUPLICATE_CUSTOMER_GROUPS = f"""
+SELECT entity, first_name, last_name, date_of_birth, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS n_ids
+FROM ({SILVER_CUSTOMER}) GROUP BY entity, first_name, last_name, date_of_birth HAVING count(*) > 1
+"""
+
+FAILING_ROWS = f"""
+WITH c AS (SELECT s.*, e.country AS expected FROM ({SILVER_CUSTOMER}) s JOIN entities e ON s.entity = e.entity),
+k AS (SELECT s.* FROM ({SILVER_CLAIMS}) s WHERE s.entity IN (SELECT entity FROM entities)),
+p AS (SELECT s.* FROM ({SILVER_POLICIES}) s WHERE s.entity IN (SELECT entity FROM entities))
+SELECT 'customer' AS domain, entity, 'customer_completeness_id' AS check_name, customer_id AS row_id FROM c WHERE customer_id IS NULL
+UNION ALL SELECT 'customer', entity, 'customer_completeness_email', customer_id FROM c WHERE email IS NULL
+UNION ALL SELECT 'customer', entity, 'customer_email_format', customer_id FROM c WHERE email IS NOT NULL AND NOT contains(email, '@')
+UNION ALL SELECT 'customer', entity, 'customer_dob_range', customer_id FROM c
+  WHERE date_of_birth < DATE '1900-01-01' OR date_of_birth > DATE '2027-01-01'
+UNION ALL SELECT 'customer', entity, 'customer_kyc_expired', customer_id FROM c WHERE kyc_status = 'EXPIRED'
+UNION ALL SELECT 'customer', entity, 'customer_country_coherence', customer_id FROM c
+  WHERE country IS DISTINCT FROM coalesce(expected, '')
+UNION ALL SELECT 'claims', entity, 'claims_completeness_id', claim_id FROM k WHERE claim_id IS NULL
+UNION ALL SELECT 'claims', entity, 'claims_date_coherence', claim_id FROM k WHERE declaration_date < incident_date
+UNION ALL SELECT 'claims', entity, 'claims_amount_positive', claim_id FROM k WHERE claim_amount <= 0
+UNION ALL SELECT 'claims', entity, 'claims_amount_extreme', claim_id FROM k WHERE claim_amount_eur > 500000
+UNION ALL SELECT 'claims', entity, 'claims_status_valid', claim_id FROM k
+  WHERE NOT coalesce(status IN ('OPEN', 'IN_REVIEW', 'CLOSED', 'REJECTED', 'PAID'), false)
+UNION ALL SELECT 'policies', entity, 'policies_completeness_id', policy_id FROM p WHERE policy_id IS NULL
+UNION ALL SELECT 'policies', entity, 'policies_premium_positive', policy_id FROM p WHERE annual_premium <= 0
+UNION ALL SELECT 'policies', entity, 'policies_date_coherence', policy_id FROM p WHERE end_date <= start_date
+UNION ALL SELECT 'policies', entity, 'policies_product_type_valid', policy_id FROM p
+  WHERE NOT coalesce(product_type IN ('AUTO', 'HOME', 'HEALTH', 'LIFE', 'TRAVEL', 'LIABILITY'), false)
+UNION ALL SELECT 'policies', entity, 'policies_active_customer', policy_id FROM p WHERE customer_id IS NULL
+"""
+
+FRESHNESS_BY_SOURCE = f"""
+WITH a AS (
+  SELECT entity, 'customer' AS domain, count(*) AS n, max(_ingested_at) AS newest FROM ({SILVER_CUSTOMER}) GROUP BY entity
+  UNION ALL SELECT entity, 'claims', count(*), max(_ingested_at) FROM ({SILVER_CLAIMS}) GROUP BY entity
+  UNION ALL SELECT entity, 'policies', count(*), max(_ingested_at) FROM ({SILVER_POLICIES}) GROUP BY entity
+), g AS (
+  SELECT DISTINCT e.entity, d.domain FROM entities e, (VALUES ('customer'), ('claims'), ('policies')) d(domain)
+), j AS (
+  SELECT g.entity, g.domain, CAST(coalesce(a.n, 0) AS BIGINT) AS rows, a.newest AS newest_load,
+    CAST(floor((epoch_us({AS_OF}) - epoch_us(a.newest)) / 86400000000.0) AS INTEGER) AS lag_days
+  FROM g LEFT JOIN a ON a.entity = g.entity AND a.domain = g.domain
+)
+SELECT entity, domain, rows, newest_load, lag_days, coalesce(lag_days > 7, true) AS is_stale FROM j
+"""
+
+POLICY_TERM_CHECK = f"""
+SELECT entity, product_type,
+  CAST(CASE WHEN end_date = CAST(start_date + INTERVAL 1 YEAR AS DATE) THEN 1
+       WHEN end_date = CAST(start_date + INTERVAL 2 YEAR AS DATE) THEN 2
+       WHEN end_date = CAST(start_date + INTERVAL 3 YEAR AS DATE) THEN 3
+       WHEN end_date = CAST(start_date + INTERVAL 5 YEAR AS DATE) THEN 5 END AS INTEGER) AS term_years,
+  CAST(count(*) AS BIGINT) AS policies
+FROM ({SILVER_POLICIES}) GROUP BY ALL
+"""
+
+FX_RECONCILIATION = f"""
+WITH pairs AS (
+  SELECT 'customer' AS domain, entity, currency, annual_premium_local AS l, annual_premium_eur AS e FROM ({SILVER_CUSTOMER})
+  UNION ALL SELECT 'claims', entity, currency, claim_amount, claim_amount_eur FROM ({SILVER_CLAIMS})
+  UNION ALL SELECT 'policies', entity, currency, annual_premium, annual_premium_eur FROM ({SILVER_POLICIES})
+), x AS (
+  SELECT p.*, CASE WHEN l IS NOT NULL AND e IS NOT NULL
+    THEN abs({_r2('l * coalesce(r.rate_to_eur, 1.0)')} - e) END AS diff
+  FROM pairs p LEFT JOIN fx_rates r ON r.currency = p.currency
+)
+SELECT domain, entity, currency, CAST(count(*) AS BIGINT) AS rows, CAST(count(diff) AS BIGINT) AS checked,
+  CAST(count(*) FILTER (WHERE diff > 0.015) AS BIGINT) AS mismatches, max(diff) AS max_abs_diff
+FROM x GROUP BY domain, entity, currency
+"""
+
+_POLICY_COLUMNS = ["policy_id", "customer_id", "entity", "product_type", "start_date", "end_date",
+                   "annual_premium", "annual_premium_eur", "currency", "status", "payment_frequency",
+                   "_ingested_at"]
+
+_CELLS = "\n  UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM policies_bronze" for c in _POLICY_COLUMNS)
+
+TABLE_PROFILE = f"""
+WITH cells AS (
+  {_CELLS}
+)
+SELECT column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count(value) AS BIGINT) AS nulls,
+  CAST(count(*) FILTER (WHERE regexp_full_match(value, '{_WS}*')) AS BIGINT) AS blanks,
+  CAST(count(DISTINCT value) AS BIGINT) AS distinct_values,
+  CAST(min(length(value)) AS INTEGER) AS min_length, CAST(max(length(value)) AS INTEGER) AS max_length
+FROM cells GROUP BY column_name
+"""
+
+CATEGORY_FREQUENCIES = f"""
+WITH s AS ({SILVER_CLAIMS}),
+cells AS (
+  SELECT entity, 'product_type' AS column_name, product_type AS value FROM s
+  UNION ALL SELECT entity, 'claim_type', claim_type FROM s
+  UNION ALL SELECT entity, 'status', status FROM s
+  UNION ALL SELECT entity, 'currency', currency FROM s
+), c AS (SELECT entity, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM cells GROUP BY ALL)
+SELECT entity, column_name, value, rows, rows / sum(rows) OVER (PARTITION BY entity, column_name) AS share FROM c
+"""
+
+
+def _current(table: str, key: str, columns: list[str]) -> str:
+    text = " || chr(1) || ".join(f"coalesce({c}, chr(2))" for c in columns)
+    ts = _ts("_ingested_at")
+    return f"""
+SELECT {', '.join(columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key}
+    ORDER BY {ts} DESC NULLS LAST, status DESC NULLS LAST, {text} DESC) AS rn
+  FROM {table} WHERE {_tok(key)} IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+CURRENT_POLICIES = _current("policies_bronze", "policy_id", _POLICY_COLUMNS)
+CURRENT_CLAIMS = _current("claims_bronze", "claim_id", [
+    "claim_id", "customer_id", "entity", "product_type", "claim_type", "incident_date", "declaration_date",
+    "claim_amount", "claim_amount_eur", "currency", "status", "description", "_ingested_at"])
