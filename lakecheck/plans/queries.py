@@ -8,6 +8,7 @@ session's checkpoint root and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakecheck.operators import reports as R
 from lakecheck.operators import silver as S
@@ -354,3 +355,180 @@ def current_policies(spark: SparkSession, folder: str) -> DataFrame:
 def current_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Claim loads merged into a stored current-state table, one row per claim id."""
     return _current(spark, folder, "claims", "claim_id")
+
+
+# ----------------------------------------------------------------------------- retrieval
+
+def _kb(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "kb_files")
+
+
+def chunk_kb(spark: SparkSession, folder: str) -> DataFrame:
+    """Knowledge-base files cut into paragraph-packed chunks of at most 600 characters."""
+    from lakecheck.operators.retrieval import chunk_table
+
+    return chunk_table(_kb(spark, folder))
+
+
+def kb_index_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk, embed and store the knowledge-base index, then rerun in start-up mode (kept)."""
+    from lakecheck.operators.retrieval import build_index
+
+    path = scratch_path(spark, "kb-index")
+    build_index(spark, _kb(spark, folder), path, rebuild=True)
+    return build_index(spark, _kb(spark, folder), path, rebuild=False)
+
+
+def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk texts and question texts embedded with one shared encoder, in one vector space."""
+    from lakecheck.operators.retrieval import chunk_table, embed
+
+    chunks = chunk_table(_kb(spark, folder)).select(F.lit("chunk").alias("kind"), F.col("id"), "text")
+    qs = read_table(spark, folder, "questions").select(
+        F.lit("question").alias("kind"), F.col("question_id").cast("string").alias("id"), "text")
+    return embed(chunks.unionByName(qs), "text")
+
+
+def _vectors(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "questions"), read_table(spark, folder, "kb_vectors")
+
+
+def nearest_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact top-4 chunks per question vector by cosine similarity."""
+    from lakecheck.operators.retrieval import select_hits, top_k_exact
+
+    qs, kb = _vectors(spark, folder)
+    hits = top_k_exact(qs, kb, 4)
+    return select_hits(hits, kb).select("question_id", "rank", "chunk_id", "source", "chunk_index", "score")
+
+
+def approx_nearest_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate top-4 chunks per question vector from an inverted-file index."""
+    from lakecheck.operators.retrieval import top_k_approx
+
+    qs, kb = _vectors(spark, folder)
+    return top_k_approx(qs, kb, 4).select("question_id", "rank", "chunk_id", "score")
+
+
+def retrieval_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: the retrieval context text, its sorted sources and the hit count."""
+    from lakecheck.operators import retrieval
+
+    qs, kb = _vectors(spark, folder)
+    hits = retrieval.top_k_exact(qs, kb, 4)
+    return retrieval.retrieval_context(qs, hits, kb)
+
+
+# ----------------------------------------------------------------------------- questions
+
+def _questions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "questions")
+
+
+def _terms(spark: SparkSession, folder: str):
+    from lakecheck.operators.questions import load_terms
+
+    return load_terms(read_table(spark, folder, "routing_terms"))
+
+
+def route_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question routed to sql, rag or hybrid by keyword hits."""
+    from lakecheck.operators.questions import route
+
+    return route(_questions(spark, folder), _terms(spark, folder))
+
+
+def route_with_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword routes, with the low-confidence ones decided by a language model."""
+    from lakecheck.operators import questions as QS
+
+    qs = _questions(spark, folder)
+    return QS.route_with_model(QS.route(qs, _terms(spark, folder)), qs)
+
+
+def extract_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL statement of every model reply, or the fallback query."""
+    from lakecheck.operators.questions import extract_sql as extract
+
+    return extract(read_table(spark, folder, "model_replies")).select(
+        "reply_id", "question_id", "sql", "used_fallback")
+
+
+def screen_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Each extracted statement labelled safe to run or not by the read-only screen."""
+    from lakecheck.operators.questions import extract_sql as extract
+    from lakecheck.operators.questions import is_safe_sql
+
+    ex = extract(read_table(spark, folder, "model_replies"))
+    return ex.select("reply_id", "sql", is_safe_sql(F.col("sql")).alias("is_safe"))
+
+
+def run_screened_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Screened statements run read-only against the check log and the gold tables."""
+    from lakecheck.operators import questions as QS
+
+    ex = QS.extract_sql(read_table(spark, folder, "model_replies"))
+    safe = ex.filter(QS.is_safe_sql(F.col("sql"))).select("reply_id", "question_id", "sql")
+    gold = jobs.gold_tables(silvers(spark, folder), check_log(spark, folder))
+    views = {"check_log": check_log(spark, folder), **{k: gold[k] for k in jobs.GOLD_TABLES}}
+    return QS.run_statements(spark, safe, views)
+
+
+def question_log_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: latest-run checks filtered by the entity, status and domain it names."""
+    from lakecheck.operators.questions import log_filter
+
+    return log_filter(_questions(spark, folder), R.latest_run(check_log(spark, folder)))
+
+
+def stats_context(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics block of the latest run, overall and per entity."""
+    from lakecheck.operators.questions import stats_block
+
+    return stats_block(R.latest_run(check_log(spark, folder)))
+
+
+def _prompts(spark: SparkSession, folder: str) -> DataFrame:
+    from lakecheck.operators import questions as QS
+    from lakecheck.operators import retrieval
+
+    qs = _questions(spark, folder)
+    kb = read_table(spark, folder, "kb_vectors")
+    run = R.latest_run(check_log(spark, folder))
+    routes = QS.route(qs, _terms(spark, folder))
+    context = retrieval.retrieval_context(qs, retrieval.top_k_exact(qs, kb, 4), kb)
+    return QS.assemble(qs, routes, QS.log_filter(qs, run), QS.stats_block(run), context)
+
+
+def assemble_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: data and retrieval blocks chosen by its route, then the question."""
+    return _prompts(spark, folder)
+
+
+def batch_answer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every assembled prompt answered, with a per-row status."""
+    from lakecheck.operators.questions import batch_answer as answer
+
+    return answer(_prompts(spark, folder)).select("question_id", "answer", "status", "error", "provider")
+
+
+def copilot_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole question-answering job over the questions table, with each question's screened SQL."""
+    from lakecheck.operators import questions as QS
+
+    answers = QS.batch_answer(_prompts(spark, folder))
+    replies = QS.extract_sql(read_table(spark, folder, "model_replies"))
+    latest = replies.groupBy("question_id").agg(
+        F.max_by(F.struct("sql", "used_fallback"), F.struct("replied_at", "reply_id")).alias("_r"))
+    sql = latest.select("question_id", F.col("_r.sql").alias("sql"),
+                        QS.is_safe_sql(F.col("_r.sql")).alias("sql_is_safe"))
+    return answers.join(sql, "question_id", "left").select(
+        "question_id", "strategy", "confidence", "method", "sql", "sql_is_safe", "sources", "n_chunks",
+        "answer", "status", "provider")
+
+
+def nl_to_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """A read query per question from a language model, extracted and screened."""
+    from lakecheck.operators.questions import nl_to_sql as ask
+
+    return ask(_questions(spark, folder))

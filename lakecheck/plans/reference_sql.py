@@ -694,3 +694,117 @@ CURRENT_POLICIES = _current("policies_bronze", "policy_id", _POLICY_COLUMNS)
 CURRENT_CLAIMS = _current("claims_bronze", "claim_id", [
     "claim_id", "customer_id", "entity", "product_type", "claim_type", "incident_date", "declaration_date",
     "claim_amount", "claim_amount_eur", "currency", "status", "description", "_ingested_at"])
+
+# ----------------------------------------------------------------------------- retrieval and questions
+
+_USABLE = "embedding IS NOT NULL AND len(embedding) > 0 AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * x)) > 0"
+
+NEAREST_CHUNKS = f"""
+WITH q AS (SELECT question_id, CAST(embedding AS DOUBLE[]) AS e FROM questions WHERE {_USABLE}),
+c AS (SELECT chunk_id, source, chunk_index, CAST(embedding AS DOUBLE[]) AS e FROM kb_vectors WHERE {_USABLE}),
+s AS (
+  SELECT q.question_id, c.chunk_id, c.source, c.chunk_index,
+    round_even(list_cosine_similarity(q.e, c.e) * 1000, 0) / 1000 AS score
+  FROM q JOIN c ON len(q.e) = len(c.e)
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, chunk_id) AS rank FROM s
+)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, chunk_id, source, chunk_index, score FROM r WHERE rank <= 4
+"""
+
+RETRIEVAL_CONTEXT = f"""
+WITH h AS (
+  SELECT n.question_id, n.rank, n.score, n.source, k.text FROM ({NEAREST_CHUNKS}) n
+  JOIN kb_vectors k ON k.chunk_id = n.chunk_id
+), a AS (
+  SELECT question_id,
+    string_agg('[Source: ' || source || ' | Relevance: ' || CAST(score AS VARCHAR) || ']' || chr(10) || text,
+               chr(10) || chr(10) || '---' || chr(10) || chr(10) ORDER BY rank) AS context,
+    list_sort(list_distinct(list(source))) AS sources, CAST(count(*) AS INTEGER) AS n_chunks
+  FROM h GROUP BY question_id
+)
+SELECT q.question_id, coalesce(a.context, '') AS context, coalesce(a.sources, []::VARCHAR[]) AS sources,
+  coalesce(a.n_chunks, 0) AS n_chunks
+FROM (SELECT DISTINCT question_id FROM questions) q LEFT JOIN a USING (question_id)
+"""
+
+ROUTE_QUESTIONS = """
+WITH q AS (SELECT question_id, lower(coalesce(text, '')) AS t FROM questions),
+h AS (
+  SELECT q.question_id,
+    count(DISTINCT r.term) FILTER (WHERE r.strategy = 'sql' AND contains(q.t, r.term)) AS s,
+    count(DISTINCT r.term) FILTER (WHERE r.strategy = 'rag' AND contains(q.t, r.term)) AS g,
+    count(DISTINCT r.term) FILTER (WHERE r.strategy = 'hybrid' AND contains(q.t, r.term)) AS y
+  FROM q LEFT JOIN routing_terms r ON contains(q.t, r.term)
+  GROUP BY q.question_id
+)
+SELECT question_id,
+  CASE WHEN y > 0 OR (s >= 1 AND g >= 1) THEN 'hybrid' WHEN s > g THEN 'sql' ELSE 'rag' END AS strategy,
+  round(CASE WHEN y > 0 OR (s >= 1 AND g >= 1) THEN 0.9 WHEN s > g THEN least(0.5 + 0.15 * s, 1.0)
+             WHEN g > s THEN least(0.5 + 0.15 * g, 1.0) ELSE 0.3 END, 2) AS confidence,
+  'keywords' AS method
+FROM h
+"""
+
+_FALLBACK = ("SELECT entity, domain, status, check_name, check_category, failed_pct, description "
+             "FROM check_log WHERE status = ''FAIL'' ORDER BY failed_pct DESC")
+
+_STRIP = f"'^{_WS}+|{_WS}+$'"
+
+EXTRACT_SQL = f"""
+WITH r AS (
+  SELECT reply_id, question_id,
+    regexp_replace(regexp_replace(regexp_replace(coalesce(reply, ''), '(?i)```sql', '', 'g'), '```', '', 'g'),
+                   {_STRIP}, '', 'g') AS t
+  FROM model_replies
+), f AS (
+  SELECT *, regexp_extract(t, '(?is)((?:select|with)(?:\\W.*)?)$', 1) AS found FROM r
+)
+SELECT reply_id, question_id,
+  CASE WHEN found <> '' THEN regexp_replace(found, {_STRIP}, '', 'g') ELSE '{_FALLBACK}' END AS sql,
+  found = '' AS used_fallback
+FROM f
+"""
+
+SCREEN_SQL = f"""
+WITH e AS ({EXTRACT_SQL}), s AS (
+  SELECT reply_id, sql, lower(regexp_replace(sql, {_STRIP}, '', 'g')) AS t FROM e
+)
+SELECT reply_id, sql,
+  length(t) > 0
+  AND NOT (contains(t, 'drop ') OR contains(t, 'delete ') OR contains(t, 'update ') OR contains(t, 'insert ')
+           OR contains(t, 'alter ') OR contains(t, 'truncate ') OR contains(t, 'exec ') OR contains(t, 'execute '))
+  AND (starts_with(t, 'select') OR starts_with(t, 'with')) AS is_safe
+FROM s
+"""
+
+_ENT = "CASE {0} ELSE NULL END".format(" ".join(
+    f"WHEN regexp_matches(t, '(^|[^\\p{{L}}]){e}([^\\p{{L}}]|$)') THEN '{e}'" for e in ["fr", "uk", "it", "ch", "us"]))
+
+QUESTION_LOG_FILTER = f"""
+WITH q AS (SELECT question_id, lower(coalesce(text, '')) AS t FROM questions),
+f AS (
+  SELECT question_id, t,
+    (contains(t, 'rate') OR contains(t, 'taux') OR contains(t, 'pourcentage') OR contains(t, '%')
+     OR contains(t, 'ratio') OR contains(t, 'global') OR contains(t, 'total') OR contains(t, 'combien')
+     OR contains(t, 'comparer') OR contains(t, 'compare')) AS is_aggregate
+  FROM q
+), g AS (
+  SELECT question_id, is_aggregate,
+    CASE WHEN is_aggregate THEN NULL ELSE {_ENT} END AS entity_filter,
+    CASE WHEN is_aggregate THEN NULL WHEN contains(t, 'fail') THEN 'FAIL' WHEN contains(t, 'warn') THEN 'WARN' END AS status_filter,
+    CASE WHEN is_aggregate THEN NULL WHEN contains(t, 'customer') THEN 'customer' WHEN contains(t, 'claims') THEN 'claims'
+         WHEN contains(t, 'policies') THEN 'policies' WHEN contains(t, 'underwriting') THEN 'policies' END AS domain_filter
+  FROM f
+), m AS (
+  SELECT g.question_id, count(l.check_name) AS n,
+    list(l.entity || '/' || l.check_name ORDER BY l.entity, l.domain, l.check_name) FILTER (WHERE l.check_name IS NOT NULL) AS p
+  FROM g LEFT JOIN ({LATEST_RUN}) l
+    ON (g.entity_filter IS NULL OR l.entity = g.entity_filter) AND (g.status_filter IS NULL OR l.status = g.status_filter)
+   AND (g.domain_filter IS NULL OR l.domain = g.domain_filter)
+  GROUP BY g.question_id
+)
+SELECT g.question_id, g.is_aggregate, g.entity_filter, g.status_filter, g.domain_filter,
+  CAST(m.n AS BIGINT) AS n_matches, coalesce(list_slice(m.p, 1, 15), []::VARCHAR[]) AS preview
+FROM g JOIN m USING (question_id)
+"""
