@@ -178,26 +178,31 @@ def failing_rows(
 
 # ----------------------------------------------------------------------------- freshness
 
-def freshness(
-    tables: Mapping[str, DataFrame],
+def load_counts(tables: Mapping[str, DataFrame], ts_col: str = "_ingested_at") -> DataFrame:
+    """Rows and newest load per entity and domain; each table is one partial aggregate."""
+    parts = None
+    for domain, df in tables.items():
+        a = df.groupBy("entity").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                                     F.max(ts_col).alias("newest_load")).withColumn("domain", F.lit(domain))
+        parts = a if parts is None else parts.unionByName(a)
+    return parts
+
+
+def freshness_report(
+    counts: DataFrame,
     entities: DataFrame,
+    domains: Sequence[str],
     as_of: dt.datetime,
     max_age_days: int = 7,
-    ts_col: str = "_ingested_at",
 ) -> DataFrame:
     """Newest load, whole days of lag and staleness for every entity of ``entities`` and domain.
 
-    Each table is reduced by a partial aggregate on entity; the entity-by-domain grid is built
-    by exploding the domain list on the (small) entity table, not by a join.
+    The entity-by-domain grid is built by exploding the domain list on the (small) entity
+    table, not by a join; entities without rows are stale.
     """
-    parts = None
-    for domain, df in tables.items():
-        a = df.groupBy("entity").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                                     F.max(ts_col).alias("newest_load")).withColumn("domain", F.lit(domain))
-        parts = a if parts is None else parts.unionByName(a)
     grid = entities.select("entity").distinct().select(
-        "entity", F.explode(F.array(*[F.lit(d) for d in tables])).alias("domain"))
-    j = grid.join(parts, ["entity", "domain"], "left")
+        "entity", F.explode(F.array(*[F.lit(d) for d in domains])).alias("domain"))
+    j = grid.join(counts.select("entity", "domain", "rows", "newest_load"), ["entity", "domain"], "left")
     lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("newest_load"), F.lit(as_of).cast("timestamp_ntz"))
                   / 86_400_000_000).cast("int")
     return j.select(
@@ -207,6 +212,17 @@ def freshness(
     )
 
 
+def freshness(
+    tables: Mapping[str, DataFrame],
+    entities: DataFrame,
+    as_of: dt.datetime,
+    max_age_days: int = 7,
+    ts_col: str = "_ingested_at",
+) -> DataFrame:
+    """:func:`freshness_report` over the load counts of ``tables``."""
+    return freshness_report(load_counts(tables, ts_col), entities, list(tables), as_of, max_age_days)
+
+
 # ----------------------------------------------------------------------------- terms and money
 
 def policy_terms(silver: DataFrame, terms: Sequence[int] = (1, 2, 3, 5)) -> DataFrame:

@@ -532,3 +532,54 @@ def nl_to_sql(spark: SparkSession, folder: str) -> DataFrame:
     from lakecheck.operators.questions import nl_to_sql as ask
 
     return ask(_questions(spark, folder))
+
+
+# ----------------------------------------------------------------------------- sources and sinks
+
+DERBY_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def _derby_url() -> str:
+    """A private in-process database (embedded, in memory: no server and no port)."""
+    import uuid
+
+    return f"jdbc:derby:memory:lakecheck{uuid.uuid4().hex[:12]};create=true"
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer extract written as header CSV to a fresh folder and read back unchanged."""
+    from lakecheck.sources import files
+
+    raw = bronze(spark, folder, "customer")
+    path = scratch_path(spark, "customer-csv")
+    files.csv_sink(raw, path)
+    return files.csv_scan(spark, path, raw.columns)
+
+
+def export_for_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver policies in warehouse load types, loaded by batches of 500 into a database table
+    (bronze policies and the check log are loaded the same way); returns the table read back."""
+    from lakecheck.sources import jdbc
+
+    url = _derby_url()
+    policies = jdbc.export_types(_silver_written(spark, folder, "policies"))
+    jdbc.jdbc_sink(policies, url, "SILVER_POLICIES", "overwrite", 500, DERBY_DRIVER)
+    jdbc.jdbc_sink(bronze(spark, folder, "policies"), url, "BRONZE_POLICIES", "overwrite", 500, DERBY_DRIVER)
+    jdbc.jdbc_sink(jdbc.export_types(check_log(spark, folder)), url, "QUALITY_LOG", "overwrite", 500,
+                   DERBY_DRIVER)
+    back = jdbc.jdbc_scan(spark, url, "SILVER_POLICIES", properties=DERBY_DRIVER)
+    return back.select(*[F.col(c.upper()).alias(c) for c in policies.columns])
+
+
+def warehouse_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The check log appended to an empty database table and read back in executed_at ranges."""
+    from lakecheck.operators.rules import LOG_COLUMNS
+    from lakecheck.sources import jdbc
+
+    url = _derby_url()
+    log = check_log(spark, folder)
+    jdbc.jdbc_sink(log, url, "CHECK_LOG", "append", 500, DERBY_DRIVER)
+    bounds = log.agg(F.min("executed_at").alias("lo"), F.max("executed_at").alias("hi")).first()
+    back = jdbc.jdbc_scan(spark, url, "CHECK_LOG", "EXECUTED_AT", bounds["lo"], bounds["hi"], 4,
+                          properties=DERBY_DRIVER)
+    return back.select(*[F.col(c.upper()).cast(log.schema[c].dataType).alias(c) for c in LOG_COLUMNS])

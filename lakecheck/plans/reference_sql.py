@@ -808,3 +808,19 @@ SELECT g.question_id, g.is_aggregate, g.entity_filter, g.status_filter, g.domain
   CAST(m.n AS BIGINT) AS n_matches, coalesce(list_slice(m.p, 1, 15), []::VARCHAR[]) AS preview
 FROM g JOIN m USING (question_id)
 """
+
+# ----------------------------------------------------------------------------- sources and sinks
+
+CSV_ROUND_TRIP = "SELECT * FROM customer_bronze"
+
+WAREHOUSE_ROUND_TRIP = "SELECT * FROM check_log"
+
+EXPORT_FOR_WAREHOUSE = f"""
+SELECT policy_id, customer_id, entity, product_type, strftime(start_date, '%Y-%m-%d') AS start_date,
+  strftime(end_date, '%Y-%m-%d') AS end_date, annual_premium, annual_premium_eur, currency, status,
+  payment_frequency, strftime(_ingested_at, '%Y-%m-%dT%H:%M:%S.%f') AS _ingested_at,
+  CAST(premium_is_valid AS INTEGER) AS premium_is_valid, CAST(dates_are_coherent AS INTEGER) AS dates_are_coherent,
+  CAST(product_is_valid AS INTEGER) AS product_is_valid, policy_duration_days, _silver_entity, _silver_domain,
+  strftime(_silver_processed_at, '%Y-%m-%dT%H:%M:%S.%f') AS _silver_processed_at
+FROM ({SILVER_POLICIES})
+"""

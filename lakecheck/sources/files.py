@@ -64,23 +64,30 @@ def scan_available(
     return df.select(*st.fieldNames())
 
 
+# Header CSV with doubled quotes; white space is never trimmed.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
+# The marker written for null when null and the empty string must stay apart.
+NULL_MARKER = "\\N"
 
-def csv_sink(df: DataFrame, path: str, by: str | None = None, files: int | None = None) -> None:
-    """Header CSV, quotes doubled, white space kept; null is an empty field, '' is ``""``."""
+
+def csv_sink(df: DataFrame, path: str, by: str | None = None, files: int | None = None,
+             null_marker: str | None = NULL_MARKER) -> None:
+    """Header CSV, quotes doubled, white space kept; '' is written as ``""``.
+
+    Null is written as ``null_marker`` (``\\N``), or as an empty field when it is None.
+    """
     out = df.repartition(files) if files else df
-    w = out.write.mode("overwrite").options(**CSV_OPTIONS)
+    opts = dict(CSV_OPTIONS, nullValue=null_marker or "", emptyValue='""', quoteAll="false")
+    w = out.write.mode("overwrite").options(**opts)
     if by:
         w = w.partitionBy(by)
     w.csv(path)
@@ -92,13 +99,15 @@ def csv_scan(
     columns: Sequence[str],
     null_tokens: bool = False,
     multiline: bool = True,
+    null_marker: str | None = NULL_MARKER,
 ) -> DataFrame:
     """Read header CSV with a declared all-string schema: no type is inferred.
 
-    Quoted fields may hold separators, doubled quotes and newlines (``multiline``).  With
-    ``null_tokens`` the whole-value null tokens read as null.
+    Quoted fields may hold separators, doubled quotes and newlines (``multiline``).  A field
+    equal to ``null_marker`` reads as null (with None, an empty field does); with
+    ``null_tokens`` the whole-value null tokens read as null too.
     """
-    opts = dict(CSV_OPTIONS, multiLine=str(multiline).lower(), emptyValue="")
+    opts = dict(CSV_OPTIONS, multiLine=str(multiline).lower(), emptyValue="", nullValue=null_marker or "")
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.options(**opts).schema(all_string_schema(columns)).csv(paths)
     if null_tokens:
