@@ -27,21 +27,34 @@ FLAGS = {
 }
 
 
+def _q(name: str) -> str:
+    return C.quote_name(name)
+
+
+def _tok(name: str) -> str:
+    """The raw column with whole-value null tokens turned into null."""
+    return C.null_token_sql(_q(name))
+
+
+def _clean(name: str) -> str:
+    return C.clean_text_sql(_tok(name))
+
+
 def null_tokens_everywhere(df: DataFrame) -> DataFrame:
     """Turn whole-value null tokens into null in every string column."""
-    return df.select(
-        *[C.null_token(f.name).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
-          for f in df.schema.fields]
-    )
+    return df.selectExpr(*[
+        f"{_tok(f.name)} AS {_q(f.name)}" if f.dataType.simpleString() == "string" else _q(f.name)
+        for f in df.schema.fields
+    ])
+
+
+def _select(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    return df.selectExpr(*[f"{e} AS {_q(name)}" for name, e in exprs.items()])
 
 
-def _audit(entity_col: str, domain: str, run_time: dt.datetime | None):
-    processed = F.lit(run_time).cast("timestamp_ntz") if run_time else F.localtimestamp()
-    return [
-        F.col(entity_col).alias("_silver_entity"),
-        F.lit(domain).alias("_silver_domain"),
-        processed.alias("_silver_processed_at"),
-    ]
+def _audit(entity: str, domain: str, run_time: dt.datetime | None) -> dict[str, str]:
+    processed = (f"TIMESTAMP_NTZ'{run_time.isoformat(sep=' ')}'" if run_time else "localtimestamp()")
+    return {"_silver_entity": entity, "_silver_domain": C.sql_string(domain), "_silver_processed_at": processed}
 
 
 def silver_customer(
@@ -51,97 +64,95 @@ def silver_customer(
     salt_buckets: int = 32,
 ) -> DataFrame:
     """Clean customer rows and add ``email_is_valid``, ``dob_is_valid`` and ``_is_duplicate``."""
-    b = null_tokens_everywhere(bronze)
-    dob = C.parse_date("date_of_birth")
-    typed = b.select(
-        F.col("customer_id"),
-        F.col("entity"),
-        C.clean_text("first_name").alias("first_name"),
-        C.clean_text("last_name").alias("last_name"),
-        dob.alias("date_of_birth"),
-        F.lower(C.clean_text("email")).alias("email"),
-        F.col("phone"),
-        F.col("address"),
-        C.clean_text("city").alias("city"),
-        C.clean_text("country").alias("country"),
-        F.col("postal_code"),
-        C.parse_date("customer_since").alias("customer_since"),
-        F.upper(C.clean_text("kyc_status")).alias("kyc_status"),
-        F.upper(C.clean_text("segment")).alias("segment"),
-        C.parse_count("nb_active_contracts").alias("nb_active_contracts"),
-        C.parse_number("annual_premium_local").alias("annual_premium_local"),
-        C.round2(C.parse_number("annual_premium_eur")).alias("annual_premium_eur"),
-        F.col("currency"),
-        C.parse_datetime("_ingested_at").alias("_ingested_at"),
-    )
-    flagged = typed.withColumns(
-        {
-            "email_is_valid": C.email_is_valid("email"),
-            "dob_is_valid": C.date_in_range("date_of_birth", MIN_BIRTH_DATE, as_of),
-        }
+    typed = _select(bronze, {
+        "customer_id": _tok("customer_id"),
+        "entity": _tok("entity"),
+        "first_name": _clean("first_name"),
+        "last_name": _clean("last_name"),
+        "date_of_birth": C.parse_date_sql(_tok("date_of_birth")),
+        "email": f"lower({_clean('email')})",
+        "phone": _tok("phone"),
+        "address": _tok("address"),
+        "city": _clean("city"),
+        "country": _clean("country"),
+        "postal_code": _tok("postal_code"),
+        "customer_since": C.parse_date_sql(_tok("customer_since")),
+        "kyc_status": f"upper({_clean('kyc_status')})",
+        "segment": f"upper({_clean('segment')})",
+        "nb_active_contracts": C.parse_count_sql(_tok("nb_active_contracts")),
+        "annual_premium_local": C.parse_number_sql(_tok("annual_premium_local")),
+        "annual_premium_eur": C.round2_sql(C.parse_number_sql(_tok("annual_premium_eur"))),
+        "currency": _tok("currency"),
+        "_ingested_at": C.parse_datetime_sql(_tok("_ingested_at")),
+    })
+    flagged = typed.selectExpr(
+        "*",
+        f"{C.email_is_valid_sql('email')} AS email_is_valid",
+        f"{C.date_in_range_sql('date_of_birth', MIN_BIRTH_DATE, as_of)} AS dob_is_valid",
     )
     keys = ["first_name", "last_name", "date_of_birth", "entity"]
     # Earliest load first, then the whole row, so the kept row is the same on every run.
     lead = ["_ingested_at", "customer_id"]
     order = [F.col(c).asc_nulls_last() for c in lead + [c for c in flagged.columns if c not in lead]]
     marked = mark_repeats(flagged, keys, order, "_is_duplicate", salt_buckets)
-    return marked.select(*typed.columns, "email_is_valid", "dob_is_valid", "_is_duplicate",
-                         *_audit("entity", "customer", run_time))
+    audit = _audit("entity", "customer", run_time)
+    return marked.selectExpr(*[_q(c) for c in typed.columns], "email_is_valid", "dob_is_valid", "_is_duplicate",
+                             *[f"{e} AS {n}" for n, e in audit.items()])
 
 
 def silver_claims(bronze: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """Clean claim rows and add ``amount_is_valid``, ``dates_are_coherent``, ``status_is_valid``."""
-    b = null_tokens_everywhere(bronze)
-    inc, dec = C.parse_date("incident_date"), C.parse_date("declaration_date")
-    amount = C.parse_number("claim_amount")
-    status = F.upper(C.clean_text("status"))
-    return b.select(
-        F.col("claim_id"),
-        F.col("customer_id"),
-        C.clean_text("entity").alias("entity"),
-        F.upper(C.clean_text("product_type")).alias("product_type"),
-        C.clean_text("claim_type").alias("claim_type"),
-        inc.alias("incident_date"),
-        dec.alias("declaration_date"),
-        amount.alias("claim_amount"),
-        C.round2(C.parse_number("claim_amount_eur")).alias("claim_amount_eur"),
-        F.col("currency"),
-        status.alias("status"),
-        F.col("description"),
-        C.parse_datetime("_ingested_at").alias("_ingested_at"),
-        C.flag(amount > 0).alias("amount_is_valid"),
-        C.flag(dec >= inc).alias("dates_are_coherent"),
-        C.flag(status.isin(CLAIM_STATUSES)).alias("status_is_valid"),
-        *_audit("entity", "claims", run_time),
-    ).withColumn("_silver_entity", F.col("entity"))
+    typed = _select(bronze, {
+        "claim_id": _tok("claim_id"),
+        "customer_id": _tok("customer_id"),
+        "entity": _clean("entity"),
+        "product_type": f"upper({_clean('product_type')})",
+        "claim_type": _clean("claim_type"),
+        "incident_date": C.parse_date_sql(_tok("incident_date")),
+        "declaration_date": C.parse_date_sql(_tok("declaration_date")),
+        "claim_amount": C.parse_number_sql(_tok("claim_amount")),
+        "claim_amount_eur": C.round2_sql(C.parse_number_sql(_tok("claim_amount_eur"))),
+        "currency": _tok("currency"),
+        "status": f"upper({_clean('status')})",
+        "description": _tok("description"),
+        "_ingested_at": C.parse_datetime_sql(_tok("_ingested_at")),
+    })
+    statuses = ", ".join(C.sql_string(v) for v in CLAIM_STATUSES)
+    return typed.selectExpr(
+        "*",
+        f"{C.flag_sql('claim_amount > 0')} AS amount_is_valid",
+        f"{C.flag_sql('declaration_date >= incident_date')} AS dates_are_coherent",
+        f"{C.flag_sql(f'status IN ({statuses})')} AS status_is_valid",
+        *[f"{e} AS {n}" for n, e in _audit("entity", "claims", run_time).items()],
+    )
 
 
 def silver_policies(bronze: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """Clean policy rows; add ``premium_is_valid``, ``dates_are_coherent``, ``product_is_valid``
     and the signed ``policy_duration_days``."""
-    b = null_tokens_everywhere(bronze)
-    start, end = C.parse_date("start_date"), C.parse_date("end_date")
-    premium = C.parse_number("annual_premium")
-    product = F.upper(C.clean_text("product_type"))
-    return b.select(
-        F.col("policy_id"),
-        F.col("customer_id"),
-        C.clean_text("entity").alias("entity"),
-        product.alias("product_type"),
-        start.alias("start_date"),
-        end.alias("end_date"),
-        premium.alias("annual_premium"),
-        C.round2(C.parse_number("annual_premium_eur")).alias("annual_premium_eur"),
-        F.col("currency"),
-        F.upper(C.clean_text("status")).alias("status"),
-        F.upper(C.clean_text("payment_frequency")).alias("payment_frequency"),
-        C.parse_datetime("_ingested_at").alias("_ingested_at"),
-        C.flag(premium > 0).alias("premium_is_valid"),
-        C.flag(end > start).alias("dates_are_coherent"),
-        C.flag(product.isin(PRODUCTS)).alias("product_is_valid"),
-        F.datediff(end, start).alias("policy_duration_days"),
-        *_audit("entity", "policies", run_time),
-    ).withColumn("_silver_entity", F.col("entity"))
+    typed = _select(bronze, {
+        "policy_id": _tok("policy_id"),
+        "customer_id": _tok("customer_id"),
+        "entity": _clean("entity"),
+        "product_type": f"upper({_clean('product_type')})",
+        "start_date": C.parse_date_sql(_tok("start_date")),
+        "end_date": C.parse_date_sql(_tok("end_date")),
+        "annual_premium": C.parse_number_sql(_tok("annual_premium")),
+        "annual_premium_eur": C.round2_sql(C.parse_number_sql(_tok("annual_premium_eur"))),
+        "currency": _tok("currency"),
+        "status": f"upper({_clean('status')})",
+        "payment_frequency": f"upper({_clean('payment_frequency')})",
+        "_ingested_at": C.parse_datetime_sql(_tok("_ingested_at")),
+    })
+    products = ", ".join(C.sql_string(v) for v in PRODUCTS)
+    return typed.selectExpr(
+        "*",
+        f"{C.flag_sql('annual_premium > 0')} AS premium_is_valid",
+        f"{C.flag_sql('end_date > start_date')} AS dates_are_coherent",
+        f"{C.flag_sql(f'product_type IN ({products})')} AS product_is_valid",
+        "datediff(end_date, start_date) AS policy_duration_days",
+        *[f"{e} AS {n}" for n, e in _audit("entity", "policies", run_time).items()],
+    )
 
 
 def flag_counts(silver: DataFrame, domain: str) -> DataFrame:

@@ -25,13 +25,14 @@ def mark_repeats(
 ) -> DataFrame:
     """Add ``flag_name``: false for exactly one row per group of equal ``keys``, true for the rest.
 
-    Nulls in the keys compare equal.  The false row is the first by ``order``.  Phase one
-    numbers rows inside ``(keys, salt)`` sub-groups, where the salt is a hash of the whole row
-    (exact copies share a salt, so they are told apart by their number); phase two picks the
-    first among the at most ``buckets`` sub-group heads of each group.
+    Nulls in the keys compare equal.  The false row is the first by ``order`` (ties between
+    exact copies are broken by their sub-group).  Phase one numbers rows inside
+    ``(keys, salt)`` sub-groups, the salt spreading the rows of a group (exact copies
+    included) over ``buckets`` tasks; phase two picks the first among the at most ``buckets``
+    sub-group heads of each group.  The salt is derived from each row's position in its input
+    partition, which a recomputed task reproduces.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn(_SALT, F.pmod(row_hash, F.lit(buckets)))
+    salted = df.withColumn(_SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
     w1 = Window.partitionBy(*keys, _SALT).orderBy(*order)
     numbered = salted.withColumn(_RN, F.row_number().over(w1))
     rest = numbered.filter(F.col(_RN) > 1).withColumn(flag_name, F.lit(True))

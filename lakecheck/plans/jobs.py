@@ -130,24 +130,36 @@ def publish_gold(
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Materialise the gold tables under ``gold_root`` and register the views.
 
-    Tables replace their previous version; views are temporary views named after the report.
-    One failed publication is recorded and does not stop the others.  Returns the published
-    tables read back and the errors by name.
+    The KPI tables are written first and the dashboard is built from them as stored, so each
+    silver table is aggregated once.  Tables replace their previous version; views are
+    temporary views named after the report.  One failed publication is recorded and does not
+    stop the others.  Returns the published tables read back and the errors by name.
     """
     built = gold_tables(silver, log)
     for domain, df in silver.items():
         df.createOrReplaceTempView(f"v_{domain}_all")
     published: dict[str, DataFrame] = {}
     errors: dict[str, str] = {}
-    for name, df in built.items():
+
+    def table(name: str, df: DataFrame) -> None:
+        try:
+            df.write.mode("overwrite").parquet(f"{gold_root}/{name}")
+            published[name] = spark.read.parquet(f"{gold_root}/{name}")
+            published[name].createOrReplaceTempView(name)
+        except Exception as exc:  # keep publishing the rest; the caller sees the error
+            errors[name] = f"{type(exc).__name__}: {exc}"
+
+    for name in ("customer_kpis", "claims_kpis", "policies_kpis"):
+        table(name, built[name])
+    if all(k in published for k in ("customer_kpis", "claims_kpis", "policies_kpis")):
+        table("gold_dashboard", R.gold_dashboard(built["score_by_entity"], published["customer_kpis"],
+                                                 published["claims_kpis"], published["policies_kpis"]))
+    else:
+        errors["gold_dashboard"] = "a KPI table was not published"
+    for name in ("score_by_entity", "score_by_domain", "quality_summary"):
         try:
-            if name in GOLD_TABLES:
-                df.write.mode("overwrite").parquet(f"{gold_root}/{name}")
-                published[name] = spark.read.parquet(f"{gold_root}/{name}")
-                published[name].createOrReplaceTempView(name)
-            else:
-                df.createOrReplaceTempView(f"v_{name}")
-                published[name] = df
+            built[name].createOrReplaceTempView(f"v_{name}")
+            published[name] = built[name]
         except Exception as exc:  # keep publishing the rest; the caller sees the error
             errors[name] = f"{type(exc).__name__}: {exc}"
     return published, errors
