@@ -21,8 +21,9 @@ NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
 # After stripping, these two spellings of a missing value also become null.
 STRIPPED_NULLS = ["None", "nan"]
 
-# Leading or trailing Unicode white space (tabs, newlines, no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, stripped from both ends of cleaned text.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # A plain decimal or scientific number, optionally signed and padded; nothing else parses.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -59,9 +60,13 @@ def null_token_sql(x: str) -> str:
     return f"(CASE WHEN {x} IN ({_in_list(NULL_TOKENS)}) THEN NULL ELSE {x} END)"
 
 
+def _unicode_literal(s: str) -> str:
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in s) + "'"
+
+
 def strip_space_sql(x: str) -> str:
-    """Remove leading and trailing Unicode white space."""
-    return f"regexp_replace({x}, {sql_string(_EDGE_SPACE)}, '')"
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return f"trim(BOTH {_unicode_literal(WHITE_SPACE)} FROM {x})"
 
 
 def clean_text_sql(x: str) -> str:
@@ -130,7 +135,7 @@ def null_token(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakecheck.operators import reports as R
 from lakecheck.operators import silver as S
 from lakecheck.operators.rules import Rule, run_suite
+from lakecheck.operators.skew import spread
 from lakecheck.plans.insurance import STOCK_RULES
 from lakecheck.sources import files, log_store
 
@@ -51,7 +52,8 @@ def run_id_for(as_of: dt.datetime) -> str:
 
 
 def clean(domain: str, bronze: DataFrame, as_of: dt.datetime, run_time: dt.datetime | None) -> DataFrame:
-    """The silver table of one domain (lazy)."""
+    """The silver table of one domain (lazy); thin scans are spread over the cores first."""
+    bronze = spread(bronze)
     if domain == "customer":
         return S.silver_customer(bronze, as_of, run_time)
     if domain == "claims":
