@@ -108,3 +108,31 @@ DECLARED_RULES: list[Rule] = [_declared(r) for r in STOCK_RULES]
 
 # Rules evaluated row by row: every stock rule except uniqueness and freshness.
 ROW_RULES: list[Rule] = [r for r in STOCK_RULES if r.kind == "count_if"]
+
+
+# User rules written in SQL: row conditions as SQL expressions, and a query template over
+# ``{table}`` with a named parameter, graded exactly like the stock rules.
+SQL_RULES: list[Rule] = [
+    Rule("customer_phone_missing", "customer", D, "Completeness", "Customers without a phone number",
+         "sql_expr", sql="phone IS NULL", warn=0.02, fail=0.10),
+    Rule("claims_declared_late", "claims", D, "BusinessLogic", "Claims declared more than 30 days after the incident",
+         "sql_expr", sql="datediff(declaration_date, incident_date) > 30", warn=0.01, fail=0.05),
+    Rule("policies_premium_above_cap", "policies", D, "Range", "Annual premiums above the configured cap",
+         "sql_query",
+         sql="SELECT entity, count_if(annual_premium > :cap) AS rows_failed FROM {table} GROUP BY entity",
+         params={"cap": 7500.0}, warn=0.001, fail=0.01),
+]
+
+# Rules that apply only to the entities they list, run alongside the group rules.
+ENTITY_LOCAL_RULES: list[Rule] = [
+    Rule("uk_claims_currency_gbp", "claims", "entity_local", "BusinessLogic", "Claims of entity uk not in GBP",
+         "count_if", lambda ctx: ~F.coalesce(F.col("currency") == "GBP", F.lit(False)),
+         entities=("uk",), warn=0.0, fail=0.001),
+    Rule("us_policies_currency_usd", "policies", "entity_local", "BusinessLogic", "Policies of entity us not in USD",
+         "count_if", lambda ctx: ~F.coalesce(F.col("currency") == "USD", F.lit(False)),
+         entities=("us",), warn=0.0, fail=0.001),
+    Rule("fr_it_postal_code_digits", "customer", "entity_local", "BusinessLogic",
+         "Postal codes of entities fr and it that are not five digits", "count_if",
+         lambda ctx: ~F.coalesce(F.col("postal_code").rlike("^[0-9]{5}$"), F.lit(False)),
+         entities=("fr", "it"), warn=0.01, fail=0.05),
+]

@@ -108,6 +108,38 @@ def quality_run_declared(spark: SparkSession, folder: str) -> DataFrame:
                      jobs.run_id_for(AS_OF), AS_OF, AS_OF)
 
 
+def quality_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed shares of the claims and policies row rules per entity and product.
+
+    Each domain's row rules become one aggregate over (entity, product_type), graded with the
+    rules' thresholds, so a failing check can be traced to the products behind it.
+    """
+    from lakecheck.operators.rules import grade_row_rules_by
+
+    out = None
+    for domain in ("claims", "policies"):
+        part = grade_row_rules_by(silver(spark, folder, domain), domain, STOCK_RULES,
+                                  ["entity", "product_type"], AS_OF)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def sql_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """User rules written as SQL expressions and SQL query templates, graded like the stock rules."""
+    from lakecheck.plans.insurance import SQL_RULES
+
+    return run_suite(silvers(spark, folder), SQL_RULES, entities(spark, folder), jobs.run_id_for(AS_OF),
+                     AS_OF, AS_OF)
+
+
+def entity_local_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The group rules and the entity-local rules in one run; local rules only for their entities."""
+    from lakecheck.plans.insurance import ENTITY_LOCAL_RULES
+
+    return run_suite(silvers(spark, folder), STOCK_RULES + ENTITY_LOCAL_RULES, entities(spark, folder),
+                     jobs.run_id_for(AS_OF), AS_OF, AS_OF)
+
+
 # ----------------------------------------------------------------------------- log reports
 
 def latest_run(spark: SparkSession, folder: str) -> DataFrame:

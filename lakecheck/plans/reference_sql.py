@@ -824,3 +824,77 @@ SELECT policy_id, customer_id, entity, product_type, strftime(start_date, '%Y-%m
   strftime(_silver_processed_at, '%Y-%m-%dT%H:%M:%S.%f') AS _silver_processed_at
 FROM ({SILVER_POLICIES})
 """
+
+# ----------------------------------------------------------------------------- user rules
+
+
+def _graded(domain: str, silver: str, failed: str, level: str, name: str, category: str, text: str,
+            warn: float, fail: float, scope: str = "") -> str:
+    where = f"WHERE e.entity IN ({scope})" if scope else ""
+    return f"""
+SELECT * FROM (
+WITH s AS ({silver}),
+e AS (SELECT DISTINCT entity FROM entities),
+a AS (SELECT entity, count(*) AS n, count(*) FILTER (WHERE {failed}) AS f FROM s GROUP BY entity),
+r AS (
+  SELECT e.entity, '{domain}' AS domain, '{level}' AS check_level, '{name}' AS check_name,
+    '{category}' AS check_category, '{text}' AS description, coalesce(a.n, 0) AS rows_total,
+    coalesce(a.f, 0) AS rows_failed, {warn} AS warn, {fail} AS fail
+  FROM e LEFT JOIN a ON a.entity = e.entity {where}
+)
+{_GRADE})"""
+
+
+SQL_RULES = "\nUNION ALL\n".join([
+    _graded("customer", SILVER_CUSTOMER, "phone IS NULL", "domain_specific", "customer_phone_missing",
+            "Completeness", "Customers without a phone number", 0.02, 0.10),
+    _graded("claims", SILVER_CLAIMS, "declaration_date - incident_date > 30", "domain_specific",
+            "claims_declared_late", "BusinessLogic", "Claims declared more than 30 days after the incident",
+            0.01, 0.05),
+    _graded("policies", SILVER_POLICIES, "annual_premium > 7500.0", "domain_specific",
+            "policies_premium_above_cap", "Range", "Annual premiums above the configured cap", 0.001, 0.01),
+])
+
+ENTITY_LOCAL_RULES = "\nUNION ALL\n".join([
+    f"SELECT * FROM ({QUALITY_RUN})",
+    _graded("claims", SILVER_CLAIMS, "NOT coalesce(currency = 'GBP', false)", "entity_local",
+            "uk_claims_currency_gbp", "BusinessLogic", "Claims of entity uk not in GBP", 0.0, 0.001, "'uk'"),
+    _graded("policies", SILVER_POLICIES, "NOT coalesce(currency = 'USD', false)", "entity_local",
+            "us_policies_currency_usd", "BusinessLogic", "Policies of entity us not in USD", 0.0, 0.001, "'us'"),
+    _graded("customer", SILVER_CUSTOMER, "NOT coalesce(regexp_full_match(postal_code, '[0-9]{5}'), false)",
+            "entity_local", "fr_it_postal_code_digits", "BusinessLogic",
+            "Postal codes of entities fr and it that are not five digits", 0.01, 0.05, "'fr', 'it'"),
+])
+
+QUALITY_BY_PRODUCT = """
+WITH k AS ({claims}), p AS ({policies}),
+cells AS (
+  SELECT entity, product_type, 'claims' AS domain, n, f, check_name, warn, fail FROM (
+    SELECT entity, product_type, count(*) AS n,
+      count(*) FILTER (WHERE claim_id IS NULL) AS c1,
+      count(*) FILTER (WHERE declaration_date < incident_date) AS c2,
+      count(*) FILTER (WHERE claim_amount <= 0) AS c3,
+      count(*) FILTER (WHERE claim_amount_eur > 500000) AS c4,
+      count(*) FILTER (WHERE NOT coalesce(status IN ('OPEN', 'IN_REVIEW', 'CLOSED', 'REJECTED', 'PAID'), false)) AS c5
+    FROM k GROUP BY entity, product_type)
+  CROSS JOIN LATERAL (VALUES ('claims_completeness_id', c1, 0.0, 0.001), ('claims_date_coherence', c2, 0.0, 0.01),
+    ('claims_amount_positive', c3, 0.0, 0.01), ('claims_amount_extreme', c4, 0.001, 0.01),
+    ('claims_status_valid', c5, 0.0, 0.001)) AS m(check_name, f, warn, fail)
+  UNION ALL
+  SELECT entity, product_type, 'policies', n, f, check_name, warn, fail FROM (
+    SELECT entity, product_type, count(*) AS n,
+      count(*) FILTER (WHERE policy_id IS NULL) AS c1,
+      count(*) FILTER (WHERE annual_premium <= 0) AS c2,
+      count(*) FILTER (WHERE end_date <= start_date) AS c3,
+      count(*) FILTER (WHERE NOT coalesce(product_type IN ('AUTO', 'HOME', 'HEALTH', 'LIFE', 'TRAVEL', 'LIABILITY'), false)) AS c4,
+      count(*) FILTER (WHERE customer_id IS NULL) AS c5
+    FROM p GROUP BY entity, product_type)
+  CROSS JOIN LATERAL (VALUES ('policies_completeness_id', c1, 0.0, 0.001), ('policies_premium_positive', c2, 0.0, 0.01),
+    ('policies_date_coherence', c3, 0.0, 0.001), ('policies_product_type_valid', c4, 0.0, 0.001),
+    ('policies_active_customer', c5, 0.0, 0.01)) AS m(check_name, f, warn, fail)
+)
+SELECT entity, product_type, domain, check_name, CAST(n AS BIGINT) AS rows_total, CAST(f AS BIGINT) AS rows_failed,
+  round(100.0 * f / n, 4) AS failed_pct,
+  CASE WHEN f / n > fail THEN 'FAIL' WHEN f / n > warn THEN 'WARN' ELSE 'PASS' END AS status
+FROM cells
+""".format(claims=SILVER_CLAIMS, policies=SILVER_POLICIES)
