@@ -24,10 +24,6 @@ def any_null(cols: Sequence[str]) -> Column:
     return functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def _month(c: Column) -> Column:
-    return F.year(c) * 12 + F.month(c)
-
-
 # ----------------------------------------------------------------------------- identifiers
 
 
@@ -95,47 +91,26 @@ def uncovered_claims(
 ) -> DataFrame:
     """Claim rows for which no policy with equal ``keys`` has ``start <= claim_date <= end``.
 
-    A sweep instead of a range join: within each (key, month) cell, policies and claims are
-    ordered by date and a running maximum of policy end dates says whether any policy that
-    has started still covers the claim.  Policies that started in earlier months enter each
-    cell as one carried-over maximum, computed over one row per (key, month).  No pair of a
-    claim and a policy is ever formed, and a customer with very many policies is spread over
-    as many tasks as it has active months.
+    A sweep instead of a range join: a claim dated ``d`` is covered exactly when the latest end
+    date among the key's policies that started on or before ``d`` is on or after ``d``.  That
+    running maximum is computed over one row per (key, day) on which a policy starts or a claim
+    falls: policies are first reduced to the latest end per start day, claims to their distinct
+    days.  No claim-policy pair is formed, the window of a key holds at most one row per day,
+    and claims look their day up with an equi-join.  Repeated claim rows are kept.
     """
     keys = list(keys)
-    month = _month
     bad_claim = any_null(keys + [claim_date])
     never = claims.filter(bad_claim)
     clm = claims.filter(~bad_claim)
-    pol = policies.filter(~any_null(keys + [start, end])).select(*keys, F.col(start).alias("_d"), F.col(end).alias("_e"))
-
-    pol_cells = pol.groupBy(*keys, month(F.col("_d")).alias("_m")).agg(F.max("_e").alias("_cell_max"))
-    clm_cells = clm.groupBy(*keys, month(F.col(claim_date)).alias("_m")).agg(
-        F.lit(None).cast("date").alias("_cell_max"))
-    cells = pol_cells.unionByName(clm_cells).groupBy(*keys, "_m").agg(F.max("_cell_max").alias("_cell_max"))
-    prior = cells.select(
-        *keys, "_m",
-        F.max("_cell_max").over(
-            Window.partitionBy(*keys).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_e"),
-    ).filter(F.col("_e").isNotNull())
-
-    payload = claims.columns
-    none = {c: F.lit(None).cast(claims.schema[c].dataType) for c in payload}
-    ev_pol = pol.select(*keys, month(F.col("_d")).alias("_m"), "_d", F.lit(0).alias("_k"), "_e",
-                        *[none[c].alias(f"_p_{c}") for c in payload])
-    ev_prior = prior.select(*keys, "_m", F.lit(None).cast("date").alias("_d"), F.lit(-1).alias("_k"), "_e",
-                            *[none[c].alias(f"_p_{c}") for c in payload])
-    ev_clm = clm.select(*keys, month(F.col(claim_date)).alias("_m"), F.col(claim_date).alias("_d"),
-                        F.lit(1).alias("_k"), F.lit(None).cast("date").alias("_e"),
-                        *[F.col(c).alias(f"_p_{c}") for c in payload])
-    events = ev_pol.unionByName(ev_prior).unionByName(ev_clm)
-    w = (Window.partitionBy(*keys, "_m")
-         .orderBy(F.col("_d").asc_nulls_first(), F.col("_k"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = events.withColumn("_reach", F.max("_e").over(w))
-    out = swept.filter((F.col("_k") == 1) & ~F.coalesce(F.col("_reach") >= F.col("_d"), F.lit(False)))
-    return never.unionByName(out.select(*[F.col(f"_p_{c}").alias(c) for c in payload]))
+    starts = (policies.filter(~any_null(keys + [start, end]))
+              .groupBy(*keys, F.col(start).alias("_d")).agg(F.max(end).alias("_e")))
+    days = clm.select(*keys, F.col(claim_date).alias("_d")).distinct().withColumn("_e", F.lit(None).cast("date"))
+    cells = starts.unionByName(days).groupBy(*keys, "_d").agg(F.max("_e").alias("_e"))
+    w = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = cells.select(*keys, "_d", F.max("_e").over(w).alias("_reach"))
+    looked_up = clm.join(reach.withColumnRenamed("_d", claim_date), keys + [claim_date], "left")
+    out = looked_up.filter(~F.coalesce(F.col("_reach") >= F.col(claim_date), F.lit(False)))
+    return never.unionByName(out.select(*claims.columns))
 
 
 # ----------------------------------------------------------------------------- rows and groups

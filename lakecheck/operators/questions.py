@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from lakecheck.functions.cleaning import strip_space
 from lakecheck.operators import reports as R
-from lakecheck.operators.skew import broadcast_if_small
 
 Chat = Callable[[str, str], str]
 
@@ -276,9 +275,13 @@ def filter_lookup(run: DataFrame, preview: int = 15) -> DataFrame:
 
 
 def log_filter(questions: DataFrame, run: DataFrame, text: str = "text", preview: int = 15) -> DataFrame:
-    """Per question: its filters, the number of latest-run rows meeting them and a preview."""
+    """Per question: its filters, the number of latest-run rows meeting them and a preview.
+
+    The lookup holds at most 8 rows per row of one run; adaptive execution broadcasts it once
+    its measured size is known, so the questions are joined without a shuffle of their own.
+    """
     f = question_filters(questions, text)
-    lookup = broadcast_if_small(filter_lookup(run, preview))
+    lookup = filter_lookup(run, preview)
     j = f.join(lookup, (F.coalesce(f["entity_filter"], F.lit(_ANY)) == lookup["k_entity"])
                & (F.coalesce(f["status_filter"], F.lit(_ANY)) == lookup["k_status"])
                & (F.coalesce(f["domain_filter"], F.lit(_ANY)) == lookup["k_domain"]), "left")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecheck.operators.skew import broadcast_if_small
 
 LOG_KEY = ["run_id", "entity", "check_name"]
 
@@ -284,17 +283,19 @@ def policies_kpis(silver: DataFrame) -> DataFrame:
 def gold_dashboard(scores: DataFrame, customer: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
     """One row per scored entity; KPI columns come from the per-entity KPI tables (null if absent).
 
-    Every input holds one row per entity, so each side is broadcast after a size check.
+    Every input holds one row per entity.  The joins are left to adaptive execution, which
+    turns them into broadcast joins once the inputs' measured sizes are known to be small,
+    without computing the KPI aggregates twice to count them first.
     """
-    c = broadcast_if_small(customer.select(
+    c = customer.select(
         "entity", "total_customers", "email_quality_pct", "kyc_verified_pct",
-        F.col("total_premium_eur").alias("customer_premium_eur")))
-    k = broadcast_if_small(claims.select(
+        F.col("total_premium_eur").alias("customer_premium_eur"))
+    k = claims.select(
         "entity", "total_claims", "total_claims_eur", "avg_claim_eur",
-        F.col("date_quality_pct").alias("claims_date_quality_pct")))
-    p = broadcast_if_small(policies.select(
+        F.col("date_quality_pct").alias("claims_date_quality_pct"))
+    p = policies.select(
         "entity", "total_policies", F.col("status_active").alias("active_policies"),
-        F.col("total_premium_eur").alias("policies_premium_eur"), "premium_quality_pct"))
+        F.col("total_premium_eur").alias("policies_premium_eur"), "premium_quality_pct")
     s = scores.select("entity", "nb_pass", "nb_warn", "nb_fail",
                       F.col("score_pct").alias("quality_score_pct"), "global_status")
     joined = s.join(c, "entity", "left").join(k, "entity", "left").join(p, "entity", "left")

@@ -231,12 +231,14 @@ def top_k_approx(
     c_id: str = "chunk_id",
     c_vec: str = "embedding",
     max_cells: int = 65_536,
+    questions_per_block: int = 1024,
+    chunks_per_block: int = 4096,
 ) -> DataFrame:
     """Approximate top ``k`` per question: score only the chunks of the ``probes`` nearest cells.
 
-    The centroid table has one row per cell (bounded by ``max_cells``), so it is broadcast to
-    the question side; chunks are grouped by cell and each (cell, question block) group is
-    scored as one matrix product.
+    The centroids (one per cell, bounded by ``max_cells``) are broadcast to the question side.
+    A cell's chunks and the questions probing it are split into blocks sized from per-cell
+    counts, so a crowded cell becomes several bounded tiles; each tile is one matrix product.
     """
     model, assigned = ivf_index(chunks, cells, c_id, c_vec)
     centers = np.vstack(model.clusterCenters()).astype(np.float64)
@@ -262,7 +264,20 @@ def top_k_approx(
 
     q = questions.select(F.col(q_id).cast("long").alias("question_id"), F.col(q_vec).alias("vec")).filter(usable(F.col("vec")))
     qx = q.select("question_id", "vec", F.explode(nearest_cells(F.col("vec"))).alias("cell"))
-    tiles = qx.groupBy("cell").cogroup(assigned.groupBy("cell")).applyInPandas(_score_tile(k), _HIT_SCHEMA)
+    sizes = (assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("nc"))
+             .join(qx.groupBy("cell").agg(F.count(F.lit(1)).alias("nq")), "cell", "full")
+             .select("cell",
+                     F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("nc"), F.lit(0)) / chunks_per_block)).cast("int").alias("sc"),
+                     F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("nq"), F.lit(0)) / questions_per_block)).cast("int").alias("sq")))
+    sizes = F.broadcast(sizes)
+    qt = qx.join(sizes, "cell").select(
+        "question_id", "vec", "cell", F.pmod(F.xxhash64("question_id"), F.col("sq")).alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("sc") - 1)).alias("cb"))
+    ct = assigned.join(sizes, "cell").select(
+        "chunk_id", "vec", "cell", F.pmod(F.xxhash64("chunk_id"), F.col("sc")).alias("cb"),
+        F.explode(F.sequence(F.lit(0), F.col("sq") - 1)).alias("qb"))
+    tiles = (qt.groupBy("cell", "qb", "cb").cogroup(ct.groupBy("cell", "qb", "cb"))
+             .applyInPandas(_score_tile(k), _HIT_SCHEMA))
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
     return (tiles.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .withColumn("rank", F.col("rank").cast("int")))

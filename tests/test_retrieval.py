@@ -136,3 +136,13 @@ def test_index_build_keeps_an_existing_index(spark, tmp_path):
     rebuilt = RT.build_index(spark, other, path, rebuild=True)
     assert rebuilt.count() == 3
     assert all(abs(r["norm"] - float(np.linalg.norm(r["embedding"]))) < 1e-6 for r in rebuilt.collect())
+
+
+def test_approximate_top_k_with_crowded_cells_split_into_tiles(spark):
+    qs, cs, q, c = _random_vectors(spark, 50, 400, 8, 19)
+    exact = _brute(qs, cs, 4)
+    hits = RT.top_k_approx(q, c, 4, cells=3, probes=3, questions_per_block=7, chunks_per_block=50)
+    got = {}
+    for r in hits.orderBy("question_id", "rank").collect():
+        got.setdefault(r["question_id"], []).append(r["chunk_id"])
+    assert got == exact
