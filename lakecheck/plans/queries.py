@@ -615,3 +615,50 @@ def warehouse_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     back = jdbc.jdbc_scan(spark, url, "CHECK_LOG", "EXECUTED_AT", bounds["lo"], bounds["hi"], 4,
                           properties=DERBY_DRIVER)
     return back.select(*[F.col(c.upper()).cast(log.schema[c].dataType).alias(c) for c in LOG_COLUMNS])
+
+
+# ----------------------------------------------------------------------------- planted defects
+
+# Defects planted into the claims extract: rule, corruption, share of rows.
+PLANTED_CLAIM_DEFECTS = [
+    ("claims_completeness_id", "null", "claim_id", 0.02),
+    ("claims_amount_positive", "negate", "claim_amount", 0.05),
+    ("claims_status_valid", "constant", "status", 0.03),
+    ("claims_date_coherence", "days_before", "declaration_date", 0.04),
+]
+
+
+def planted_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules measured on the claims extract before and after planting known defects.
+
+    Defects are drawn per row from a deterministic hash of the row's position-free key
+    (claim id, customer, dates and amount), so the planted share is known in advance; the
+    graded counts before and after show each rule catching what was planted.
+    """
+    from lakecheck.operators import testdata as TD
+
+    raw = bronze(spark, folder, "claims")
+    key = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in raw.columns])
+    keyed = raw.withColumn("_row_key", key)
+    planted = keyed
+    for _, kind, column, rate in PLANTED_CLAIM_DEFECTS:
+        if kind == "null":
+            planted = TD.inject_nulls(planted, column, rate, "_row_key")
+        elif kind == "negate":
+            planted = TD.inject_corruption(planted, column, rate, "_row_key", "negate")
+        elif kind == "constant":
+            planted = TD.inject_corruption(planted, column, rate, "_row_key", "constant", "UNKNOWN")
+        else:
+            planted = TD.inject_corruption(planted, column, rate, "_row_key", "days_before", ("incident_date", 5))
+    names = [r[0] for r in PLANTED_CLAIM_DEFECTS]
+    ents = entities(spark, folder)
+    before = evaluate_rules(jobs.clean("claims", raw, AS_OF, AS_OF), "claims", STOCK_RULES, ents,
+                            "before", AS_OF, AS_OF).filter(F.col("check_name").isin(names))
+    after = evaluate_rules(jobs.clean("claims", planted.drop("_row_key"), AS_OF, AS_OF), "claims", STOCK_RULES,
+                           ents, "after", AS_OF, AS_OF).filter(F.col("check_name").isin(names))
+    rates = spark.createDataFrame([(n, r) for n, _, _, r in PLANTED_CLAIM_DEFECTS], "check_name string, planted_rate double")
+    b = before.select("entity", "check_name", "rows_total", F.col("rows_failed").alias("failed_before"),
+                      F.col("status").alias("status_before"))
+    a = after.select("entity", "check_name", F.col("rows_failed").alias("failed_after"),
+                     F.col("status").alias("status_after"))
+    return b.join(a, ["entity", "check_name"]).join(F.broadcast(rates), "check_name")

@@ -133,3 +133,26 @@ def _re_escape(s: str) -> str:
     import re
 
     return re.sub(r"([\\^$.|?*+()\[\]{}])", r"\\\1", s)
+
+
+def first_available(
+    spark: SparkSession,
+    loaders: Sequence,
+    schema: T.StructType | str,
+) -> tuple[DataFrame, int | None]:
+    """The first loader (a function of no arguments returning a DataFrame) that succeeds.
+
+    Each loader is tried in order, for example the database table, then the exported report;
+    a failure to plan or to find the source moves on to the next one.  When every loader fails,
+    an empty result with the declared schema is returned.  Also returns the index of the loader
+    used (None for the empty result).
+    """
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    for i, load in enumerate(loaders):
+        try:
+            df = load()
+            df.schema
+            return df.select(*[F.col(f.name).cast(f.dataType) for f in st.fields]), i
+        except Exception:  # an unavailable source: try the next one
+            continue
+    return spark.createDataFrame([], st), None
