@@ -28,17 +28,19 @@ def mark_repeats(
     Nulls in the keys compare equal.  The false row is the first by ``order`` (ties between
     exact copies are broken by their sub-group).  Phase one numbers rows inside
     ``(keys, salt)`` sub-groups, the salt spreading the rows of a group (exact copies
-    included) over ``buckets`` tasks; phase two picks the first among the at most ``buckets``
-    sub-group heads of each group.  The salt is derived from each row's position in its input
-    partition, which a recomputed task reproduces.
+    included) over ``buckets`` tasks.  Phase two re-partitions by ``(keys, -1)`` for the
+    sub-group heads and by ``(keys, salt)`` for every other row: the heads of a group (at most
+    ``buckets`` rows) meet in one partition where the first of them is kept, and no partition
+    ever holds more than one sub-group's rows or one group's heads.  The salt comes from each
+    row's position in its input partition, which a recomputed task reproduces.
     """
     salted = df.withColumn(_SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
     w1 = Window.partitionBy(*keys, _SALT).orderBy(*order)
     numbered = salted.withColumn(_RN, F.row_number().over(w1))
-    rest = numbered.filter(F.col(_RN) > 1).withColumn(flag_name, F.lit(True))
-    w2 = Window.partitionBy(*keys).orderBy(*order, F.col(_SALT))
-    heads = numbered.filter(F.col(_RN) == 1).withColumn(flag_name, F.row_number().over(w2) > 1)
-    return rest.unionByName(heads).drop(_SALT, _RN)
+    head_group = F.when(F.col(_RN) == 1, F.lit(-1)).otherwise(F.col(_SALT))
+    w2 = Window.partitionBy(*keys, head_group).orderBy(*order, F.col(_SALT))
+    flagged = numbered.withColumn(flag_name, (F.col(_RN) > 1) | (F.row_number().over(w2) > 1))
+    return flagged.drop(_SALT, _RN)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
