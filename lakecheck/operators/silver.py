@@ -32,8 +32,8 @@ def _q(name: str) -> str:
 
 
 def _tok(name: str) -> str:
-    """The raw column with whole-value null tokens turned into null."""
-    return C.null_token_sql(_q(name))
+    """The column after the null-token projection (see :func:`null_tokens_everywhere`)."""
+    return _q(name)
 
 
 def _clean(name: str) -> str:
@@ -41,9 +41,13 @@ def _clean(name: str) -> str:
 
 
 def null_tokens_everywhere(df: DataFrame) -> DataFrame:
-    """Turn whole-value null tokens into null in every string column."""
+    """Turn whole-value null tokens into null in every string column.
+
+    Cleaning runs as this projection followed by the typing projection, so each column's token
+    test is written (and generated) once however often the typing refers to the column.
+    """
     return df.selectExpr(*[
-        f"{_tok(f.name)} AS {_q(f.name)}" if f.dataType.simpleString() == "string" else _q(f.name)
+        f"{C.null_token_sql(_q(f.name))} AS {_q(f.name)}" if f.dataType.simpleString() == "string" else _q(f.name)
         for f in df.schema.fields
     ])
 
@@ -64,7 +68,7 @@ def silver_customer(
     salt_buckets: int = 32,
 ) -> DataFrame:
     """Clean customer rows and add ``email_is_valid``, ``dob_is_valid`` and ``_is_duplicate``."""
-    typed = _select(bronze, {
+    typed = _select(null_tokens_everywhere(bronze), {
         "customer_id": _tok("customer_id"),
         "entity": _tok("entity"),
         "first_name": _clean("first_name"),
@@ -102,7 +106,7 @@ def silver_customer(
 
 def silver_claims(bronze: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """Clean claim rows and add ``amount_is_valid``, ``dates_are_coherent``, ``status_is_valid``."""
-    typed = _select(bronze, {
+    typed = _select(null_tokens_everywhere(bronze), {
         "claim_id": _tok("claim_id"),
         "customer_id": _tok("customer_id"),
         "entity": _clean("entity"),
@@ -130,7 +134,7 @@ def silver_claims(bronze: DataFrame, run_time: dt.datetime | None = None) -> Dat
 def silver_policies(bronze: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """Clean policy rows; add ``premium_is_valid``, ``dates_are_coherent``, ``product_is_valid``
     and the signed ``policy_duration_days``."""
-    typed = _select(bronze, {
+    typed = _select(null_tokens_everywhere(bronze), {
         "policy_id": _tok("policy_id"),
         "customer_id": _tok("customer_id"),
         "entity": _clean("entity"),
