@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from lakecheck.operators.skew import spread
 from lakecheck.plans.insurance import STOCK_RULES
 from lakecheck.sources import files, log_store
 
+log = logging.getLogger("lakecheck.jobs")
+
 SILVER_SCHEMAS = {
     "customer": (
         "customer_id string, entity string, first_name string, last_name string, date_of_birth date, "
@@ -74,7 +77,8 @@ def silver_job(
     """Clean each domain and write ``<out_root>/<domain>`` partitioned by entity.
 
     With ``entities`` only those entities are cleaned and only their partitions replaced.
-    Returns each written table read back with its declared schema.
+    Returns each written table read back with its declared schema; the rows and bad-flag
+    counts per entity of what was written are logged (one small aggregate of the stored table).
     """
     out = {}
     for domain, df in bronze.items():
@@ -82,6 +86,9 @@ def silver_job(
         path = f"{out_root}/{domain}"
         files.write_partitioned(clean(domain, src, as_of, run_time), path)
         out[domain] = files.read_partitioned(spark, path, SILVER_SCHEMAS[domain])
+        if log.isEnabledFor(logging.INFO):
+            for row in S.flag_counts(out[domain], domain).orderBy("entity").collect():
+                log.info("silver %s %s", domain, row.asDict())
     return out
 
 
@@ -99,7 +106,8 @@ def quality_job(
     """Grade every rule for every entity, append the run to the log store and return its rows.
 
     A rerun with the same run id replaces that run.  ``report_path`` also receives the run as a
-    header CSV report.
+    header CSV report, and ``<report_path>_counts`` the PASS / WARN / FAIL / ERROR counts per
+    entity and domain.
     """
     run_id = run_id or run_id_for(as_of)
     run = run_suite(silver, rules, entities, run_id, as_of, executed_at)
@@ -107,6 +115,7 @@ def quality_job(
     stored = log_store.read_log(spark, store).filter(F.col("run_id") == run_id)
     if report_path:
         files.csv_sink(stored, report_path, files=1)
+        files.csv_sink(R.status_pivot(stored), f"{report_path}_counts", files=1)
     return stored
 
 
@@ -158,6 +167,9 @@ def publish_gold(
                                                  published["claims_kpis"], published["policies_kpis"]))
     else:
         errors["gold_dashboard"] = "a KPI table was not published"
+    if "gold_dashboard" in published and log.isEnabledFor(logging.INFO):
+        for row in R.dashboard_summary(published["gold_dashboard"]).collect():
+            log.info("dashboard %s", row.asDict())
     for name in ("score_by_entity", "score_by_domain", "quality_summary"):
         try:
             built[name].createOrReplaceTempView(f"v_{name}")
