@@ -21,7 +21,7 @@ from lakecheck.operators.skew import spread
 from lakecheck.plans.insurance import STOCK_RULES
 from lakecheck.sources import files, log_store
 
-log = logging.getLogger("lakecheck.jobs")
+logger = logging.getLogger("lakecheck.jobs")
 
 SILVER_SCHEMAS = {
     "customer": (
@@ -86,9 +86,9 @@ def silver_job(
         path = f"{out_root}/{domain}"
         files.write_partitioned(clean(domain, src, as_of, run_time), path)
         out[domain] = files.read_partitioned(spark, path, SILVER_SCHEMAS[domain])
-        if log.isEnabledFor(logging.INFO):
+        if logger.isEnabledFor(logging.INFO):
             for row in S.flag_counts(out[domain], domain).orderBy("entity").collect():
-                log.info("silver %s %s", domain, row.asDict())
+                logger.info("silver %s %s", domain, row.asDict())
     return out
 
 
@@ -169,7 +169,7 @@ def publish_gold(
         errors["gold_dashboard"] = "a KPI table was not published"
     if "gold_dashboard" in published and log.isEnabledFor(logging.INFO):
         for row in R.dashboard_summary(published["gold_dashboard"]).collect():
-            log.info("dashboard %s", row.asDict())
+            logger.info("dashboard %s", row.asDict())
     for name in ("score_by_entity", "score_by_domain", "quality_summary"):
         try:
             built[name].createOrReplaceTempView(f"v_{name}")
