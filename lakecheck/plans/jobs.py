@@ -167,7 +167,7 @@ def publish_gold(
                                                  published["claims_kpis"], published["policies_kpis"]))
     else:
         errors["gold_dashboard"] = "a KPI table was not published"
-    if "gold_dashboard" in published and log.isEnabledFor(logging.INFO):
+    if "gold_dashboard" in published and logger.isEnabledFor(logging.INFO):
         for row in R.dashboard_summary(published["gold_dashboard"]).collect():
             logger.info("dashboard %s", row.asDict())
     for name in ("score_by_entity", "score_by_domain", "quality_summary"):
