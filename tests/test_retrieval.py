@@ -146,3 +146,16 @@ def test_approximate_top_k_with_crowded_cells_split_into_tiles(spark):
     for r in hits.orderBy("question_id", "rank").collect():
         got.setdefault(r["question_id"], []).append(r["chunk_id"])
     assert got == exact
+
+
+def test_approximate_search_recall_on_the_index(spark, medium):
+    qs, kb = read_table(spark, medium, "questions"), read_table(spark, medium, "kb_vectors")
+    exact = {}
+    for r in RT.top_k_exact(qs, kb, 4).collect():
+        exact.setdefault(r["question_id"], set()).add(r["chunk_id"])
+    approx = {}
+    for r in RT.top_k_approx(qs, kb, 4).collect():
+        approx.setdefault(r["question_id"], set()).add(r["chunk_id"])
+    recall = np.mean([len(v & approx.get(k, set())) / len(v) for k, v in exact.items()])
+    assert recall >= 0.9
+    assert all(len(approx.get(k, ())) == len(v) for k, v in exact.items())
