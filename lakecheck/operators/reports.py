@@ -312,3 +312,31 @@ def dashboard_summary(dashboard: DataFrame) -> DataFrame:
     return dashboard.select(
         "entity", "total_customers", "total_claims", "total_policies", "quality_score_pct", "global_status"
     ).orderBy("entity")
+
+
+def latest_run_changes(log: DataFrame) -> DataFrame:
+    """Each check of the latest run beside the same check in the run just before it.
+
+    Runs are ordered by (run_at, run_id), run_at being a run's first check time.  The two
+    newest run ids come from a bounded top-2 over one row per run; the checks of both runs are
+    then paired on (entity, check_name).  Checks new in the latest run have no previous values.
+    """
+    hist = _with_run_at(distinct_log(log))
+    runs = hist.select("run_id", "run_at").distinct()
+    top2 = runs.orderBy(F.col("run_at").desc(), F.col("run_id").desc()).limit(2).select(
+        "run_id", F.row_number().over(Window.orderBy(F.col("run_at").desc(), F.col("run_id").desc())).alias("_pos"))
+    both = hist.join(F.broadcast(top2), "run_id")
+    cur = both.filter(F.col("_pos") == 1)
+    prev = both.filter(F.col("_pos") == 2).select(
+        "entity", "check_name", F.col("run_id").alias("prev_run_id"), F.col("status").alias("prev_status"),
+        F.col("failed_pct").alias("prev_failed_pct"))
+    sev = F.create_map(*[x for k, v in SEVERITY.items() for x in (F.lit(k), F.lit(v))])
+    j = cur.join(prev, ["entity", "check_name"], "left")
+    return j.select(
+        "entity", "domain", "check_name", "run_id", "status", "failed_pct", "prev_run_id", "prev_status",
+        "prev_failed_pct", (F.col("failed_pct") - F.col("prev_failed_pct")).alias("failed_pct_change"),
+        F.when(F.element_at(sev, F.col("status")) > F.element_at(sev, F.col("prev_status")), "worse")
+        .when(F.element_at(sev, F.col("status")) < F.element_at(sev, F.col("prev_status")), "better")
+        .when(F.col("prev_status").isNotNull() & (F.col("status") == F.col("prev_status")), "same")
+        .alias("change"),
+    )

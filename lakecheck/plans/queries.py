@@ -197,6 +197,11 @@ def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return R.quality_trend(check_log(spark, folder))
 
 
+def latest_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each check of the latest run against the run just before it."""
+    return R.latest_run_changes(check_log(spark, folder))
+
+
 def check_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Checks whose status got worse than in their previous run."""
     return R.check_regressions(check_log(spark, folder))

@@ -898,3 +898,19 @@ SELECT entity, product_type, domain, check_name, CAST(n AS BIGINT) AS rows_total
   CASE WHEN f / n > fail THEN 'FAIL' WHEN f / n > warn THEN 'WARN' ELSE 'PASS' END AS status
 FROM cells
 """.format(claims=SILVER_CLAIMS, policies=SILVER_POLICIES)
+
+LATEST_RUN_CHANGES = f"""
+WITH h AS {_RUN_AT},
+r AS (SELECT run_id, row_number() OVER (ORDER BY run_at DESC, run_id DESC) AS pos
+      FROM (SELECT DISTINCT run_id, run_at FROM h)),
+cur AS (SELECT h.* FROM h JOIN r USING (run_id) WHERE pos = 1),
+prev AS (SELECT h.* FROM h JOIN r USING (run_id) WHERE pos = 2)
+SELECT c.entity, c.domain, c.check_name, c.run_id, c.status, c.failed_pct, p.run_id AS prev_run_id,
+  p.status AS prev_status, p.failed_pct AS prev_failed_pct, c.failed_pct - p.failed_pct AS failed_pct_change,
+  CASE WHEN (CASE c.status WHEN 'PASS' THEN 0 WHEN 'WARN' THEN 1 WHEN 'FAIL' THEN 2 END)
+          > (CASE p.status WHEN 'PASS' THEN 0 WHEN 'WARN' THEN 1 WHEN 'FAIL' THEN 2 END) THEN 'worse'
+       WHEN (CASE c.status WHEN 'PASS' THEN 0 WHEN 'WARN' THEN 1 WHEN 'FAIL' THEN 2 END)
+          < (CASE p.status WHEN 'PASS' THEN 0 WHEN 'WARN' THEN 1 WHEN 'FAIL' THEN 2 END) THEN 'better'
+       WHEN p.status IS NOT NULL AND c.status = p.status THEN 'same' END AS change
+FROM cur c LEFT JOIN prev p ON p.entity = c.entity AND p.check_name = c.check_name
+"""
