@@ -125,7 +125,7 @@ def readiness_flat(run: DataFrame) -> DataFrame:
     )
 
 
-# Readiness weights per quality category (the two published ones, and an equal share for the rest).
+# Readiness weights per quality category: Completeness and Uniqueness highest, an equal share for the rest.
 CATEGORY_WEIGHTS = {
     "Completeness": 0.30,
     "Uniqueness": 0.20,

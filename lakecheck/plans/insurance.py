@@ -1,9 +1,10 @@
 """The stock insurance configuration: three domains and their 20 quality rules.
 
-Two rule sets are provided.  ``STOCK_RULES`` follows the executed semantics of the original
-checks (uniqueness halves the rows in repeated groups, freshness counts elapsed whole days,
-a null country or status fails, the referential check only looks for null keys).
-``DECLARED_RULES`` follows what the rule configuration states instead.
+Two rule sets are provided.  In ``STOCK_RULES`` uniqueness halves the rows in repeated
+groups, freshness counts elapsed whole days, a null country or status fails and the
+referential check only looks for null keys.  ``DECLARED_RULES`` keeps names, levels and
+thresholds but counts excess rows of repeated ids (null group included), compares calendar
+dates for freshness, lets a null country or status pass and looks customers up for real.
 """
 
 from __future__ import annotations

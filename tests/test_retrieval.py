@@ -12,7 +12,7 @@ from lakecheck.sources.tables import read_table
 
 
 def reference_chunks(text: str, sep: str = "\n\n", size: int = 600, step: int = 500) -> list[str]:
-    """The packing rule written out directly in Python, as the contract of chunk_texts."""
+    """The packing rule written out directly in Python, as the specification of chunk_texts."""
     pieces = [p.strip() for p in text.split(sep)]
     pieces = [p for p in pieces if p]
     out, buf = [], ""
