@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakecheck.functions import cleaning as C
 from lakecheck.operators.rules import Rule, RuleContext
 from lakecheck.operators.skew import broadcast_if_small
+from lakecheck.session import checkpoint_root
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -59,7 +60,9 @@ def orphans(
     Keys held by more than ``hot_rows`` child rows are hot: their parent lookups are resolved
     on the (bounded) hot key set and applied with broadcast semi joins, so the hot rows are
     never shuffled.  The remaining rows take a shuffled anti join against the distinct parent
-    keys.  Repeated child rows are kept.
+    keys.  The hot key set is materialised once (a reliable checkpoint in the session's
+    checkpoint folder), so its size check and its use read the same small stored result.
+    Repeated child rows are kept.
     """
     keys = list(keys)
     pkeys = list(parent_keys or keys)
@@ -68,8 +71,9 @@ def orphans(
     has_null = any_null(keys)
     null_rows = child.filter(has_null)
     keyed = child.filter(~has_null)
+    checkpoint_root(child.sparkSession)
     hot = (keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-           .filter(F.col("n") > hot_rows).select(*keys))
+           .filter(F.col("n") > hot_rows).select(*keys)).checkpoint(eager=True)
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0 or n_hot > max_hot_keys:
         return null_rows.unionByName(keyed.join(pk, keys, "left_anti"))
