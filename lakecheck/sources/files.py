@@ -118,15 +118,40 @@ def csv_scan(
 def text_corpus_scan(spark: SparkSession, root: str, pattern: str = "*.md") -> DataFrame:
     """One row per file under ``root`` matching ``pattern``: relative ``source`` and whole ``text``.
 
-    Files are read as bytes and decoded as UTF-8, so line ends, blank lines and empty files are
-    kept exactly.
+    Files are read as bytes and decoded as UTF-8, so line ends and blank lines are kept
+    exactly.  Spark's file scans skip zero-length files, so those are taken from a metadata
+    listing of the folder (the listing a scan makes anyway) and added with an empty text.
     """
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
            .option("recursiveFileLookup", "true").load(root))
-    base = raw.sparkSession._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
+    base = spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
     path = F.call_function("try_url_decode", F.regexp_replace(F.col("path"), r"\+", "%2B"))
     rel = F.regexp_replace(F.regexp_replace(path, r"^[a-zA-Z]+:(//[^/]*)?", ""), "^" + _re_escape(base) + "/", "")
-    return raw.select(rel.alias("source"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    texts = raw.select(rel.alias("source"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    empty = _empty_files(spark, root, pattern)
+    if not empty:
+        return texts
+    return texts.unionByName(spark.createDataFrame([(p, "") for p in empty], "source string, text string"))
+
+
+def _empty_files(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Relative paths of the zero-length files under ``root`` whose name matches ``pattern``."""
+    import fnmatch
+
+    jvm = spark._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(top):
+        return []
+    base = fs.makeQualified(top).toUri().getPath().rstrip("/")
+    found = []
+    it = fs.listFiles(top, True)
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0 and fnmatch.fnmatchcase(st.getPath().getName(), pattern):
+            full = st.getPath().toUri().getPath()
+            found.append(full[len(base) + 1:] if full.startswith(base + "/") else full)
+    return found
 
 
 def _re_escape(s: str) -> str:
