@@ -115,3 +115,12 @@ def test_readiness_band_lower_bounds(spark):
     df = spark.createDataFrame([(x,) for x in [90.0, 89.9, 75.0, 60.0, 59.9]], "s double")
     got = [r[0] for r in df.select(R.readiness_band(F.col("s"))).collect()]
     assert got == ["AI-Ready", "Mostly Ready", "Mostly Ready", "Needs Work", "Not Ready"]
+
+
+def test_broken_sql_template_is_an_error_row_and_no_rules_give_no_rows(spark):
+    t = _ids(spark, ["a"])
+    rules = [Rule("bad_sql", "d", "m", "Range", "", "sql_query", sql="SELECT entity FROM {table} WHERE nope > 1"),
+             Rule("ok", "d", "m", "Completeness", "", "count_if", lambda ctx: F.col("id").isNull())]
+    out = {r["check_name"]: r["status"] for r in evaluate_rules(t, "d", rules, _entities(spark), "r", AS_OF).collect()}
+    assert out == {"bad_sql": "ERROR", "ok": "PASS"}
+    assert evaluate_rules(t, "other", rules, _entities(spark), "r", AS_OF).count() == 0
