@@ -244,3 +244,31 @@ def fx_check(
              "max_abs_diff")
 
 
+
+
+def coverage_gaps(
+    policies: DataFrame,
+    keys: Sequence[str] = ("entity", "customer_id", "product_type"),
+    start: str = "start_date",
+    end: str = "end_date",
+) -> DataFrame:
+    """Date ranges with no active policy between a key's first start and last end.
+
+    Policies with a null key or date, or ending before they start, cover nothing.  Each key's
+    policies are reduced to the latest end per start day; a running maximum of the earlier
+    ends (one row per start day, so bounded by the calendar even for a very large customer)
+    shows where a start falls after everything before it has ended.  The gap runs from the day
+    after that maximum to the day before the start.
+    """
+    keys = list(keys)
+    valid = policies.filter(~any_null(keys + [start, end]) & (F.col(end) >= F.col(start)))
+    per_day = valid.groupBy(*keys, F.col(start).alias("_s")).agg(F.max(end).alias("_e"))
+    w = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    swept = per_day.withColumn("_covered_to", F.max("_e").over(w))
+    gaps = swept.filter(F.col("_covered_to").isNotNull() & (F.col("_s") > F.date_add(F.col("_covered_to"), 1)))
+    return gaps.select(
+        *keys,
+        F.date_add(F.col("_covered_to"), 1).alias("gap_start"),
+        F.date_sub(F.col("_s"), 1).alias("gap_end"),
+        (F.datediff(F.col("_s"), F.col("_covered_to")) - 1).cast("int").alias("gap_days"),
+    )

@@ -284,6 +284,13 @@ def claims_without_active_policy(spark: SparkSession, folder: str) -> DataFrame:
     return uncovered_claims(claims, silver(spark, folder, "policies"))
 
 
+def policy_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and product, the date ranges between policies when no policy was active."""
+    from lakecheck.operators.integrity import coverage_gaps
+
+    return coverage_gaps(silver(spark, folder, "policies"))
+
+
 def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of customer rows describing the same person within one entity."""
     from lakecheck.operators.integrity import duplicate_groups

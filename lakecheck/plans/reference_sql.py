@@ -914,3 +914,19 @@ SELECT c.entity, c.domain, c.check_name, c.run_id, c.status, c.failed_pct, p.run
        WHEN p.status IS NOT NULL AND c.status = p.status THEN 'same' END AS change
 FROM cur c LEFT JOIN prev p ON p.entity = c.entity AND p.check_name = c.check_name
 """
+
+POLICY_COVERAGE_GAPS = f"""
+WITH p AS (
+  SELECT entity, customer_id, product_type, start_date AS s, max(end_date) AS e FROM ({SILVER_POLICIES})
+  WHERE entity IS NOT NULL AND customer_id IS NOT NULL AND product_type IS NOT NULL
+    AND start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
+  GROUP BY entity, customer_id, product_type, start_date
+), w AS (
+  SELECT *, max(e) OVER (PARTITION BY entity, customer_id, product_type ORDER BY s
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to
+  FROM p
+)
+SELECT entity, customer_id, product_type, CAST(covered_to + 1 AS DATE) AS gap_start, CAST(s - 1 AS DATE) AS gap_end,
+  CAST(s - covered_to - 1 AS INTEGER) AS gap_days
+FROM w WHERE covered_to IS NOT NULL AND s > covered_to + 1
+"""

@@ -73,3 +73,16 @@ def test_policy_terms_clamp_leap_days(spark):
     df = spark.createDataFrame(rows, "entity string, product_type string, start_date date, end_date date")
     got = {r["term_years"]: r["policies"] for r in policy_terms(df).collect()}
     assert got == {1: 1, 3: 1, None: 2}
+
+
+def test_coverage_gaps_between_overlapping_and_separate_policies(spark):
+    d = dt.date
+    rows = [("fr", "c", "AUTO", d(2020, 1, 1), d(2020, 6, 30)), ("fr", "c", "AUTO", d(2020, 3, 1), d(2020, 12, 31)),
+            ("fr", "c", "AUTO", d(2021, 1, 1), d(2021, 3, 31)),  # starts the day after: no gap
+            ("fr", "c", "AUTO", d(2021, 5, 1), d(2021, 5, 31)), ("fr", "c", "AUTO", d(2021, 2, 1), d(2021, 1, 1)),
+            ("fr", "c", "HOME", d(2020, 1, 1), d(2020, 1, 31)), ("fr", None, "AUTO", d(2019, 1, 1), d(2019, 2, 1))]
+    df = spark.createDataFrame(rows, "entity string, customer_id string, product_type string, start_date date, "
+                                     "end_date date")
+    from lakecheck.operators.integrity import coverage_gaps
+    got = [tuple(r) for r in coverage_gaps(df).collect()]
+    assert got == [("fr", "c", "AUTO", d(2021, 4, 1), d(2021, 4, 30), 30)]
