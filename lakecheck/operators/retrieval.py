@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -104,7 +104,7 @@ def embed(df: DataFrame, text: str, out: str = "embedding", encoder: Encoder | N
         return df.withColumn(out, hashed_embedding(F.col(text), dim))
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def _encode(batches):
+    def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:
             vecs = encoder(s.fillna("").tolist())
             yield pd.Series([np.asarray(v, dtype=np.float32).tolist() for v in vecs])
