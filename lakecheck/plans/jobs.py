@@ -82,9 +82,13 @@ def silver_job(
     """
     out = {}
     for domain, df in bronze.items():
-        src = df.filter(F.trim(F.col("entity")).isin(list(entities))) if entities else df
+        rows = clean(domain, df, as_of, run_time)
+        if entities:
+            # The cleaned entity is the partition value; entity is also a key of every window
+            # in cleaning, so the filter is pushed below them.
+            rows = rows.filter(F.col("entity").isin(list(entities)))
         path = f"{out_root}/{domain}"
-        files.write_partitioned(clean(domain, src, as_of, run_time), path)
+        files.write_partitioned(rows, path)
         out[domain] = files.read_partitioned(spark, path, SILVER_SCHEMAS[domain])
         if logger.isEnabledFor(logging.INFO):
             for row in S.flag_counts(out[domain], domain).orderBy("entity").collect():
