@@ -125,16 +125,35 @@ def quality_job(
 
 def gold_tables(silver: Mapping[str, DataFrame], log: DataFrame) -> dict[str, DataFrame]:
     """The gold tables and views, as lazy DataFrames."""
+    built, errors = _build_gold(silver, log)
+    if errors:
+        raise RuntimeError(f"gold tables could not be built: {errors}")
+    return built
+
+
+def _build_gold(silver: Mapping[str, DataFrame], log: DataFrame) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Each gold table built on its own, so one that cannot be planned does not stop the others."""
     run = R.latest_run(log)
-    scores = R.score_by_entity(run)
-    kpis = {
-        "customer_kpis": R.customer_kpis(silver["customer"]),
-        "claims_kpis": R.claims_kpis(silver["claims"]),
-        "policies_kpis": R.policies_kpis(silver["policies"]),
+    makers = {
+        "customer_kpis": lambda: R.customer_kpis(silver["customer"]),
+        "claims_kpis": lambda: R.claims_kpis(silver["claims"]),
+        "policies_kpis": lambda: R.policies_kpis(silver["policies"]),
+        "score_by_entity": lambda: R.score_by_entity(run),
+        "score_by_domain": lambda: R.score_by_domain(run),
+        "quality_summary": lambda: R.quality_summary(log),
     }
-    dashboard = R.gold_dashboard(scores, kpis["customer_kpis"], kpis["claims_kpis"], kpis["policies_kpis"])
-    return {**kpis, "gold_dashboard": dashboard, "score_by_entity": scores,
-            "score_by_domain": R.score_by_domain(run), "quality_summary": R.quality_summary(log)}
+    built: dict[str, DataFrame] = {}
+    errors: dict[str, str] = {}
+    for name, make in makers.items():
+        try:
+            built[name] = make()
+        except Exception as exc:  # recorded; the other tables are still built
+            errors[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+    kpis = ("customer_kpis", "claims_kpis", "policies_kpis", "score_by_entity")
+    if all(k in built for k in kpis):
+        built["gold_dashboard"] = R.gold_dashboard(built["score_by_entity"], built["customer_kpis"],
+                                                   built["claims_kpis"], built["policies_kpis"])
+    return built, errors
 
 
 GOLD_TABLES = ("customer_kpis", "claims_kpis", "policies_kpis", "gold_dashboard")
@@ -150,11 +169,10 @@ def publish_gold(
     temporary views named after the report.  One failed publication is recorded and does not
     stop the others.  Returns the published tables read back and the errors by name.
     """
-    built = gold_tables(silver, log)
+    built, errors = _build_gold(silver, log)
     for domain, df in silver.items():
         df.createOrReplaceTempView(f"v_{domain}_all")
     published: dict[str, DataFrame] = {}
-    errors: dict[str, str] = {}
 
     def table(name: str, df: DataFrame) -> None:
         try:
@@ -165,8 +183,9 @@ def publish_gold(
             errors[name] = f"{type(exc).__name__}: {exc}"
 
     for name in ("customer_kpis", "claims_kpis", "policies_kpis"):
-        table(name, built[name])
-    if all(k in published for k in ("customer_kpis", "claims_kpis", "policies_kpis")):
+        if name in built:
+            table(name, built[name])
+    if all(k in published for k in ("customer_kpis", "claims_kpis", "policies_kpis")) and "score_by_entity" in built:
         table("gold_dashboard", R.gold_dashboard(built["score_by_entity"], published["customer_kpis"],
                                                  published["claims_kpis"], published["policies_kpis"]))
     else:
@@ -175,6 +194,8 @@ def publish_gold(
         for row in R.dashboard_summary(published["gold_dashboard"]).collect():
             logger.info("dashboard %s", row.asDict())
     for name in ("score_by_entity", "score_by_domain", "quality_summary"):
+        if name not in built:
+            continue
         try:
             built[name].createOrReplaceTempView(f"v_{name}")
             published[name] = built[name]
