@@ -83,9 +83,11 @@ def route_with_model(routes: DataFrame, questions: DataFrame, chat: Chat | None
                      threshold: float = 0.5, text: str = "text") -> DataFrame:
     """Send routes below ``threshold`` to a model; its reply decides, at confidence 0.85.
 
-    Only the low-confidence rows reach Python.  A failed call keeps the keyword route.  The
-    offline default model answers with an empty reply, which names no strategy.
+    Only the low-confidence rows reach Python.  A failed call keeps the keyword route, and
+    without a model (``chat`` None) no call is made, so every keyword route stands.
     """
+    if chat is None:
+        return routes
     low = routes.filter(F.col("confidence") < threshold).join(
         questions.select("question_id", F.col(text).alias("_q")), "question_id")
     replies = call_model(low, "_q", ROUTER_PROMPT, chat, out="_reply")

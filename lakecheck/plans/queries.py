@@ -539,7 +539,7 @@ def _prompts(spark: SparkSession, folder: str) -> DataFrame:
     qs = _questions(spark, folder)
     kb = read_table(spark, folder, "kb_vectors")
     run = R.latest_run(check_log(spark, folder))
-    routes = QS.route(qs, _terms(spark, folder))
+    routes = QS.route_with_model(QS.route(qs, _terms(spark, folder)), qs)
     context = retrieval.retrieval_context(qs, retrieval.top_k_exact(qs, kb, 4), kb)
     return QS.assemble(qs, routes, QS.log_filter(qs, run), QS.stats_block(run), context)
 
