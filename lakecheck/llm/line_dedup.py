@@ -8,6 +8,8 @@ line could sit.  Lines that meet are compared with a banded, bit-parallel edit d
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,37 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def without_common_start(pair: Column) -> Column:
+    """A struct of two texts ``a`` and ``b`` without the characters both start with, found by halving."""
+    steps = F.array(*(F.lit(1 << power) for power in range(20, -1, -1)))
+    shared = F.aggregate(steps, F.lit(0), lambda known, step: F.when(
+        (F.length(pair["a"]) >= known + step) & (F.left(pair["a"], known + step) == F.left(pair["b"], known + step)), known + step
+    ).otherwise(known))
+    return let(shared, lambda size: F.struct(
+        F.substr(pair["a"], size + 1).alias("a"), F.substr(pair["b"], size + 1).alias("b")
+    ))
+
+
+def near_equal(a: Column, b: Column, edits: int) -> Column:
+    """Whether two texts are within some edits; only the part between the first and last
+    difference is compared, which has the same distance."""
+    def reversed_pair(pair: Column) -> Column:
+        return F.struct(F.reverse(pair["a"]).alias("a"), F.reverse(pair["b"]).alias("b"))
+
+    def compare(pair: Column) -> Column:
+        longer = F.length(pair["a"]) >= F.length(pair["b"])
+        ordered = F.when(longer, pair).otherwise(F.struct(pair["b"].alias("a"), pair["a"].alias("b")))
+        return let(ordered, lambda two: F.when(F.length(two["b"]) == 0, F.length(two["a"])).otherwise(edit_distance(two["a"], two["b"], edits)))
+
+    rest = let(F.struct(a.alias("a"), b.alias("b")), without_common_start)
+    return let(let(let(rest, reversed_pair), without_common_start), compare) <= edits
+
+
 def edit_distance(longer: Column, shorter: Column, edits: int) -> Column:
     """Edit distance of two lines whose lengths differ by at most ``edits``; exact up to ``edits``.
 
@@ -55,13 +88,8 @@ def edit_distance(longer: Column, shorter: Column, edits: int) -> Column:
     """
     width = 2 * edits + 1
     mask = (1 << width) - 1
-    rows = F.split(longer, "")
-    gap = F.length(longer) - F.length(shorter)
 
-    def let(value: Column, body) -> Column:
-        return F.element_at(F.transform(F.array(value), body), 1)
-
-    def column(state: Column, step: Column) -> Column:
+    def column(rows: Column, gap: Column, state: Column, step: Column) -> Column:
         letter, place = step["letter"], step["place"]
         equal = sum(
             (F.when(F.get(rows, place + (bit - edits)) == letter, F.lit(1 << bit)).otherwise(F.lit(0)) for bit in range(1, width)),
@@ -88,21 +116,29 @@ def edit_distance(longer: Column, shorter: Column, edits: int) -> Column:
 
     letters = F.split(shorter, "")
     steps = F.transform(letters, lambda letter, place: F.struct(letter.alias("letter"), place.alias("place")))
-    start = F.struct(
-        F.lit(mask & ~((1 << edits) - 1)).alias("vp"), F.lit(0).alias("vn"), gap.alias("distance")
-    )
-    return F.aggregate(steps, start, column, lambda state: state["distance"])
+    first = F.lit(mask & ~((1 << edits) - 1)).alias("vp")
+    return let(F.split(longer, ""), lambda rows: let(F.length(longer) - F.length(shorter), lambda gap: F.aggregate(
+        steps, F.struct(first, F.lit(0).alias("vn"), gap.alias("distance")),
+        lambda state, step: column(rows, gap, state, step), lambda state: state["distance"],
+    )))
 
 
 def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(hash, class)`` for lines with a near-equal other one; ``lines`` has ``hash`` and ``line``."""
     spark = lines.sparkSession
-    length = F.length("line")
-    keys = lines.where(length >= min_chars).select("hash", F.explode(segment_keys(F.col("line"), length, max_edits)).alias("at")).select("hash", "at.*")
+    sized = lines.select("hash", "line", F.length("line").alias("length"))
+    keys = (
+        sized.where(F.col("length") >= min_chars)
+        .select("hash", F.explode(segment_keys(F.col("line"), F.col("length"), max_edits)).alias("at"))
+        .select("hash", "at.*").repartition("key")
+    )
+    shared = (
+        keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("own").alias("any_own"))
+        .where("low <> high and any_own").select("key")
+    )
     path = scratch_path(spark, "line-segments")
-    shared = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("own").alias("any_own")).where("low <> high and any_own")
-    shared.select("key").write.parquet(path)
-    met = keys.join(spark.read.schema("key long").parquet(path), "key").distinct()
+    keys.join(shared, "key").distinct().write.parquet(path)
+    met = spark.read.schema("key long, hash long, own boolean").parquet(path)
     owners = met.where("own").select("key", F.col("hash").alias("one"))
     pairs = owners.join(met.select("key", F.col("hash").alias("two")), "key").where("one <> two").select(
         F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")
@@ -118,10 +154,7 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         pairs.join(texts.select(F.col("hash").alias("one"), F.col("line").alias("a")), "one")
         .join(texts.select(F.col("hash").alias("two"), F.col("line").alias("b")), "two")
     )
-    first_longer = F.length("a") >= F.length("b")
-    near = both.where(F.abs(F.length("a") - F.length("b")) <= max_edits).where(
-        edit_distance(F.when(first_longer, F.col("a")).otherwise(F.col("b")), F.when(first_longer, F.col("b")).otherwise(F.col("a")), max_edits) <= max_edits
-    )
+    near = both.where(F.abs(F.length("a") - F.length("b")) <= max_edits).where(near_equal(F.col("a"), F.col("b"), max_edits))
     return connected_components(near, "one", "two", "line-classes").select(F.col("node").alias("hash"), F.col("component").alias("class"))
 
 
