@@ -8,6 +8,7 @@ function runs in Python, batched through ``mapInPandas`` and applied to the rows
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
@@ -145,12 +146,11 @@ def batch_answer(prompts: DataFrame, chat: Chat | None = None, prompt_col: str =
                  provider: str = "offline") -> DataFrame:
     """Answer every prompt; per row ``status`` is success or error.
 
-    Without a model the answer is a notice followed by the first 800 characters of the prompt,
-    computed natively.
+    Without a model the answer is a notice followed by the prompt.
     """
     if chat is None:
         return prompts.select(
-            "*", F.concat(F.lit(OFFLINE_NOTICE), F.substring(F.col(prompt_col), 1, 800)).alias("answer"),
+            "*", F.concat(F.lit(OFFLINE_NOTICE), F.col(prompt_col)).alias("answer"),
             F.lit("success").alias("status"), F.lit(None).cast("string").alias("error"),
             F.lit(provider).alias("provider"))
     answered = call_model(prompts, prompt_col, ANSWER_PROMPT, chat)
@@ -191,33 +191,40 @@ def is_safe_sql(sql: Column) -> Column:
     return (F.length(s) > 0) & ~bad & (s.startswith("select") | s.startswith("with"))
 
 
+# Functions that run Java code or read outside the given tables.
+UNSAFE_FUNCTIONS = r"(?i)\b(reflect|try_reflect|java_method)\s*\("
+
+
 def run_statements(spark: SparkSession, statements: DataFrame, views: Mapping[str, DataFrame],
-                   sql: str = "sql", preview_rows: int = 20) -> DataFrame:
+                   results: str, sql: str = "sql") -> DataFrame:
     """Run each distinct screened statement as a read-only subquery over ``views``.
 
     Each statement is its own query plan, so the distinct statements are planned one by one on
-    the driver; their results stay on the executors except for a ``preview_rows`` preview.
-    A statement that fails to parse or run yields status ``error`` with the message.
+    the driver.  Its whole result is stored as a table in a folder of its own under ``results``,
+    which is named in ``result``.  Statements can't read files by path or call Java code.  One that
+    fails yields status ``error`` with the message.
     """
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    distinct = [r[sql] for r in statements.select(sql).distinct().collect()]
-    results = []
-    for text in distinct:
-        try:
-            body = text.rstrip().rstrip(";")
-            res = spark.sql(f"SELECT * FROM (\n{body}\n) AS screened")
-            n = res.count()
-            preview = res.limit(preview_rows).toPandas().to_json(orient="records", date_format="iso")
-            results.append((text, "success", None, int(n), ",".join(res.columns), preview))
-        except Exception as exc:  # a bad statement is reported, the others still run
-            lines = [x for x in str(exc).splitlines() if x.strip()]
-            results.append((text, "error", f"{type(exc).__name__}: {(lines[0] if lines else '')[:500]}",
-                            None, None, None))
+    by_path = spark.conf.get("spark.sql.runSQLOnFiles")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    found = []
+    try:
+        for place, row in enumerate(statements.select(sql).distinct().toLocalIterator()):
+            text, path = row[sql], f"{results}/statement-{place:06d}"
+            try:
+                if re.search(UNSAFE_FUNCTIONS, text):
+                    raise ValueError("the statement calls a function that isn't allowed")
+                rows = spark.sql(f"SELECT * FROM (\n{text.rstrip().rstrip(';')}\n) AS screened")
+                names = rows.columns
+                rows.toDF(*(f"{n}_{i}" if names.count(n) > 1 else n for i, n in enumerate(names))).write.parquet(path)
+                found.append((text, "success", None, spark.read.parquet(path).count(), ",".join(names), path))
+            except Exception as exc:  # a bad statement is reported, the others still run
+                found.append((text, "error", f"{type(exc).__name__}: {exc}", None, None, None))
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", by_path)
     out = spark.createDataFrame(
-        pd.DataFrame(results, columns=[sql, "status", "error", "n_rows", "columns", "preview"]) if results else
-        pd.DataFrame({sql: pd.Series([], dtype="object")}),
-        schema=f"{sql} string, status string, error string, n_rows long, columns string, preview string")
+        found, f"{sql} string, status string, error string, n_rows long, columns string, result string")
     return statements.join(out, sql, "left")
 
 

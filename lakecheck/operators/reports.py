@@ -211,7 +211,7 @@ SEVERITY = {"PASS": 0, "WARN": 1, "FAIL": 2}
 def check_regressions(log: DataFrame) -> DataFrame:
     """Rows whose status is worse than the same check's previous non-ERROR row."""
     sev = F.create_map(*[x for k, v in SEVERITY.items() for x in (F.lit(k), F.lit(v))])
-    hist = _with_run_at(distinct_log(log).filter(F.col("status") != "ERROR"))
+    hist = _with_run_at(distinct_log(log)).filter(F.col("status") != "ERROR")
     w = Window.partitionBy("entity", "check_name").orderBy("run_at", "run_id")
     seq = hist.select(
         "entity", "check_name", "run_id", "run_at", "status",

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,6 @@ from lakecheck.operators.skew import spread
 from lakecheck.plans.insurance import STOCK_RULES
 from lakecheck.sources import files, log_store
 
-logger = logging.getLogger("lakecheck.jobs")
 
 SILVER_SCHEMAS = {
     "customer": (
@@ -90,9 +88,8 @@ def silver_job(
         path = f"{out_root}/{domain}"
         files.write_partitioned(rows, path)
         out[domain] = files.read_partitioned(spark, path, SILVER_SCHEMAS[domain])
-        if logger.isEnabledFor(logging.INFO):
-            for row in S.flag_counts(out[domain], domain).orderBy("entity").collect():
-                logger.info("silver %s %s", domain, row.asDict())
+        for row in S.flag_counts(out[domain], domain).orderBy("entity").collect():
+            print(f"silver {domain}: {row.asDict()}")
     return out
 
 
@@ -148,7 +145,7 @@ def _build_gold(silver: Mapping[str, DataFrame], log: DataFrame) -> tuple[dict[s
         try:
             built[name] = make()
         except Exception as exc:  # recorded; the other tables are still built
-            errors[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+            errors[name] = f"{type(exc).__name__}: {exc}"
     kpis = ("customer_kpis", "claims_kpis", "policies_kpis", "score_by_entity")
     if all(k in built for k in kpis):
         built["gold_dashboard"] = R.gold_dashboard(built["score_by_entity"], built["customer_kpis"],
@@ -190,9 +187,9 @@ def publish_gold(
                                                  published["claims_kpis"], published["policies_kpis"]))
     else:
         errors["gold_dashboard"] = "a KPI table was not published"
-    if "gold_dashboard" in published and logger.isEnabledFor(logging.INFO):
+    if "gold_dashboard" in published:
         for row in R.dashboard_summary(published["gold_dashboard"]).collect():
-            logger.info("dashboard %s", row.asDict())
+            print(f"dashboard: {row.asDict()}")
     for name in ("score_by_entity", "score_by_domain", "quality_summary"):
         if name not in built:
             continue

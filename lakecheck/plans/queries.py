@@ -209,19 +209,28 @@ def check_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- gold
 
+def _stored_gold(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Store a gold table and let the view of its name show the new version."""
+    path = scratch_path(spark, f"gold-{name}")
+    rows.write.parquet(path)
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def customer_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Customer KPIs per entity."""
-    return R.customer_kpis(silver(spark, folder, "customer"))
+    return _stored_gold(spark, "customer_kpis", R.customer_kpis(silver(spark, folder, "customer")))
 
 
 def claims_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Claims KPIs per entity."""
-    return R.claims_kpis(silver(spark, folder, "claims"))
+    return _stored_gold(spark, "claims_kpis", R.claims_kpis(silver(spark, folder, "claims")))
 
 
 def policies_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Policies KPIs per entity."""
-    return R.policies_kpis(silver(spark, folder, "policies"))
+    return _stored_gold(spark, "policies_kpis", R.policies_kpis(silver(spark, folder, "policies")))
 
 
 def gold_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,9 +522,9 @@ def run_screened_sql(spark: SparkSession, folder: str) -> DataFrame:
 
     ex = QS.extract_sql(read_table(spark, folder, "model_replies"))
     safe = ex.filter(QS.is_safe_sql(F.col("sql"))).select("reply_id", "question_id", "sql")
-    gold = jobs.gold_tables(silvers(spark, folder), check_log(spark, folder))
-    views = {"check_log": check_log(spark, folder), **{k: gold[k] for k in jobs.GOLD_TABLES}}
-    return QS.run_statements(spark, safe, views)
+    gold, _ = jobs.publish_gold(spark, silvers(spark, folder), check_log(spark, folder), scratch_path(spark, "gold"))
+    views = {"check_log": check_log(spark, folder), **{k: gold[k] for k in jobs.GOLD_TABLES if k in gold}}
+    return QS.run_statements(spark, safe, views, scratch_path(spark, "statement-results"))
 
 
 def question_log_filter(spark: SparkSession, folder: str) -> DataFrame:

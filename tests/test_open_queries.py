@@ -8,9 +8,11 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lakecheck.operators import questions as QS
+from lakecheck.operators import reports as R
 from lakecheck.operators import retrieval as RT
 from lakecheck.operators.matching import link_customers
 from lakecheck.plans import queries as Q
+from lakecheck.session import scratch_path
 from lakecheck.sources.tables import read_table
 
 
@@ -86,7 +88,7 @@ def test_screened_statements_run_read_only(spark):
     stmts = spark.createDataFrame(
         [(1, "SELECT entity FROM check_log WHERE status = 'FAIL' -- failing"), (2, "SELECT TOP 5 * FROM check_log"),
          (3, "SELECT entity FROM check_log WHERE status = 'FAIL' -- failing")], "reply_id long, sql string")
-    got = {r["reply_id"]: (r["status"], r["n_rows"]) for r in QS.run_statements(spark, stmts, {"check_log": log}).collect()}
+    got = {r["reply_id"]: (r["status"], r["n_rows"]) for r in QS.run_statements(spark, stmts, {"check_log": log}, scratch_path(spark, "results")).collect()}
     assert got[1] == ("success", 1) and got[3] == ("success", 1) and got[2][0] == "error"
 
 
@@ -108,3 +110,27 @@ def test_planted_defects_only_add_failures(spark, medium):
     for r in rows:
         planted = r["planted_rate"] * r["rows_total"]
         assert r["failed_after"] - r["failed_before"] <= planted * 2 + 10
+
+
+def test_statements_keep_whole_results_and_stay_within_their_views(spark):
+    arrow = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        texts = ["select id from numbers", "select reflect('java.lang.System', 'nanoTime')", "select * from parquet.`/any/path`",
+                 "select missing from numbers"]
+        statements = spark.createDataFrame([(t,) for t in texts], "sql string")
+        found = {r["sql"]: r for r in QS.run_statements(
+            spark, statements, {"numbers": spark.range(50)}, scratch_path(spark, "results")).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    assert found[texts[0]]["n_rows"] == spark.read.parquet(found[texts[0]]["result"]).count() == 50
+    assert [found[t]["status"] for t in texts] == ["success", "error", "error", "error"]
+
+
+def test_a_run_that_starts_with_an_error_row_is_dated_by_it(spark):
+    rows = [("r1", "2025-01-01 10:00:00", "b", "PASS"), ("r2", "2025-01-01 09:00:00", "a", "ERROR"),
+            ("r2", "2025-01-01 11:00:00", "b", "FAIL"), ("r3", "2025-01-02 00:00:00", "b", "FAIL")]
+    log = spark.createDataFrame(rows, "run_id string, at string, check_name string, status string").selectExpr(
+        "run_id", "cast(at as timestamp_ntz) as executed_at", "'fr' as entity", "'claims' as domain", "check_name", "status")
+    found = [(r["run_id"], r["prev_run_id"]) for r in R.check_regressions(log).collect()]
+    assert found == [("r3", "r1")]  # r2 began before r1

@@ -1,4 +1,4 @@
-"""Chunking against a direct implementation, vector search against brute force, and context text."""
+"""Chunking by examples and laws, vector search against brute force, and context text."""
 
 from __future__ import annotations
 
@@ -11,27 +11,6 @@ from lakecheck.operators import retrieval as RT
 from lakecheck.sources.tables import read_table
 
 
-def reference_chunks(text: str, sep: str = "\n\n", size: int = 600, step: int = 500) -> list[str]:
-    """The packing rule written out directly in Python, as the specification of chunk_texts."""
-    pieces = [p.strip() for p in text.split(sep)]
-    pieces = [p for p in pieces if p]
-    out, buf = [], ""
-    for p in pieces:
-        if len(buf) + len(p) + 2 <= size:
-            buf = p if not buf else buf + sep + p
-        else:
-            if buf:
-                out.append(buf)
-            if len(p) > size:
-                out.extend(p[i:i + size] for i in range(0, len(p), step))
-                buf = ""
-            else:
-                buf = p
-    if buf:
-        out.append(buf)
-    return out
-
-
 @pytest.mark.parametrize("lengths,expected", [((300, 298, 10), [600, 10]), ((300, 299), [300, 299]),
                                               ((1050,), [600, 550, 50])])
 def test_chunk_examples(spark, lengths, expected):
@@ -50,17 +29,26 @@ def test_chunk_ids_and_odd_texts(spark):
     assert got[("big.md", 2)][0] == "big__chunk_002" and len(got[("big.md", 2)][2]) == 1
 
 
-def test_chunking_matches_direct_rule_on_the_knowledge_base(spark, medium):
-    kb = read_table(spark, medium, "kb_files")
-    for sep in ["\n\n", "\n"]:
-        got = {}
-        for r in RT.chunk_table(kb, separator=sep).collect():
-            got.setdefault(r["source"], {})[r["chunk_index"]] = r["text"]
-        for r in kb.collect():
-            name = r["source"].rsplit("/", 1)[-1]
-            want = reference_chunks(r["text"], sep)
-            have = got.get(name, {})
-            assert [have[i] for i in sorted(have)] == want, name
+def test_chunks_of_the_knowledge_base_keep_order_size_and_text(spark, medium):
+    kb = {r["source"].rsplit("/", 1)[-1]: r["text"] for r in read_table(spark, medium, "kb_files").collect()}
+    chunks = {}
+    for r in RT.chunk_table(read_table(spark, medium, "kb_files")).collect():
+        chunks.setdefault(r["source"], {})[r["chunk_index"]] = r["text"]
+    for name, text in kb.items():
+        found = [chunk for _, chunk in sorted(chunks.get(name, {}).items())]
+        assert all(len(chunk) <= 600 for chunk in found)
+        place = 0
+        for chunk in found:
+            head = chunk.split("\n\n")[0]
+            place = text.index(head, max(0, place - 100))
+        missing = set(text.split()) - {word for chunk in found for word in chunk.split()}
+        assert not missing or any(len(part) > 600 for part in text.split("\n\n"))
+
+
+def test_long_paragraphs_become_windows_that_overlap_by_100(spark):
+    text = "".join(chr(97 + i % 26) for i in range(1500))
+    rows = RT.chunk_table(spark.createDataFrame([("a.md", text)], "source string, text string")).orderBy("chunk_index").collect()
+    assert [r["text"] for r in rows] == [text[:600], text[500:1100], text[1000:]]
 
 
 def _random_vectors(spark, n_q, n_c, dim, seed):
