@@ -126,7 +126,7 @@ def spans_of(text: Column, rule: SecretRule, order: int) -> Column:
     pattern = F.lit(rule.pattern)
     between, matches = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     empty = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    start = lambda state, pair: state["at"] + F.length(pair["gap"])
+    start = lambda state, pair: state["at"] + F.length(pair["gap"])
     walked = F.aggregate(
         F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("hit")),
         F.struct(F.lit(0).alias("at"), empty.alias("spans")),

@@ -98,7 +98,7 @@ def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of ``n`` words that start at each word, and whether the run stays in its row."""
     count = len(words.hashes)
     out = words.hashes.copy()
-    for step in range(1, n):
+    for step in range(1, min(n, count)):
         out *= np.uint64(_FACTOR)
         out[: count - step] += words.hashes[step:]
     row_end = np.repeat(words.bounds[1:], np.diff(words.bounds))
