@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -87,7 +87,7 @@ def _words_of(first_row: int, data: np.ndarray, offsets: np.ndarray) -> Words:
     after[-1:], after[:-1] = False, inside[1:]
     after[offsets[1:][np.diff(offsets) > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    forward, backward = _powers(max(22, len(data).bit_length()))
+    forward, backward = _powers(max(21, len(data).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[lowered] * forward[: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * backward[starts])
