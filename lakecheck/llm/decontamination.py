@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.llm.words import Words, grams, iter_words, mix
+from lakecheck.llm.words import Words, grams, hand_back_memory, iter_words, mix
 
 WINDOW = 10
 MAX_AUTOMATON_BYTES = 64_000_000
@@ -208,7 +208,7 @@ def find_contamination(
 
     kind = source.schema[id_col].dataType.simpleString()
     return source.mapInArrow(
-        report,
+        hand_back_memory(report),
         f"`{id_col}` {kind}, n_words long, n_hit long, longest long, n_items long, items_sha256 string, contaminated boolean",
     )
 
@@ -251,7 +251,7 @@ def remove_contamination(
                 batch = batch.set_column(place, batch.schema.field(place), pa.array(column, batch.schema.field(place).type))
             yield batch.filter(pa.array(keep))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(hand_back_memory(clean), docs.schema)
 
 
 def _runs(mask: np.ndarray) -> list[tuple[int, int]]:

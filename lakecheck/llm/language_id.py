@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakecheck.llm.words import Words, iter_words, mix
+from lakecheck.llm.words import Words, hand_back_memory, iter_words, mix
 
 SLOTS = 1 << 16
 TEMPLATES = 6
@@ -187,7 +187,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 )
 
     kind = source.schema[id_col].dataType.simpleString()
-    return source.mapInArrow(label, f"`{id_col}` {kind}, lang_pred string, score double, langs map<string,double>")
+    return source.mapInArrow(hand_back_memory(label), f"`{id_col}` {kind}, lang_pred string, score double, langs map<string,double>")
 
 
 def _has_letter(words: Words, texts: pa.Array) -> np.ndarray:
@@ -212,4 +212,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, i
                 keep.append((shares.max(axis=1, initial=0) >= least) & _has_letter(words, batch.column(place)))
             yield batch.filter(pa.array(np.concatenate(keep)) if keep else pa.array([], pa.bool_()))
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.mapInArrow(hand_back_memory(choose), docs.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.llm.components import connected_components
-from lakecheck.llm.words import iter_words, mix, shingles
+from lakecheck.llm.words import hand_back_memory, iter_words, mix, shingles
 from lakecheck.session import scratch_path
 
 TILE = 1024
@@ -56,7 +56,7 @@ def near_duplicates(
     bands, rows = choose_bands(threshold, recall)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     signed = source.mapInArrow(
-        _signatures(n, bands, rows), f"id {source.schema['id'].dataType.simpleString()}, a long, b long, bands array<long>"
+        hand_back_memory(_signatures(n, bands, rows)), f"id {source.schema['id'].dataType.simpleString()}, a long, b long, bands array<long>"
     )
     path = scratch_path(spark, "minhash")
     signed.write.parquet(path)
@@ -213,12 +213,16 @@ def _similar(values: np.ndarray, bounds: np.ndarray, threshold: float) -> np.nda
     row = np.repeat(np.arange(len(sizes)), sizes)[shared[column]]
     column = place[column[shared[column]]]
     common = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    product = np.empty_like(common)
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    width = 4096
+    width = 1024
     for left in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, [left, left + width])
         block = np.zeros((len(sizes), width), dtype=np.float32)
         block[row[a:b], column[a:b] - left] = 1
-        common += block @ block.T
-    return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+        common += np.matmul(block, block.T, out=product)
+    near = np.empty(common.shape, dtype=bool)
+    for place, own in enumerate(common):
+        near[place] = own >= threshold * (sizes[place] + sizes - own) - 1e-3
+    return near

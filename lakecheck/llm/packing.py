@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakecheck.llm.tokens import tokenizer_for
+from lakecheck.llm.words import hand_back_memory
 from lakecheck.session import scratch_path
 
 MAX_TOKENS = 2048
@@ -58,7 +59,7 @@ def token_pieces(
 
     kind = source.schema[id_col].dataType.simpleString()
     return source.mapInArrow(
-        cut, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+        hand_back_memory(cut), f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     )
 
 
@@ -166,7 +167,7 @@ def pack(pieces: DataFrame, size: int = MAX_TOKENS, order_by: tuple[str, ...] =
             )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(place_pieces, f"{schema}, sequence_id long, offset long")
+    return ranked.mapInArrow(hand_back_memory(place_pieces), f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, **options) -> DataFrame:

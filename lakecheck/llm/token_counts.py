@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.llm.tokens import tokenizer_for
+from lakecheck.llm.words import hand_back_memory
 
 KEYS = ["source", "lang", "tokenizer"]
 
@@ -71,4 +72,4 @@ def count_tokens(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
                         names=["sign", *KEYS, "tokens"],
                     )
 
-    return source.mapInArrow(count, "sign long, source string, lang string, tokenizer string, tokens long")
+    return source.mapInArrow(hand_back_memory(count), "sign long, source string, lang string, tokenizer string, tokens long")
