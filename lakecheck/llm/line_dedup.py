@@ -123,8 +123,22 @@ def edit_distance(longer: Column, shorter: Column, edits: int) -> Column:
     )))
 
 
+def pair_sketch(line: Column) -> Column:
+    """64 bits: which of 64 bins hold an odd number of the line's letter pairs.  One edit removes and
+    adds at most four letter pairs, so it turns at most four bits."""
+    letters = F.split(line, "")
+    bins = F.transform(letters, lambda letter, place: F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(letter, F.get(letters, place + 1)), F.lit(64)).cast("int")
+    ))
+    return F.aggregate(bins, F.lit(0).cast("long"), lambda known, bit: known.bitwiseXOR(bit))
+
+
 def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(hash, class)`` for lines with a near-equal other one; ``lines`` has ``hash`` and ``line``."""
+    """``(hash, class)`` for lines with a near-equal other one; ``lines`` has ``hash`` and ``line``.
+
+    Very many lines can share a segment and still differ elsewhere, so the join on segments also
+    compares sketches and returns only the few pairs whose sketches allow a near-equal pair.
+    """
     spark = lines.sparkSession
     sized = lines.select("hash", "line", F.length("line").alias("length"))
     keys = (
@@ -139,17 +153,19 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     path = scratch_path(spark, "line-segments")
     keys.join(shared, "key").distinct().write.parquet(path)
     met = spark.read.schema("key long, hash long, own boolean").parquet(path)
-    owners = met.where("own").select("key", F.col("hash").alias("one"))
-    pairs = owners.join(met.select("key", F.col("hash").alias("two")), "key").where("one <> two").select(
+    texts_path = scratch_path(spark, "line-texts")
+    (
+        lines.join(met.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line"))
+        .withColumn("sketch", pair_sketch(F.col("line"))).write.parquet(texts_path)
+    )
+    texts = spark.read.schema("hash long, line string, sketch long").parquet(texts_path)
+    met = met.join(texts.select("hash", "sketch"), "hash")
+    one = met.where("own").select("key", F.col("hash").alias("one"), F.col("sketch").alias("sketch_one"))
+    two = met.select(F.col("key").alias("key_two"), F.col("hash").alias("two"), F.col("sketch").alias("sketch_two"))
+    alike = F.bit_count(F.col("sketch_one").bitwiseXOR(F.col("sketch_two"))) <= 4 * max_edits
+    pairs = one.join(two, (F.col("key") == F.col("key_two")) & (F.col("one") != F.col("two")) & alike).select(
         F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")
     ).distinct()
-    pairs_path = scratch_path(spark, "line-pairs")
-    pairs.write.parquet(pairs_path)
-    pairs = spark.read.schema("one long, two long").parquet(pairs_path)
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("hash")).distinct()
-    texts_path = scratch_path(spark, "line-texts")
-    lines.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line")).write.parquet(texts_path)
-    texts = spark.read.schema("hash long, line string").parquet(texts_path)
     both = (
         pairs.join(texts.select(F.col("hash").alias("one"), F.col("line").alias("a")), "one")
         .join(texts.select(F.col("hash").alias("two"), F.col("line").alias("b")), "two")
