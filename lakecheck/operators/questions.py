@@ -102,6 +102,42 @@ def route_with_model(routes: DataFrame, questions: DataFrame, chat: Chat | None
     return routes.filter(F.col("confidence") >= threshold).unionByName(asked)
 
 
+def routes_after_replies(routes: DataFrame, replies: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Routes below ``threshold`` replaced by the one that the newest model reply names, if any."""
+    newest = replies.groupBy("question_id").agg(F.max_by("reply", F.struct("replied_at", "reply_id")).alias("_reply"))
+    named = F.when(F.col("confidence") < threshold, strategy_from_reply(F.col("_reply")))
+    return routes.join(newest, "question_id", "left").select(
+        "question_id", F.coalesce(named, "strategy").alias("strategy"),
+        F.when(named.isNotNull(), 0.85).otherwise(F.col("confidence")).alias("confidence"),
+        F.when(named.isNotNull(), "llm").otherwise(F.col("method")).alias("method"),
+    )
+
+
+def routing_accuracy(stages: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame:
+    """Precision and recall of each strategy for each named set of routes.
+
+    ``labels`` holds the ``expected_route`` of some questions; other words than the three
+    strategies do not count as labels.  Every stage has a row for each strategy.
+    """
+    strategies = ["sql", "rag", "hybrid"]
+    wanted = labels.select(
+        "question_id", F.lower(F.regexp_replace("expected_route", r"^\s+|\s+$", "")).alias("expected")
+    ).where(F.col("expected").isin(strategies))
+    out = None
+    for stage, routes in stages.items():
+        expected = {s: F.col("expected") == s for s in strategies}
+        routed = {s: F.col("strategy") == s for s in strategies}
+        counts = wanted.join(routes, "question_id").agg(F.array(*(F.struct(
+            F.lit(s).alias("strategy"), F.count_if(expected[s]).alias("n_expected"), F.count_if(routed[s]).alias("n_routed"),
+            F.count_if(expected[s] & routed[s]).alias("n_correct"),
+        ) for s in strategies)).alias("counts"))
+        part = counts.select(F.lit(stage).alias("stage"), F.inline("counts"))
+        out = part if out is None else out.unionByName(part)
+    return out.select(
+        "*", F.try_divide("n_correct", "n_routed").alias("precision"), F.try_divide("n_correct", "n_expected").alias("recall")
+    )
+
+
 # ----------------------------------------------------------------------------- model calls
 
 def offline_chat(system: str, user: str) -> str:

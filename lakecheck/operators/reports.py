@@ -340,3 +340,46 @@ def latest_run_changes(log: DataFrame) -> DataFrame:
         .when(F.col("prev_status").isNotNull() & (F.col("status") == F.col("prev_status")), "same")
         .alias("change"),
     )
+
+
+def run_diff(log: DataFrame, base_run: str | None = None, new_run: str | None = None) -> DataFrame:
+    """Each check of two runs side by side, with the change in failed share.
+
+    By default the oldest run is compared with the latest.  A check missing from a run has nulls
+    there, and ERROR rows have no failed share.
+    """
+    moment = F.struct("executed_at", "run_id")
+    runs = log.agg(
+        (F.min_by("run_id", moment) if base_run is None else F.lit(base_run)).alias("base"),
+        (F.max_by("run_id", moment) if new_run is None else F.lit(new_run)).alias("new"),
+    ).select(F.explode(F.array(*(
+        F.struct(F.col(role).alias("run_id"), F.lit(role).alias("role")) for role in ("base", "new")
+    ))).alias("run")).select("run.*")
+    rows = distinct_log(log.join(F.broadcast(runs.select("run_id").distinct()), "run_id", "left_semi")).join(F.broadcast(runs), "run_id")
+    share = F.when(F.col("status") != "ERROR", F.col("failed_pct"))
+
+    def of(role: str, value: Column) -> Column:
+        return F.max(F.when(F.col("role") == role, value))
+
+    return rows.groupBy("entity", "check_name").agg(
+        of("base", F.col("status")).alias("base_status"), of("new", F.col("status")).alias("new_status"),
+        of("base", share).alias("base_failed_pct"), of("new", share).alias("new_failed_pct"),
+    ).select("*", F.round(F.col("new_failed_pct") - F.col("base_failed_pct"), 4).alias("change_pct"))
+
+
+def failed_share_alerts(log: DataFrame, deviations: float = 3.0, least_history: int = 10) -> DataFrame:
+    """Check results whose failed share lies far from the mean of all earlier results of the check.
+
+    Far means more than ``deviations`` standard deviations, and more than half of the last stored
+    decimal.  ERROR rows are neither judged nor part of the history.
+    """
+    rows = _with_run_at(distinct_log(log)).filter(F.col("status") != "ERROR")
+    before = Window.partitionBy("entity", "check_name").orderBy("run_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    judged = rows.select(
+        "entity", "check_name", "run_id", "run_at", "status", "failed_pct",
+        F.avg("failed_pct").over(before).alias("expected_pct"),
+        F.stddev_pop("failed_pct").over(before).alias("spread"),
+        F.count("*").over(before).alias("n_history"),
+    )
+    far = F.abs(F.col("failed_pct") - F.col("expected_pct")) > F.greatest(deviations * F.col("spread"), F.lit(0.00005))
+    return judged.where((F.col("n_history") >= least_history) & far).drop("spread")

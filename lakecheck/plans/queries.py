@@ -140,6 +140,19 @@ def entity_local_rules(spark: SparkSession, folder: str) -> DataFrame:
                      jobs.run_id_for(AS_OF), AS_OF, AS_OF)
 
 
+def rule_file_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole quality job with the rules of a table: silver written, every rule run per entity,
+    graded and appended to the log store; returns the stored run."""
+    from lakecheck.operators.rule_files import rules_from_table, run_rule_file
+    from lakecheck.sources.log_store import append_runs, read_log
+
+    root = scratch_path(spark, "rule-file")
+    stored = jobs.silver_job(spark, {d: bronze(spark, folder, d) for d in BRONZE}, f"{root}/silver", AS_OF, AS_OF)
+    rules = rules_from_table(read_table(spark, folder, "rule_definitions"))
+    append_runs(run_rule_file(spark, stored, rules, entities(spark, folder), jobs.run_id_for(AS_OF), AS_OF), f"{root}/log")
+    return read_log(spark, f"{root}/log")
+
+
 # ----------------------------------------------------------------------------- log reports
 
 def latest_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,6 +220,16 @@ def check_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return R.check_regressions(check_log(spark, folder))
 
 
+def run_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Each check of the oldest and the latest run, with the change in failed share."""
+    return R.run_diff(check_log(spark, folder))
+
+
+def failed_share_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check results whose failed share departs sharply from the check's own history."""
+    return R.failed_share_alerts(check_log(spark, folder))
+
+
 # ----------------------------------------------------------------------------- gold
 
 def _stored_gold(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
@@ -410,6 +433,15 @@ def current_claims(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, folder, "claims", "claim_id")
 
 
+def loss_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims cost against earned premium per entity, product and year, from the current rows."""
+    from lakecheck.operators import underwriting
+
+    policies = jobs.clean("policies", current_policies(spark, folder), AS_OF, AS_OF)
+    claims = jobs.clean("claims", current_claims(spark, folder), AS_OF, AS_OF)
+    return underwriting.loss_ratio(policies, claims, AS_OF.date())
+
+
 # ----------------------------------------------------------------------------- retrieval
 
 def _kb(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,6 +523,15 @@ def route_questions(spark: SparkSession, folder: str) -> DataFrame:
     return route(_questions(spark, folder), _terms(spark, folder))
 
 
+def routing_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well keyword routes, alone and with a model's replies, match the routes askers wanted."""
+    from lakecheck.operators import questions as Q
+
+    keywords = route_questions(spark, folder)
+    final = Q.routes_after_replies(keywords, read_table(spark, folder, "route_replies"))
+    return Q.routing_accuracy({"keywords": keywords, "final": final}, read_table(spark, folder, "route_labels"))
+
+
 def route_with_model(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword routes, with the low-confidence ones decided by a language model."""
     from lakecheck.operators import questions as QS

@@ -930,3 +930,52 @@ SELECT entity, customer_id, product_type, CAST(covered_to + 1 AS DATE) AS gap_st
   CAST(s - covered_to - 1 AS INTEGER) AS gap_days
 FROM w WHERE covered_to IS NOT NULL AND s > covered_to + 1
 """
+
+RUN_DIFF = f"""
+WITH runs AS (
+  SELECT arg_min(run_id, (executed_at, run_id)) AS first, arg_max(run_id, (executed_at, run_id)) AS last FROM check_log
+), d AS (
+  SELECT entity, check_name, run_id, status, CASE WHEN status <> 'ERROR' THEN failed_pct END AS pct FROM {_DISTINCT_LOG}
+), b AS (SELECT * FROM d WHERE run_id = (SELECT first FROM runs)),
+n AS (SELECT * FROM d WHERE run_id = (SELECT last FROM runs))
+SELECT entity, check_name, b.status AS base_status, n.status AS new_status, b.pct AS base_failed_pct,
+  n.pct AS new_failed_pct, round(n.pct - b.pct, 4) AS change_pct
+FROM b FULL JOIN n USING (entity, check_name)
+"""
+
+FAILED_SHARE_ALERTS = f"""
+WITH h AS (
+  SELECT entity, check_name, run_id, run_at, status, failed_pct, avg(failed_pct) OVER w AS expected_pct,
+    stddev_pop(failed_pct) OVER w AS spread, count(*) OVER w AS n_history
+  FROM {_RUN_AT} WHERE status <> 'ERROR'
+  WINDOW w AS (PARTITION BY entity, check_name ORDER BY run_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT entity, check_name, run_id, run_at, status, failed_pct, expected_pct, n_history FROM h
+WHERE n_history >= 10 AND abs(failed_pct - expected_pct) > 3 * spread AND abs(failed_pct - expected_pct) > 0.00005
+"""
+
+ROUTING_ACCURACY = f"""
+WITH k AS ({ROUTE_QUESTIONS}),
+newest AS (
+  SELECT question_id, lower(reply) AS reply FROM route_replies
+  QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY replied_at DESC, reply_id DESC) = 1
+), routed AS (
+  SELECT 'keywords' AS stage, question_id, strategy FROM k
+  UNION ALL
+  SELECT 'final', question_id, CASE WHEN confidence >= 0.5 THEN strategy WHEN contains(reply, 'hybrid') THEN 'hybrid'
+    WHEN contains(reply, 'sql') THEN 'sql' WHEN contains(reply, 'rag') THEN 'rag' ELSE strategy END
+  FROM k LEFT JOIN newest USING (question_id)
+), labelled AS (
+  SELECT stage, strategy, lower(regexp_replace(expected_route, '^\\s+|\\s+$', '', 'g')) AS expected
+  FROM routed JOIN route_labels USING (question_id)
+), every AS (
+  SELECT stage, strategy FROM (VALUES ('keywords'), ('final')) a(stage), (VALUES ('sql'), ('rag'), ('hybrid')) b(strategy)
+), counted AS (
+  SELECT e.stage, e.strategy, count(*) FILTER (WHERE l.expected = e.strategy) AS n_expected,
+    count(*) FILTER (WHERE l.strategy = e.strategy) AS n_routed,
+    count(*) FILTER (WHERE l.strategy = e.strategy AND l.expected = e.strategy) AS n_correct
+  FROM every e LEFT JOIN (SELECT * FROM labelled WHERE expected IN ('sql', 'rag', 'hybrid')) l USING (stage)
+  GROUP BY e.stage, e.strategy
+)
+SELECT *, n_correct / nullif(n_routed, 0) AS precision, n_correct / nullif(n_expected, 0) AS recall FROM counted
+"""
