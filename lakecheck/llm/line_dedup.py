@@ -126,11 +126,12 @@ def edit_distance(longer: Column, shorter: Column, edits: int) -> Column:
 def pair_sketch(line: Column) -> Column:
     """64 bits: which of 64 bins hold an odd number of the line's letter pairs.  One edit removes and
     adds at most four letter pairs, so it turns at most four bits."""
-    letters = F.split(line, "")
-    bins = F.transform(letters, lambda letter, place: F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(letter, F.get(letters, place + 1)), F.lit(64)).cast("int")
-    ))
-    return F.aggregate(bins, F.lit(0).cast("long"), lambda known, bit: known.bitwiseXOR(bit))
+    def bins(letters: Column) -> Column:
+        return F.transform(letters, lambda letter, place: F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(letter, F.get(letters, place + 1)), F.lit(64)).cast("int")
+        ))
+
+    return F.aggregate(let(F.split(line, ""), bins), F.lit(0).cast("long"), lambda known, bit: known.bitwiseXOR(bit))
 
 
 def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
