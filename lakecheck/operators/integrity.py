@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from lakecheck.functions import cleaning as C
 from lakecheck.operators.rules import Rule, RuleContext
-from lakecheck.operators.skew import broadcast_if_small
-from lakecheck.session import checkpoint_root
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -47,42 +45,15 @@ def id_repeats(table: DataFrame, id_col: str, domain: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- references
 
-def orphans(
-    child: DataFrame,
-    parent: DataFrame,
-    keys: Sequence[str],
-    parent_keys: Sequence[str] | None = None,
-    hot_rows: int = 200_000,
-    max_hot_keys: int = 100_000,
-) -> DataFrame:
+def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str], parent_keys: Sequence[str] | None = None) -> DataFrame:
     """Child rows with no parent row of equal ``keys``; a null key is always an orphan.
 
-    Keys held by more than ``hot_rows`` child rows are hot: their parent lookups are resolved
-    on the (bounded) hot key set and applied with broadcast semi joins, so the hot rows are
-    never shuffled.  The remaining rows take a shuffled anti join against the distinct parent
-    keys.  The hot key set is materialised once (a reliable checkpoint in the session's
-    checkpoint folder), so its size check and its use read the same small stored result.
+    One anti join.  Repeated parent keys stay in, as an aggregate between the shuffle and the join
+    would keep adaptive execution from splitting the rows of a hot child key over several tasks.
     Repeated child rows are kept.
     """
-    keys = list(keys)
-    pkeys = list(parent_keys or keys)
-    pk = parent.select(*[F.col(p).alias(k) for p, k in zip(pkeys, keys)])
-    pk = pk.filter(~any_null(keys)).distinct()
-    has_null = any_null(keys)
-    null_rows = child.filter(has_null)
-    keyed = child.filter(~has_null)
-    checkpoint_root(child.sparkSession)
-    hot = (keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-           .filter(F.col("n") > hot_rows).select(*keys)).checkpoint(eager=True)
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
-        return null_rows.unionByName(keyed.join(pk, keys, "left_anti"))
-    hot_b = F.broadcast(hot)
-    hot_found = pk.join(hot_b, keys, "left_semi")
-    hot_orphans = F.broadcast(hot.join(hot_found, keys, "left_anti"))
-    cold = keyed.join(hot_b, keys, "left_anti").join(pk, keys, "left_anti")
-    hot_out = keyed.join(hot_b, keys, "left_semi").join(hot_orphans, keys, "left_semi")
-    return null_rows.unionByName(cold).unionByName(hot_out)
+    found = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_keys or keys, keys)])
+    return child.join(found, list(keys), "left_anti").select(*child.columns)
 
 
 def uncovered_claims(
@@ -143,8 +114,7 @@ def failing_rows(
     """
     ctx = RuleContext(as_of=as_of)
     rules = [r for r in rules if r.domain == domain and r.kind in ("count_if", "sql_expr")]
-    ent = broadcast_if_small(entities.select("entity", F.col("country").alias("expected_country"))
-                             .dropDuplicates(["entity"]))
+    ent = entities.select("entity", F.col("country").alias("expected_country")).dropDuplicates(["entity"])
     t = table.join(ent, "entity", "inner")
     names = F.array(*[
         F.when(F.coalesce(r.predicate(ctx) if r.kind == "count_if" else F.expr(r.sql), F.lit(False)),
@@ -230,7 +200,7 @@ def fx_check(
     The rate table is a small dimension, broadcast after a size check; an unknown currency
     uses rate 1.0.
     """
-    r = broadcast_if_small(rates.select("currency", "rate_to_eur").dropDuplicates(["currency"]))
+    r = rates.select("currency", "rate_to_eur").dropDuplicates(["currency"])
     t = table.select("entity", "currency", local, eur).join(r, "currency", "left")
     expected = C.round2(F.col(local) * F.coalesce(F.col("rate_to_eur"), F.lit(1.0)))
     checked = F.col(local).isNotNull() & F.col(eur).isNotNull()

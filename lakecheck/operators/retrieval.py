@@ -201,20 +201,24 @@ def top_k_exact(
 
 # ----------------------------------------------------------------------------- approximate search
 
+# Most cells that the default gives an index: their centres are broadcast.
+MAX_CELLS = 65_536
+
+
 def ivf_index(chunks: DataFrame, cells: int | None = None, c_id: str = "chunk_id", c_vec: str = "embedding",
               seed: int = 7, max_iter: int = 20):
-    """Cluster unit chunk vectors with Spark ML k-means (cosine); returns (model, assigned chunks)."""
+    """Cluster equally long chunk vectors with Spark ML k-means (cosine); returns (model, assigned chunks).
+
+    Beyond ``MAX_CELLS`` squared chunks the cells grow instead of their number.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     c = chunks.select(F.col(c_id).alias("chunk_id"), F.col(c_vec).alias("vec")).filter(usable(F.col("vec")))
-    dims = c.groupBy(F.size("vec").alias("d")).count().orderBy(F.desc("count"), "d").limit(1).collect()
-    if dims:
-        c = c.filter(F.size("vec") == dims[0]["d"])
     n = c.count()
-    cells = cells or max(1, int(round(math.sqrt(max(n, 1)))))
+    cells = cells or min(MAX_CELLS, max(1, int(round(math.sqrt(max(n, 1))))))
     feats = c.withColumn("features", array_to_vector(F.col("vec")))
-    model = KMeans(k=min(cells, max(n, 1)), distanceMeasure="cosine", seed=seed, maxIter=max_iter,
+    model = KMeans(k=max(2, min(cells, n)), distanceMeasure="cosine", seed=seed, maxIter=max_iter,
                    featuresCol="features", predictionCol="cell").fit(feats)
     assigned = model.transform(feats).select("chunk_id", "vec", "cell")
     return model, assigned
@@ -230,24 +234,38 @@ def top_k_approx(
     q_vec: str = "embedding",
     c_id: str = "chunk_id",
     c_vec: str = "embedding",
-    max_cells: int = 65_536,
     questions_per_block: int = 1024,
     chunks_per_block: int = 4096,
 ) -> DataFrame:
     """Approximate top ``k`` per question: score only the chunks of the ``probes`` nearest cells.
 
-    The centroids (one per cell, bounded by ``max_cells``) are broadcast to the question side.
+    Vectors are comparable only at equal length, so each length has its own index.  The centroids
+    (one per cell, at most ``MAX_CELLS`` unless ``cells`` says more) are broadcast to the question side.
     A cell's chunks and the questions probing it are split into blocks sized from per-cell
     counts, so a crowded cell becomes several bounded tiles; each tile is one matrix product.
     """
-    model, assigned = ivf_index(chunks, cells, c_id, c_vec)
+    q = questions.select(F.col(q_id).cast("long").alias("question_id"), F.col(q_vec).alias("vec")).filter(usable(F.col("vec")))
+    c = chunks.select(F.col(c_id).alias("chunk_id"), F.col(c_vec).alias("embedding")).filter(usable(F.col("embedding")))
+    lengths = q.select(F.size("vec").alias("length")).intersect(c.select(F.size("embedding"))).collect()
+    tiles = questions.sparkSession.createDataFrame([], _HIT_SCHEMA)
+    for row in lengths:
+        tiles = tiles.unionByName(_score_near_cells(
+            q.where(F.size("vec") == row["length"]), c.where(F.size("embedding") == row["length"]),
+            k, probes, cells, questions_per_block, chunks_per_block,
+        ))
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
+    return (tiles.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .withColumn("rank", F.col("rank").cast("int")))
+
+
+def _score_near_cells(q: DataFrame, chunks: DataFrame, k: int, probes: int | None, cells: int | None,
+                      questions_per_block: int, chunks_per_block: int) -> DataFrame:
+    """The best ``k`` chunks of each tile that a question probes; all vectors have one length."""
+    model, assigned = ivf_index(chunks, cells)
     centers = np.vstack(model.clusterCenters()).astype(np.float64)
-    if len(centers) > max_cells:
-        raise ValueError(f"{len(centers)} cells exceed the broadcast bound of {max_cells}")
     centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
     probes = probes or max(1, int(math.ceil(len(centers) * 0.35)))
-    spark = questions.sparkSession
-    bc_centers = spark.sparkContext.broadcast(centers)
+    bc_centers = q.sparkSession.sparkContext.broadcast(centers)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest_cells(vs: pd.Series) -> pd.Series:
@@ -255,14 +273,10 @@ def top_k_approx(
         out = []
         for v in vs:
             x = np.asarray(v, dtype=np.float64)
-            if len(x) != cm.shape[1]:
-                out.append([])
-                continue
             sims = cm @ (x / np.linalg.norm(x))
             out.append(np.argsort(-sims, kind="stable")[:probes].astype(int).tolist())
         return pd.Series(out)
 
-    q = questions.select(F.col(q_id).cast("long").alias("question_id"), F.col(q_vec).alias("vec")).filter(usable(F.col("vec")))
     qx = q.select("question_id", "vec", F.explode(nearest_cells(F.col("vec"))).alias("cell"))
     sizes = (assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("nc"))
              .join(qx.groupBy("cell").agg(F.count(F.lit(1)).alias("nq")), "cell", "full")
@@ -276,11 +290,8 @@ def top_k_approx(
     ct = assigned.join(sizes, "cell").select(
         "chunk_id", "vec", "cell", F.pmod(F.xxhash64("chunk_id"), F.col("sc")).alias("cb"),
         F.explode(F.sequence(F.lit(0), F.col("sq") - 1)).alias("qb"))
-    tiles = (qt.groupBy("cell", "qb", "cb").cogroup(ct.groupBy("cell", "qb", "cb"))
-             .applyInPandas(_score_tile(k), _HIT_SCHEMA))
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
-    return (tiles.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .withColumn("rank", F.col("rank").cast("int")))
+    return (qt.groupBy("cell", "qb", "cb").cogroup(ct.groupBy("cell", "qb", "cb"))
+            .applyInPandas(_score_tile(k), _HIT_SCHEMA))
 
 
 # ----------------------------------------------------------------------------- context

@@ -1,4 +1,4 @@
-"""Skew-safe building blocks: flag repeats within groups, and size-checked broadcasts.
+"""Flag repeats within groups of any size.
 
 A group key may hold a large share of all rows (one fleet customer, one null key).  These
 helpers never route a whole group through one task: work is split by a salt derived from the
@@ -41,23 +41,3 @@ def mark_repeats(
     w2 = Window.partitionBy(*keys, head_group).orderBy(*order, F.col(_SALT))
     flagged = numbered.withColumn(flag_name, (F.col(_RN) > 1) | (F.row_number().over(w2) > 1))
     return flagged.drop(_SALT, _RN)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
-
-    A small or unsplittable file scans as one partition, which would leave all the CPU work
-    of a projection to one task; a large input already has many partitions and is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Larger inputs are returned as they are, so the planner falls back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -290,11 +290,7 @@ def _orphans_of(spark: SparkSession, folder: str, domain: str, id_col: str) -> D
 
     child = silver(spark, folder, domain).select(id_col, "customer_id", "entity")
     parent = silver(spark, folder, "customer").select("entity", "customer_id")
-    return orphans(child, parent, ["entity", "customer_id"], hot_rows=HOT_ROWS)
-
-
-# Child rows per key above which a key is handled as hot by the skew-aware joins.
-HOT_ROWS = 200
+    return orphans(child, parent, ["entity", "customer_id"])
 
 
 def orphan_policies(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from lakecheck.operators.integrity import id_repeats, orphans, policy_terms, uncovered_claims
 
 
-def test_orphans_hot_path_equals_plain_anti_join(spark):
+def test_orphans_of_a_hot_key(spark):
     child = [("fr", "hot", f"p{i}") for i in range(300)] + [("fr", "gone", f"q{i}") for i in range(250)]
     child += [("fr", "c1", "r1"), ("fr", None, "r2"), ("uk", "c1", "r3"), ("fr", "c1", "r1")]
     parent = [("fr", "hot"), ("fr", "c1"), ("fr", None)]
     c = spark.createDataFrame(child, "entity string, customer_id string, policy_id string")
     p = spark.createDataFrame(parent, "entity string, customer_id string")
-    fast = orphans(c, p, ["entity", "customer_id"], hot_rows=100)
-    plain = orphans(c, p, ["entity", "customer_id"], hot_rows=10_000)
+    got = orphans(c, p, ["entity", "customer_id"])
+
     def key(r):
         return tuple("" if x is None else x for x in r)
 
     want = sorted(((e, k, i) for e, k, i in child if k is None or (e, k) not in set(parent)), key=key)
-    for got in (fast, plain):
-        assert sorted((tuple(r) for r in got.select("entity", "customer_id", "policy_id").collect()), key=key) == want
+    assert sorted((tuple(r) for r in got.select("entity", "customer_id", "policy_id").collect()), key=key) == want
 
 
 def test_uncovered_claims_equals_all_pairs_check(spark):

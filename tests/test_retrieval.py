@@ -100,6 +100,13 @@ def test_approximate_top_k_recall(spark):
     assert all(len(got.get(k, ())) == 4 for k in exact)
 
 
+def test_approximate_search_finds_vectors_of_every_length(spark):
+    q = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0] * 5)], "question_id long, embedding array<float>")
+    c = spark.createDataFrame([("a", [2.0, 0.1]), ("b", [0.1, 3.0, 0.0]), ("c", [0.0, 3.0, 0.1])], "chunk_id string, embedding array<float>")
+    found = {(r["question_id"], r["chunk_id"]) for r in RT.top_k_approx(q, c, 4, probes=9).collect()}
+    assert found == {(1, "a"), (2, "b"), (2, "c")}
+
+
 def test_retrieval_context_text(spark):
     hits = spark.createDataFrame([(1, 1, "a", 0.9), (1, 2, "b", 0.85)],
                                  "question_id long, rank int, chunk_id string, score double")
