@@ -149,7 +149,7 @@ def _set_keys(values: np.ndarray, owner: np.ndarray, full: np.ndarray) -> tuple[
 
 
 def _verified(source: DataFrame, classes: DataFrame, heads: DataFrame, n: int, threshold: float) -> DataFrame:
-    """``(id, root, links)``: per unit of work, the smallest id a text is linked to and its linked copies."""
+    """``(id, root, links)``: per unit of work, the smallest id a text is connected to and its linked copies."""
     id_type = source.schema["id"].dataType.simpleString()
     sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
     total = classes.count()
@@ -196,7 +196,7 @@ def _verified(source: DataFrame, classes: DataFrame, heads: DataFrame, n: int, t
             if frame["low"].iat[start] != frame["high"].iat[start]:
                 near &= tile[start:end, None] != tile[None, start:end]
             links[start:end] = near @ copies[start:end]
-            root[start:end] = start + np.where(near.any(axis=1), np.minimum(near.argmax(axis=1), np.arange(end - start)), np.arange(end - start))
+            root[start:end] = start + _first_reached(near)
         linked = links > 0
         ids = frame["id"]
         return pd.DataFrame({"id": ids, "root": ids.take(root).to_numpy(), "links": links})[linked]
@@ -204,6 +204,19 @@ def _verified(source: DataFrame, classes: DataFrame, heads: DataFrame, n: int, t
     return work.groupBy("unit").applyInPandas(compare, f"id {id_type}, root {id_type}, links long")
 
 
+def _first_reached(near: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric link matrix, the first row that a chain of links leads to."""
+    first = np.full(len(near), -1)
+    for start in range(len(near)):
+        if first[start] >= 0:
+            continue
+        first[start], fresh = start, np.array([start])
+        while len(fresh):
+            fresh = np.flatnonzero(near[fresh].any(axis=0) & (first < 0))
+            first[fresh] = start
+    return first
+
+
 def _similar(values: np.ndarray, bounds: np.ndarray, threshold: float) -> np.ndarray:
     """Which pairs of sets reach the Jaccard threshold, from products of their shared columns."""
     sizes = np.diff(bounds)
