@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order.  Each takes the session, the documents its predecessor kept
 and the folder of the other tables, and returns what goes on; the last one returns the packed
-pieces.  ``run`` stores every step's result in the shared scratch folder before the next begins.
+sequences with their tokens.  ``run`` stores every step's result in the shared scratch folder before the next begins.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.packed_sequences(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [

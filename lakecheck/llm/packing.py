@@ -7,59 +7,59 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakecheck.llm.tokens import tokenizer_for
 from lakecheck.llm.words import hand_back_memory
 from lakecheck.session import scratch_path
 
 MAX_TOKENS = 2048
-ROWS_PER_RANKING = 200_000
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, end_id: int = 0, id_col: str = "doc_id",
-    text_col: str = "text", keep_ids: bool = False,
+    docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The token ids of every document and an end id, cut into pieces of at most ``size`` ids.
 
     Only documents longer than ``size`` are cut; their first piece takes what the full pieces
-    after it leave.  Returns the id, ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the
-    ids as little-endian 32-bit integers), and the ``ids`` themselves if asked for.  A null text
-    counts as empty and gives one piece with only the end id.
+    after it leave.  Returns the id, ``piece``, ``start``, ``length`` and ``ids`` (little-endian
+    32-bit integers).  A null text counts as empty and gives one piece with only the end id.
+
+    ``task`` and ``rank`` number the pieces of each length within the task that cut them.
     """
     source = docs.select(F.col(id_col), F.col(text_col))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer_for(tokenizer)
+        task, seen = TaskContext.get().partitionId(), [0] * (size + 1)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 ids, bounds = encoder.encode(batch.column(1).to_pylist())
-                rows, places, starts, sizes, sums, kept = [], [], [], [], [], []
+                rows, places, starts, sizes, ranks, kept = [], [], [], [], [], []
                 for row in range(batch.num_rows):
                     own = np.append(ids[bounds[row] : bounds[row + 1]], np.uint32(end_id)).astype("<u4")
-                    first = len(own) % size or size
-                    for place, end in enumerate(range(first, len(own) + 1, size)):
-                        start = max(0, end - size)
+                    start, end = 0, len(own) % size or size
+                    for place in range(-(-len(own) // size)):
                         rows.append(row)
                         places.append(place)
-                        starts.append(start if place else 0)
-                        sizes.append(end - starts[-1])
-                        sums.append(zlib.crc32(own[starts[-1] : end].tobytes()))
-                        if keep_ids:
-                            kept.append(own[starts[-1] : end])
-                columns = [
-                    batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(starts, pa.int64()),
-                    pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), *([pa.array(kept, pa.list_(pa.int32()))] if keep_ids else []),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids])
+                        starts.append(start)
+                        sizes.append(end - start)
+                        ranks.append(seen[end - start])
+                        kept.append(own[start:end].tobytes())
+                        seen[end - start] += 1
+                        start, end = end, end + size
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(starts, pa.int64()),
+                     pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array([task] * len(rows), pa.int32()), pa.array(ranks, pa.int64())],
+                    names=[id_col, "piece", "start", "length", "ids", "task", "rank"],
+                )
 
     kind = source.schema[id_col].dataType.simpleString()
     return source.mapInArrow(
-        hand_back_memory(cut), f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+        hand_back_memory(cut), f"`{id_col}` {kind}, piece int, start long, length long, ids binary, task int, rank long"
     )
 
 
@@ -111,68 +111,127 @@ def _best_pair(free: np.ndarray, gap: int, better_than: int) -> list[int] | None
     return sorted([int(lengths[best]), int(lengths[partner[best]])], reverse=True)
 
 
-def pack(pieces: DataFrame, size: int = MAX_TOKENS, order_by: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``size``.
+def place_pieces(pieces: DataFrame, size: int = MAX_TOKENS) -> DataFrame:
+    """Replace ``task`` and ``rank`` of stored `token_pieces` by ``sequence_id`` and ``offset``.
 
-    Only the histogram of the lengths (at most ``size`` numbers) reaches the driver, which plans
-    the bins.  Each piece then finds its place from its rank among the pieces of its length.
-    Ranks are taken within hashed shares of a length, so a length that a third of all pieces have
-    is ranked by many tasks.  ``pieces`` should be a stored table; equal rows may swap places.
+    Only the number of pieces by task and length reaches the driver, which plans the bins.  A
+    piece's rank among all pieces of its length then names its place, so that no piece has to be
+    moved or sorted to find it.
     """
-    spark = pieces.sparkSession
-    histogram = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    if any(length is None or not 0 < length <= size for length in histogram):
-        raise ValueError(f"every length must be from 1 to {size}")
-    counts = np.zeros(size + 1, dtype=np.int64)
-    for length, n in histogram.items():
-        counts[length] = n
-    slots: dict[int, list[tuple[int, int, int, int]]] = {}
+    counted = pieces.groupBy("length", "task").agg(F.count("*").alias("n")).toArrow().sort_by([("length", "ascending"), ("task", "ascending")])
+    length, task, n = (counted.column(name).to_numpy() for name in ("length", "task", "n"))
+    counts = np.bincount(length, n, size + 1).astype(np.int64)
+    before = np.cumsum(n) - n - (np.cumsum(counts) - counts)[length]
+    slots: dict[int, list[tuple[int, int, int]]] = {}
     first_bin, taken = 0, np.zeros(size + 1, dtype=np.int64)
     for times, content in plan_bins(counts, size):
         place = 0
-        for length in content:
-            slots.setdefault(length, []).append((int(taken[length]), first_bin, place, times))
-            taken[length] += times
-            place += length
+        for each in content:
+            slots.setdefault(each, []).append((int(taken[each]), first_bin, place))
+            taken[each] += times
+            place += each
         first_bin += times
-    tables = {length: np.array(found, dtype=np.int64).T for length, found in slots.items()}
-    known = spark.sparkContext.broadcast(tables)
+    tables = {each: np.array(found, dtype=np.int64).T for each, found in slots.items()}
+    known = pieces.sparkSession.sparkContext.broadcast((length * (1 << 32) + task, before, tables))
+    names = [name for name in pieces.columns if name not in ("task", "rank")]
 
-    shares = int(counts.max() // ROWS_PER_RANKING) + 1
-    salted = pieces.withColumn("_share", F.pmod(F.xxhash64(*order_by), F.lit(shares)))
-    ranked = salted.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("length", "_share").orderBy(*order_by)).cast("long") - 1
-    )
-    if shares > 1:
-        sizes = salted.groupBy("length", "_share").agg(F.count("*").alias("_n"))
-        before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
-        sizes = sizes.select("length", "_share", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-        ranked = ranked.join(sizes, ["length", "_share"]).withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_before")
-    names = pieces.columns
-    ranked = ranked.select(*names, "_rank")
-
-    def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, before, tables = known.value
         for batch in batches:
-            length = batch.column(batch.schema.get_field_index("length")).to_numpy()
-            rank = batch.column(batch.num_columns - 1).to_numpy()
+            length, task, rank = (batch.column(batch.schema.get_field_index(name)).to_numpy() for name in ("length", "task", "rank"))
+            rank = rank + before[np.searchsorted(keys, length * (1 << 32) + task)] if len(rank) else rank
             sequence, offset = np.zeros(len(rank), np.int64), np.zeros(len(rank), np.int64)
             for each in np.unique(length):
                 mine = np.flatnonzero(length == each)
-                first, bins, place, _ = known.value[int(each)]
+                first, bins, place = tables[int(each)]
                 slot = np.searchsorted(first, rank[mine], side="right") - 1
                 sequence[mine] = bins[slot] + rank[mine] - first[slot]
                 offset[mine] = place[slot]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence), pa.array(offset)], names=[*names, "sequence_id", "offset"]
+                [*(batch.column(batch.schema.get_field_index(name)) for name in names), pa.array(sequence), pa.array(offset)],
+                names=[*names, "sequence_id", "offset"],
             )
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(hand_back_memory(place_pieces), f"{schema}, sequence_id long, offset long")
+    schema = ", ".join(f"`{name}` {pieces.schema[name].dataType.simpleString()}" for name in names)
+    return pieces.mapInArrow(hand_back_memory(place_batches), f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, **options) -> DataFrame:
-    """Tokenise, cut and pack all documents; see `token_pieces` and `pack`."""
-    pieces = token_pieces(docs, tokenizer, size, **options)
+def packed_sequences(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, id_col: str = "doc_id", **options) -> DataFrame:
+    """Tokenise, cut and pack all documents into sequences of at most ``size`` tokens.
+
+    Returns one row per sequence: ``sequence_id``, ``tokens`` and ``pieces``, which tells for each
+    part of the tokens its document, ``piece``, ``start`` in the document, ``length`` and ``offset``.
+    """
+    pieces = token_pieces(docs, tokenizer, size, id_col=id_col, **options)
     path = scratch_path(docs.sparkSession, "token-pieces")
     pieces.write.parquet(path)
-    return pack(docs.sparkSession.read.schema(pieces.schema).parquet(path), size, (options.get("id_col", "doc_id"), "piece"))
+    placed = place_pieces(docs.sparkSession.read.schema(pieces.schema).parquet(path), size)
+    parts = [id_col, "piece", "start", "length", "offset"]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = pa.concat_batches([rest, batch]) if rest else batch
+            sequence = batch.column(batch.schema.get_field_index("sequence_id")).to_numpy()
+            open_from = int(np.searchsorted(sequence, sequence[-1]))
+            if open_from:
+                yield whole(batch.slice(0, open_from))
+            rest = batch.slice(open_from)
+        if rest:
+            yield whole(rest)
+
+    def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
+        column = {name: batch.column(place) for place, name in enumerate(batch.schema.names)}
+        sequence = column["sequence_id"].to_numpy()
+        first = np.append(np.flatnonzero(np.diff(sequence, prepend=-1)), len(sequence))
+        tokens = np.frombuffer(b"".join(column["ids"].to_pylist()), "<i4")
+        ends = np.append(0, np.cumsum(column["length"].to_numpy()))
+        described = pa.StructArray.from_arrays([column[name] for name in parts], names=parts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(sequence[first[:-1]]), pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(tokens)),
+             pa.ListArray.from_arrays(pa.array(first, pa.int32()), described)],
+            names=["sequence_id", "tokens", "pieces"],
+        )
+
+    kind = pieces.schema[id_col].dataType.simpleString()
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(
+        hand_back_memory(join),
+        "sequence_id long, tokens array<int>, "
+        f"pieces array<struct<`{id_col}`: {kind}, piece: int, start: long, length: long, offset: long>>",
+    )
+
+
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of `packed_sequences`, with ``ids_crc32`` of the tokens that the sequence
+    holds at its place (as little-endian 32-bit integers)."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, described = batch.column(1), batch.column(2)
+            tokens, parts = lists.flatten().to_numpy().astype("<i4", copy=False), described.flatten()
+            owner = np.repeat(np.arange(batch.num_rows), described.value_lengths().to_numpy())
+            sizes = lists.value_lengths().to_numpy().astype(np.int64)
+            column = dict(zip(names, parts.flatten(), strict=True))
+            start = (np.cumsum(sizes) - sizes)[owner] + column["offset"].to_numpy()
+            sums = [zlib.crc32(tokens[a:b]) for a, b in zip(start, start + column["length"].to_numpy(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(column[name] for name in names[:-1]), pa.array(sums, pa.int64()), batch.column(0).take(pa.array(owner)), column["offset"]],
+                names=[*names[:-1], "ids_crc32", "sequence_id", "offset"],
+            )
+
+    fields = sequences.schema["pieces"].dataType.elementType.fields
+    names = [field.name for field in fields]
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields[:-1])
+    return sequences.select("sequence_id", "tokens", "pieces").mapInArrow(
+        hand_back_memory(check), f"{schema}, ids_crc32 long, sequence_id long, offset long"
+    )
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, **options) -> DataFrame:
+    """Store the packed sequences of all documents and list their pieces; see `sequence_pieces`."""
+    sequences = packed_sequences(docs, tokenizer, size, **options)
+    path = scratch_path(docs.sparkSession, "packed-sequences")
+    sequences.write.parquet(path)
+    return sequence_pieces(docs.sparkSession.read.schema(sequences.schema).parquet(path))
