@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecheck.llm.rows import ROW, numbered_rows
 from lakecheck.session import scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -27,11 +28,18 @@ def exact_groups(
     and all groupings combine before the shuffle, so a group of very many copies costs one row
     per task.
 
-    A null text counts as empty.  Rows that share an id as well as a text are kept together; in a
-    group without any id all rows stay.
+    A null text counts as empty.  Exactly one row of each group is kept, also where rows share an
+    id or have none.
     """
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return _groups(numbered, id_col, text_col, prefix_chars, hash_all).drop(ROW)
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str, prefix_chars: int = 128, hash_all: bool = False) -> DataFrame:
+    """`exact_groups` of numbered rows, with their numbers."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
+        ROW,
         F.col(id_col).alias("id"),
         text.alias("body"),
         F.octet_length(text).alias("length"),
@@ -45,29 +53,28 @@ def exact_groups(
     )
     full = F.sha2(ascii_lower(F.col("body")), 256)
     hashed = rows.join(prefixes, ["length", "prefix"], "left").select(
-        "id", "open", (full if hash_all else F.when(F.col("open"), full)).alias("text_sha256")
+        ROW, "id", "open", (full if hash_all else F.when(F.col("open"), full)).alias("text_sha256")
     )
     path = scratch_path(docs.sparkSession, "exact-hashes")
     hashed.write.parquet(path)
     hashed = docs.sparkSession.read.schema(hashed.schema).parquet(path)
     groups = (
         hashed.where("open").groupBy("text_sha256")
-        .agg(F.max("id").alias("keep"), F.count("*").alias("n")).where("n > 1")
+        .agg(F.max(F.struct("id", ROW)).alias("last"), F.count("*").alias("n")).where("n > 1")
     )
     alone = hashed.where("open is null").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
+        ROW, "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
     shared = hashed.where("open").join(groups, "text_sha256", "left").select(
-        "id", F.coalesce("keep", "id").alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        "text_sha256",
+        ROW, "id", F.coalesce("last.id", "id").alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col(ROW) == F.col(f"last.{ROW}"), F.lit(True)).alias("kept"), "text_sha256",
     )
     return alone.unionByName(shared).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256",
+        ROW, F.col("id").alias(id_col), "keep_id", "group_size", "kept", "text_sha256"
     )
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with their own columns."""
-    gone = exact_groups(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    rows = numbered_rows(docs, "exact-rows")
+    return rows.join(_groups(rows, id_col, text_col).where(~F.col("kept")).select(ROW), ROW, "left_anti").drop(ROW)

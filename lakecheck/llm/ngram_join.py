@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.llm.components import connected_components
+from lakecheck.llm.rows import ROW, numbered_rows
 from lakecheck.llm.words import hand_back_memory, iter_words, mix, shingles
 from lakecheck.session import scratch_path
 
@@ -97,10 +98,19 @@ def near_duplicates(
 
 
 def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without near duplicates, and of every class the one with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    gone = found.where(F.col("class_id") != F.col(id_col)).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """The documents without near duplicates, and of every class the one with the smallest id.
+
+    Rows are compared one by one, so exactly one row of a class stays where ids repeat or are missing.
+    """
+    rows = numbered_rows(docs, "near-rows")
+    classes = near_duplicates(rows, ROW, text_col, **options).where("class_size > 1")
+    members = classes.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).select(ROW, "class_id", "id")
+    path = scratch_path(docs.sparkSession, "near-members")
+    members.write.parquet(path)
+    members = docs.sparkSession.read.schema(members.schema).parquet(path)
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", ROW)).alias("first"))
+    gone = members.join(first.select(f"first.{ROW}"), ROW, "left_anti").select(ROW)
+    return rows.join(gone, ROW, "left_anti").drop(ROW)
 
 
 def _signatures(n: int, bands: int, rows: int):
