@@ -14,6 +14,7 @@ from lakecheck.llm import (
     line_dedup,
     ngram_join,
     packing,
+    repeated_text,
     secret_scan,
     token_files,
     url_filter,
@@ -104,3 +105,13 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(docs, model).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score", "langs"
     )
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 200 bytes that also stand elsewhere."""
+    found = repeated_text.remove_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
