@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecheck.session import scratch_path
+
 ANCHORS_PER_BLOCK = 512
 ROWS_PER_BLOCK = 8192
 EXACT = 2**40  # scores below this size leave room for a row's place in one 64-bit number
@@ -63,6 +65,9 @@ def hard_negatives(
         .withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives)
     )
     limits = near.groupBy("anchor_id").agg(F.array_sort(F.collect_list(F.struct("place", "id", "score"))).alias("positives"))
+    path = scratch_path(vectors.sparkSession, "positives")
+    limits.write.parquet(path)
+    limits = vectors.sparkSession.read.schema(limits.schema).parquet(path)
     limited = anchors.drop("limits").join(
         limits.select(F.col("anchor_id").alias("id"), F.col("positives.score").alias("limits")), "id"
     )
@@ -86,11 +91,12 @@ def hard_negatives(
 def _meet(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int], keep: int, scale: int) -> DataFrame:
     """Every anchor against every row: the best ``keep`` of each block, as ``(anchor_id, slot, id, score)``."""
     anchor_blocks, row_blocks = blocks
-    left = anchors.withColumn("anchor_block", F.pmod(F.xxhash64("id"), F.lit(anchor_blocks))).withColumn(
+    left = anchors.withColumn("anchor_block", F.pmod(F.xxhash64("id"), F.lit(anchor_blocks)).cast("int")).withColumn(
         "row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))
     )
+    rows = rows.select(*[F.col(name).alias(name) for name in rows.columns])  # anchors are rows too: tell their columns apart
     right = rows.withColumn("row_block", F.pmod(F.xxhash64("id"), F.lit(row_blocks)).cast("int")).withColumn(
-        "anchor_block", F.explode(F.sequence(F.lit(0), F.lit(anchor_blocks - 1))).cast("long")
+        "anchor_block", F.explode(F.sequence(F.lit(0), F.lit(anchor_blocks - 1)))
     )
     keys = ["anchor_block", "row_block", "size"]
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
@@ -115,7 +121,8 @@ def _best_of_block(left: pa.Table, right: pa.Table, keep: int, scale: int) -> pa
             scores, least = (a @ b.T).astype(np.int64), -LONG
         else:  # whole numbers of any size
             a, b = (np.array([[int(x) for x in row] for row in m], dtype=object).reshape(m.shape) for m in (a, b))
-            scores, least = (a @ b.T if a.size else np.zeros((len(a), len(b)), dtype=object)), -(1 << 4000)
+            scores = np.clip(a @ b.T, -LONG, LONG) if a.size else np.zeros((len(a), len(b)), dtype=object)
+            least = -(1 << 80)
         order = scores * len(ids) + np.arange(len(ids))[::-1]
         same = anchor_labels[:, None] == labels[None, :]
         limits = left["limits"].combine_chunks().take(pa.array(taken)).to_pylist()
@@ -135,7 +142,7 @@ def _best_of_block(left: pa.Table, right: pa.Table, keep: int, scale: int) -> pa
             column = best.ravel()
             real = allowed[row, column]
             row, column = row[real], column[real]
-            score = np.clip(scores[row, column], -LONG, LONG).astype(np.int64)
+            score = scores[row, column].astype(np.int64)
             found.append((anchors[row], np.full(len(row), number, dtype=np.int32), ids[column], score))
     columns = [np.concatenate(part) for part in zip(*found)] if found else [np.zeros(0, t) for t in ("i8", "i4", "i8", "i8")]
     return pa.table(dict(zip(("anchor_id", "slot", "id", "score"), columns)))

@@ -25,6 +25,7 @@ CHUNK_BYTES = 2_000_000
 MOST_WINDOWS = 256
 MOST_PIECES = 128
 _BYTE_VALUE = np.random.default_rng(12).integers(1, 1 << 63, 256, dtype=np.uint64)
+_PLACE = np.uint64((1 << 21) - 1)  # more than CHUNK_BYTES
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 REPEAT = "start:int,length:int,repeat:bigint"
 
@@ -45,13 +46,16 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def cut_pieces(data: np.ndarray, bounds: np.ndarray, least: int, gram: int, most: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Cut rows of bytes into pieces of windows that share their smallest gram.
 
-    Row ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields rows, starts in them, numbers of windows (of
-    ``least`` bytes, one starting at every byte), keys and hashes of the pieces.
+    Row ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields the pieces' rows, starts in them, numbers of windows
+    (of ``least`` bytes, one starting at every byte), whether windows may be equal within the piece, keys and hashes.
     """
     for first in range(0, max(0, len(data) - least + 1), CHUNK_BYTES):
         values = _BYTE_VALUE[data[first : first + CHUNK_BYTES + least - 1]]
         grams = _over(values, gram, _pair)
-        smallest = _over(grams, least - gram + 1, np.minimum)
+        # The place in the low bits tells equal grams apart: of these, the first counts.
+        numbered = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+        anchor = (_over(numbered, least - gram + 1, np.minimum) & _PLACE).astype(np.int64)
+        smallest = grams[anchor]
         whole = _over(values, least, _pair)
         place = np.arange(first, first + len(smallest))
         row = np.searchsorted(bounds, place, side="right") - 1
@@ -66,8 +70,10 @@ def cut_pieces(data: np.ndarray, bounds: np.ndarray, least: int, gram: int, most
         starts = np.repeat(starts, parts) + step * most
         starts, sizes = starts[inside[starts]], sizes[inside[starts]]
         last = starts + sizes - 1
+        moves = np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)
         text = _pair(_pair(whole[starts], whole[np.minimum(starts + least, last)]), whole[last] + sizes.astype(np.uint64))
-        yield row[starts], place[starts] - bounds[row[starts]], sizes, smallest[starts].view(np.int64), text.view(np.int64)
+        yield (row[starts], place[starts] - bounds[row[starts]], sizes, moves[last] > moves[starts],
+               smallest[starts].view(np.int64), text.view(np.int64))
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,44 +88,52 @@ def _pieces(rows: DataFrame, text: str, keep: list[str], least: int, gram: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, start, windows, key, piece in cut_pieces(
+            for row, start, windows, periodic, key, piece in cut_pieces(
                 *_bytes_of(batch.column(len(keep))), least, gram, 1 if gram == least else MOST_WINDOWS
             ):
                 kept = [batch.column(i).take(pa.array(row)) for i in range(len(keep))]
-                new = [pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(key), pa.array(piece)]
-                yield pa.record_batch([*kept, *new], [*keep, "start", "windows", "key", "piece"])
+                new = [pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(periodic), pa.array(key), pa.array(piece)]
+                yield pa.record_batch([*kept, *new], [*keep, "start", "windows", "periodic", "key", "piece"])
 
     fields = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in keep)
     return rows.select(*keep, text).mapInArrow(
-        hand_back_memory(cut), f"{fields}, start int, windows int, key long, piece long"
+        hand_back_memory(cut), f"{fields}, start int, windows int, periodic boolean, key long, piece long"
     )
 
 
 def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Length and all occurrences ``(text, start)`` of every maximal repeat of at least ``least`` bytes.
+    """Length and all occurrences ``(text, start)`` of maximal repeats of at least ``least`` bytes.
 
-    Neither longer strings at all these places nor strings that start earlier at all of them are equal.
+    A repeat is maximal if its occurrences differ in the byte before and in the byte after them.  One is left
+    out if each of its occurrences lies within repeats already given.
     """
     suffixes = sorted((text[start:], number, start) for number, text in enumerate(texts) for start in range(len(text) - least + 1))
+    covered = [bytearray(len(text)) for text in texts]
     edge = object()  # a text's begin extends no occurrence to the left
 
     def before(number: int, start: int):
         return texts[number][start - 1] if start else edge
 
-    stack: list[list] = []  # open intervals: common prefix, first suffix, the byte before all of them
+    # Open intervals: common prefix, first suffix, the byte before all of them, suffixes in no longer interval.
+    stack: list[list] = []
     for place in range(1, len(suffixes) + 1):
         common = _common(suffixes[place - 1][0], suffixes[place][0], least) if place < len(suffixes) else 0
-        first, left = place - 1, before(*suffixes[place - 1][1:])
+        first, left, own = place - 1, before(*suffixes[place - 1][1:]), [suffixes[place - 1][1:]]
         while stack and stack[-1][0] > common:
-            length, first, inner = stack.pop()
+            length, first, inner, others = stack.pop()
             left = inner if inner == left and left is not edge else edge
-            if left is edge:
-                yield length, [suffix[1:] for suffix in suffixes[first:place]]
+            if left is edge and any(covered[n].find(0, start, start + length) >= 0 for n, start in others + own):
+                places = [suffix[1:] for suffix in suffixes[first:place]]
+                for number, start in places:
+                    covered[number][start : start + length] = b"\1" * length
+                yield length, places
+            own = []
         if common:
             if stack and stack[-1][0] == common:
                 stack[-1][2] = left if stack[-1][2] == left and left is not edge else edge
+                stack[-1][3] += own
             else:
-                stack.append([common, first, left])
+                stack.append([common, first, left, own])
 
 
 def _common(a: bytes, b: bytes, least: int) -> int:
@@ -149,7 +163,7 @@ def _repeats_of(group: list[dict], least: int) -> list[dict]:
     found = [
         [{"start": 0, "length": len(row["text"]), "repeat": row["piece"]}] if row["n"] > 1 else [] for row in group
     ]
-    if len(group) > 1:
+    if len(group) > 1 or group and group[0]["n"] == 1:
         for length, places in maximal_repeats([row["text"] for row in group], least):
             number, start = places[0]
             name = xxhash.xxh3_64_intdigest(group[number]["text"][start : start + length]) - (1 << 63)
@@ -214,8 +228,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grams = [least // 6 or 1, least // 2 or 1, least]
     pieces = _pieces(rows, "bytes", ["id", "version"], least, grams[0])
     keys = _stored(
-        pieces.groupBy("key").agg(F.count("*").alias("n"), (F.min("piece") != F.max("piece")).alias("mixed"))
-        .where("n > 1").select("key", "mixed"), "repeated-keys",
+        pieces.groupBy("key").agg(
+            F.count("*").alias("n"), ((F.min("piece") != F.max("piece")) | F.max("periodic")).alias("mixed")
+        ).where("n > 1 or mixed").select("key", "mixed"), "repeated-keys",
     )
     hits = pieces.join(keys, "key").groupBy("id", "version").agg(
         F.collect_set(F.struct("start", "windows", "key", "piece", "mixed")).alias("hits")
