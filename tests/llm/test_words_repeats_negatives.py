@@ -118,6 +118,6 @@ def test_hard_negatives_are_those_of_an_exhaustive_search(spark, monkeypatch, bl
 
 
 def test_hard_negatives_of_very_large_vectors(spark):
-    rows = [(0, 1, [1e30, 0.0]), (1, 1, [1e30, 1.0]), (2, 2, [9e29, 1.0]), (3, 2, [1.0, 1.0])]
+    rows = [(0, 1, [1e30, 0.0]), (1, 1, [1e30, 1.0]), (2, 2, [9e29, 1.0]), (3, 2, [0.0, 1.0])]
     found = hard_negatives.hard_negatives(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), F.col("vec_id") == 0)
     assert [(row["positive_id"], row["negative_id"]) for row in found.collect()] == [(1, 2)]
