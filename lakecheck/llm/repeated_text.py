@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from lakecheck.llm.words import hand_back_memory, mix
 from lakecheck.session import scratch_path
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 50_000  # small enough for a processor's cache
 MOST_WINDOWS = 256
 MOST_PIECES = 128
 _BYTE_VALUE = np.random.default_rng(12).integers(1, 1 << 63, 256, dtype=np.uint64)
-_PLACE = np.uint64((1 << 21) - 1)  # more than CHUNK_BYTES
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64((1 << 17) - 1)  # more than a chunk
 REPEAT = "start:int,length:int,repeat:bigint"
 
 
@@ -40,7 +39,10 @@ def _over(values: np.ndarray, size: int, join) -> np.ndarray:
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return mix(a * _FACTOR + b)
+    out = a * np.uint64(0x9E3779B97F4A7C15)
+    out ^= out >> np.uint64(29)
+    out += b
+    return out
 
 
 def cut_pieces(data: np.ndarray, bounds: np.ndarray, least: int, gram: int, most: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -49,31 +51,41 @@ def cut_pieces(data: np.ndarray, bounds: np.ndarray, least: int, gram: int, most
     Row ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields the pieces' rows, starts in them, numbers of windows
     (of ``least`` bytes, one starting at every byte), whether windows may be equal within the piece, keys and hashes.
     """
+    text = memoryview(np.ascontiguousarray(data))
+    ends = np.maximum(bounds[1:] - least + 1, bounds[:-1])  # where windows no longer fit into their row
+    borders = np.unique(np.concatenate([bounds, ends]))
     for first in range(0, max(0, len(data) - least + 1), CHUNK_BYTES):
-        values = _BYTE_VALUE[data[first : first + CHUNK_BYTES + least - 1]]
-        grams = _over(values, gram, _pair)
+        grams = _over(_BYTE_VALUE[data[first : first + CHUNK_BYTES + least - 1]], gram, _pair)
         # The place in the low bits tells equal grams apart: of these, the first counts.
-        numbered = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-        anchor = (_over(numbered, least - gram + 1, np.minimum) & _PLACE).astype(np.int64)
-        smallest = grams[anchor]
-        whole = _over(values, least, _pair)
-        place = np.arange(first, first + len(smallest))
-        row = np.searchsorted(bounds, place, side="right") - 1
-        inside = place + least <= bounds[row + 1]
-        new = np.ones(len(place), dtype=bool)
-        new[1:] = (smallest[1:] != smallest[:-1]) | (row[1:] != row[:-1]) | (inside[1:] != inside[:-1])
+        numbered = mix(grams) & ~_PLACE
+        numbered |= np.arange(len(grams), dtype=np.uint64)
+        smallest = _over(numbered, least - gram + 1, np.minimum)
+        new = np.ones(len(smallest), dtype=bool)
+        np.not_equal(smallest[1:], smallest[:-1], out=new[1:])
+        low, high = np.searchsorted(borders, [first, first + len(new)])
+        new[borders[low:high] - first] = True
         starts = np.flatnonzero(new)
-        sizes = np.diff(starts, append=len(place))
+        row = np.searchsorted(bounds, starts + first, side="right") - 1
+        key = grams[(smallest[starts] & _PLACE).astype(np.int64)]
+        inside = starts + first < ends[row]
+        # Runs that follow each other with equal grams are one piece, in which windows may be equal.
+        begins = np.ones(len(starts), dtype=bool)
+        begins[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1]) | (inside[1:] != inside[:-1])
+        begins = np.flatnonzero(begins)
+        runs = np.diff(begins, append=len(starts))
+        sizes = np.diff(starts[begins], append=len(new))
+        begins, runs, sizes = (part[inside[begins]] for part in (begins, runs, sizes))
         parts = -(-sizes // most)
-        step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        sizes = np.minimum(np.repeat(sizes, parts) - step * most, most)
-        starts = np.repeat(starts, parts) + step * most
-        starts, sizes = starts[inside[starts]], sizes[inside[starts]]
-        last = starts + sizes - 1
-        moves = np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)
-        text = _pair(_pair(whole[starts], whole[np.minimum(starts + least, last)]), whole[last] + sizes.astype(np.uint64))
-        yield (row[starts], place[starts] - bounds[row[starts]], sizes, moves[last] > moves[starts],
-               smallest[starts].view(np.int64), text.view(np.int64))
+        step = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * most
+        sizes = np.minimum(np.repeat(sizes, parts) - step, most)
+        begins = np.repeat(begins, parts)
+        places = starts[begins] + step + first
+        hashes = np.fromiter(
+            (xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(places.tolist(), (places + sizes + (least - 1)).tolist())),
+            np.uint64, len(places),
+        )
+        row = row[begins]
+        yield row, places - bounds[row], sizes, np.repeat(runs > 1, parts), key[begins].view(np.int64), hashes.view(np.int64)
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,13 +119,25 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, list[
     A repeat is maximal if its occurrences differ in the byte before and in the byte after them.  One is left
     out if each of its occurrences lies within repeats already given.
     """
-    suffixes = sorted((text[start:], number, start) for number, text in enumerate(texts) for start in range(len(text) - least + 1))
-    covered = [bytearray(len(text)) for text in texts]
-    edge = object()  # a text's begin extends no occurrence to the left
+    edge, several = object(), object()  # a text's begin extends no occurrence to the left
 
     def before(number: int, start: int):
         return texts[number][start - 1] if start else edge
 
+    # The byte before each string of ``least`` bytes: where it is always the same, no maximal repeat starts.
+    lefts: dict[bytes, object] = {}
+    for number, text in enumerate(texts):
+        left = edge
+        for start in range(len(text) - least + 1):
+            known = lefts.setdefault(window := text[start : start + least], (left, start, number))
+            if known is not several and known[1:] != (start, number) and (left is edge or known[0] != left):
+                lefts[window] = several
+            left = text[start]
+    suffixes = sorted(
+        (text[start:], number, start) for number, text in enumerate(texts) for start in range(len(text) - least + 1)
+        if lefts[text[start : start + least]] is several
+    )
+    covered = [bytearray(len(text)) for text in texts]
     # Open intervals: common prefix, first suffix, the byte before all of them, suffixes in no longer interval.
     stack: list[list] = []
     for place in range(1, len(suffixes) + 1):
