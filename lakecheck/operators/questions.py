@@ -8,8 +8,7 @@ function runs in Python, batched through ``mapInPandas`` and applied to the rows
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -227,8 +226,48 @@ def is_safe_sql(sql: Column) -> Column:
     return (F.length(s) > 0) & ~bad & (s.startswith("select") | s.startswith("with"))
 
 
-# Functions that run Java code or read outside the given tables.
-UNSAFE_FUNCTIONS = r"(?i)\b(reflect|try_reflect|java_method)\s*\("
+# Expressions of this package only compute values, but for one that calls any Java method.
+_VALUE_EXPRESSIONS = "org.apache.spark.sql.catalyst.expressions."
+_CALLS_JAVA = {"CallMethodViaReflection", "TryReflect"}
+_SUBQUERIES = {"ScalarSubquery", "LateralSubquery", "ListQuery", "Exists"}
+_LITERAL_ROWS = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef"}
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def refused_parts(statement: DataFrame, views: Collection[str]) -> list[str]:
+    """What an analysed statement does beyond computing values from the temporary ``views``.
+
+    The plan is inspected, not the text, so quoting, comments and nesting make no difference.
+    """
+    found = []
+    plans, expressions = [statement._jdf.queryExecution().analyzed()], []
+    while plans or expressions:
+        if plans:
+            plan = plans.pop()
+            kind = plan.getClass().getSimpleName()
+            if kind == "View":
+                name = plan.desc().identifier()
+                if not plan.isTempView() or name.table().lower() not in views:
+                    found.append(f"table {name.unquotedString()}")
+                continue  # what a given view reads is its owner's business
+            inner = _items(plan.children()) + (_items(plan.cteDefs()) if kind == "WithCTE" else [])
+            if not inner and kind not in _LITERAL_ROWS:
+                found.append(f"source {kind}")
+            plans += inner
+            expressions += _items(plan.expressions())
+        else:
+            expression = expressions.pop()
+            name = expression.getClass().getName()
+            short = name.rsplit(".", 1)[1]
+            if not name.startswith(_VALUE_EXPRESSIONS) or short in _CALLS_JAVA:
+                found.append(f"function {short}")
+            if short in _SUBQUERIES:
+                plans.append(expression.plan())
+            expressions += _items(expression.children())
+    return found
 
 
 def run_statements(spark: SparkSession, statements: DataFrame, views: Mapping[str, DataFrame],
@@ -237,8 +276,8 @@ def run_statements(spark: SparkSession, statements: DataFrame, views: Mapping[st
 
     Each statement is its own query plan, so the distinct statements are planned one by one on
     the driver.  Its whole result is stored as a table in a folder of its own under ``results``,
-    which is named in ``result``.  Statements can't read files by path or call Java code.  One that
-    fails yields status ``error`` with the message.
+    which is named in ``result``.  Statements may only compute values from ``views`` (see
+    :func:`refused_parts`).  One that is refused or fails yields status ``error`` with the message.
     """
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -249,9 +288,9 @@ def run_statements(spark: SparkSession, statements: DataFrame, views: Mapping[st
         for place, row in enumerate(statements.select(sql).distinct().toLocalIterator()):
             text, path = row[sql], f"{results}/statement-{place:06d}"
             try:
-                if re.search(UNSAFE_FUNCTIONS, text):
-                    raise ValueError("the statement calls a function that isn't allowed")
                 rows = spark.sql(f"SELECT * FROM (\n{text.rstrip().rstrip(';')}\n) AS screened")
+                if refused := refused_parts(rows, {name.lower() for name in views}):
+                    raise ValueError("the statement may not use " + ", ".join(refused))
                 names = rows.columns
                 rows.toDF(*(f"{n}_{i}" if names.count(n) > 1 else n for i, n in enumerate(names))).write.parquet(path)
                 found.append((text, "success", None, spark.read.parquet(path).count(), ",".join(names), path))

@@ -23,12 +23,14 @@ def _pct(num: Column, den: Column, places: int = 2) -> Column:
 
 
 def _money_sum(c: str) -> Column:
-    """Exact, order-independent sum of two-place amounts, as a double."""
-    return F.sum(F.col(c).cast("decimal(20,2)")).cast("double")
+    """Exact, order-independent sum of two-place amounts, as a double.  A group with an amount too
+    large for that is summed as doubles."""
+    exact = F.sum(F.col(c).try_cast("decimal(20,2)")).cast("double")
+    return F.when(F.max(F.abs(c)) < 1e17, exact).otherwise(F.round(F.sum(F.col(c).cast("double")), 2))
 
 
 def _money_avg(c: str) -> Column:
-    return F.round(F.sum(F.col(c).cast("decimal(20,2)")).cast("double") / F.count(c), 2)
+    return F.round(_money_sum(c) / F.count(c), 2)
 
 
 # ----------------------------------------------------------------------------- check log

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.operators import reports as R
 from lakecheck.operators import silver as S
-from lakecheck.operators.rules import evaluate_rules, run_suite
+from lakecheck.operators.rules import evaluate_rules, grade_rules, run_suite
 from lakecheck.plans import jobs
 from lakecheck.plans.insurance import AS_OF, DECLARED_RULES, STOCK_RULES
 from lakecheck.session import scratch_path
@@ -73,8 +73,8 @@ def silver_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _quality(spark: SparkSession, folder: str, domain: str) -> DataFrame:
     run_id = jobs.run_id_for(AS_OF)
-    return evaluate_rules(silver(spark, folder, domain), domain, STOCK_RULES, entities(spark, folder),
-                          run_id, AS_OF, AS_OF)
+    return grade_rules(silver(spark, folder, domain), domain, STOCK_RULES, entities(spark, folder),
+                       run_id, AS_OF, AS_OF)
 
 
 def quality_customer(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,3 +134,21 @@ def test_a_run_that_starts_with_an_error_row_is_dated_by_it(spark):
         "run_id", "cast(at as timestamp_ntz) as executed_at", "'fr' as entity", "'claims' as domain", "check_name", "status")
     found = [(r["run_id"], r["prev_run_id"]) for r in R.check_regressions(log).collect()]
     assert found == [("r3", "r1")]  # r2 began before r1
+
+
+def test_statements_are_confined_to_their_views_however_they_are_written(spark):
+    spark.range(3).createOrReplaceTempView("someone_elses")
+    refused = [
+        "select `reflect`('java.lang.System', 'nanoTime')", "select reflect /* now */ ('java.lang.System', 'nanoTime')",
+        "select id from numbers where id in (select id from someone_elses)", "with n as (select * from someone_elses) select count(*) from n",
+        "select (select java_method('java.lang.System', 'nanoTime')) from numbers", "select try_reflect('java.lang.System', 'nanoTime')",
+    ]
+    allowed = [
+        "with n as (select id, id % 3 as k from numbers) select k, count(*), percentile(id, 0.5) from n group by k order by 2",
+        "select a.id, upper('reflect(') from numbers a join numbers b on a.id = b.id where exists (select 1 from numbers c where c.id = a.id)",
+        "select id, rank() over (order by id desc) from numbers where id > (select avg(id) from numbers)",
+        "select * from values (1), (2) as t(x) union all select explode(array(1, 2))",
+    ]
+    statements = spark.createDataFrame([(text,) for text in refused + allowed], "sql string")
+    found = QS.run_statements(spark, statements, {"numbers": spark.range(50)}, scratch_path(spark, "results")).collect()
+    assert {row["sql"] for row in found if row["status"] == "success"} == set(allowed), [row["error"] for row in found if "error" in row]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lakecheck.operators import reports as R
 from lakecheck.plans import queries as Q
 
 
@@ -29,3 +30,10 @@ def test_row_rules_share_one_aggregate(spark, small):
     assert plan.count("partial_count") >= 1
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "claims_bronze" in line]
     assert len(scans) <= 2
+
+
+def test_very_large_amounts_still_give_kpis(spark):
+    rows = [("fr", 1e19, "ACTIVE"), ("fr", 2.25, "ACTIVE"), ("uk", 0.1, "ACTIVE"), ("uk", 0.2, "ACTIVE"), ("it", None, "ACTIVE")]
+    table = spark.createDataFrame(rows, "entity string, amount double, status string")
+    found = table.groupBy("entity").agg(R._money_sum("amount").alias("total"), R._money_avg("amount").alias("mean")).collect()
+    assert {row["entity"]: (row["total"], row["mean"]) for row in found} == {"fr": (1e19, 5e18), "uk": (0.3, 0.15), "it": (None, None)}

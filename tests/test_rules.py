@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lakecheck.operators import reports as R
-from lakecheck.operators.rules import Rule, evaluate_rules
+from lakecheck.operators.rules import Rule, evaluate_rules, grade_rules
 
 AS_OF = dt.datetime(2027, 1, 1)
 
@@ -124,3 +124,16 @@ def test_broken_sql_template_is_an_error_row_and_no_rules_give_no_rows(spark):
     out = {r["check_name"]: r["status"] for r in evaluate_rules(t, "d", rules, _entities(spark), "r", AS_OF).collect()}
     assert out == {"bad_sql": "ERROR", "ok": "PASS"}
     assert evaluate_rules(t, "other", rules, _entities(spark), "r", AS_OF).count() == 0
+
+
+def test_a_rule_that_fails_on_a_value_leaves_the_others_their_numbers(spark):
+    table = spark.createDataFrame([("fr", "1"), ("fr", "x"), ("uk", "3")], "entity string, a string")
+    sql = {"is_one": "a = '1'", "casts": "CAST(a AS INT) > 1", "is_x": "a = 'x'", "divides": "1 / (length(a) - 1) > 0", "never": "a = ''"}
+    rules = [Rule(name, "d", "l", "c", "text", "sql_expr", sql=text) for name, text in sql.items()]
+    found = {(row["entity"], row["check_name"]): row for row in grade_rules(table, "d", rules, _entities(spark, ("fr", "uk")), "r", AS_OF).collect()}
+    assert {key: row["rows_failed"] for key, row in found.items()} == {
+        ("fr", "is_one"): 1, ("fr", "casts"): -1, ("fr", "is_x"): 1, ("fr", "divides"): -1, ("fr", "never"): 0,
+        ("uk", "is_one"): 0, ("uk", "casts"): -1, ("uk", "is_x"): 0, ("uk", "divides"): -1, ("uk", "never"): 0,
+    }
+    assert found["fr", "casts"]["status"] == "ERROR" and "CAST_INVALID_INPUT" in found["uk", "casts"]["description"]
+    assert "DIVIDE_BY_ZERO" in found["fr", "divides"]["description"] and found["fr", "casts"]["rows_total"] == 2
