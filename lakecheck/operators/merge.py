@@ -1,4 +1,4 @@
-"""Current-state tables: merge load batches so each key keeps its latest row.
+"""Tables merged by key from load batches: the latest row of each key, or all its versions.
 
 The winner of a key is the greatest (parsed load time, status text, whole-row text), compared
 as one struct inside a grouped ``max``.  The choice is a pure function of the set of rows
@@ -8,12 +8,13 @@ heavily repeated key never gathers all its rows in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecheck.functions.cleaning import null_token, parse_datetime
+from lakecheck.sources.files import write_partitioned
 
 _SEP = "\u0001"
 _NULL = "\u0002"
@@ -46,46 +47,60 @@ def latest_per_key(
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
 
 
-def merge_batch(spark: SparkSession, state: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """The current state after merging ``batch`` into ``state`` (None for an empty state)."""
-    rows = batch if state is None else state.unionByName(batch)
-    return latest_per_key(rows, key)
+def versions_per_key(rows: DataFrame, key: str, ts_col: str = "_ingested_at", tie_col: str = "status") -> DataFrame:
+    """Every load of every non-null ``key``, and which loads opened a new version of its row.
 
-
-class CurrentStateTable:
-    """A stored current-state table under ``root``, written as numbered versions.
-
-    Each merge reads the newest version, merges one batch and commits the result as the next
-    version folder; a stopped merge leaves no committed version, so rerunning the batch after
-    a restart is harmless.  Older versions stay readable until removed by their owner.
+    Of rows with equal load times the one that :func:`latest_per_key` prefers counts.  A load opens a version
+    unless it repeats all other columns of the load before it.  Adds ``opens``, ``valid_from``, ``valid_to`` (when the
+    next version begins) and ``is_current``.  All loads stay, as a late one may come to lie between two others.
+    """
+    cols = rows.columns
+    values = F.struct(*[c for c in cols if c != ts_col])
+    best = F.max(F.struct(F.col(tie_col).alias("_s"), row_text(cols).alias("_r"), F.struct(*cols).alias("_row"))).alias("_best")
+    loads = rows.filter(null_token(key).isNotNull()).groupBy(
+        F.col(key), parse_datetime(null_token(ts_col)).alias("valid_from")
+    ).agg(best).select("_best._row.*", "valid_from")
+    by_time = Window.partitionBy(key).orderBy(F.asc_nulls_first("valid_from"))
+    later = by_time.rowsBetween(1, Window.unboundedFollowing)
+    opens = (F.row_number().over(by_time) == 1) | ~values.eqNullSafe(F.lag(values).over(by_time))
+    next_start = F.min(F.when(F.col("opens"), F.col("valid_from"))).over(later)
+    return loads.withColumn("opens", opens).withColumn("valid_to", next_start).withColumn(
+        "is_current", F.col("opens") & F.col("valid_to").isNull()
+    ).select(*cols, "opens", "valid_from", "valid_to", "is_current")
+
+
+class KeyedTable:
+    """A stored table whose rows are merged by key, in hash buckets of the key.
+
+    A batch reads and rewrites only the buckets that its keys fall into; all others keep their files.
+    ``combine`` turns the old and new rows of some keys into their stored rows.  It must not depend on
+    the order of rows or on repeated ones: then batches may come late or twice, and one that was
+    stopped halfway is sent again.  One task writes a bucket, so ``buckets`` grows with the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str):
+    def __init__(self, spark: SparkSession, root: str, key: str,
+                 combine: Callable[[DataFrame, str], DataFrame] = latest_per_key, buckets: int = 16):
         self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.combine, self.buckets = combine, buckets
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def versions(self) -> list[int]:
-        fs, path = self._fs()
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _stored(self) -> DataFrame | None:
+        buckets = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_bucket=*")
+        found = buckets.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(buckets)
+        return self.spark.read.parquet(self.root) if found else None
 
     def read(self) -> DataFrame | None:
-        vs = self.versions()
-        return self.spark.read.parquet(f"{self.root}/v={vs[-1]}") if vs else None
+        """The stored rows, or None before the first batch."""
+        stored = self._stored()
+        return None if stored is None else stored.drop("_bucket")
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        vs = self.versions()
-        nxt = (vs[-1] + 1) if vs else 0
-        merged = merge_batch(self.spark, self.read(), batch, self.key)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        return self.spark.read.parquet(f"{self.root}/v={nxt}")
+        """Merge one batch and return the whole table."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        stored = self._stored()
+        rows = batch
+        if stored is not None:
+            touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+            rows = stored.where(F.col("_bucket").isin(touched)).select(*batch.columns).unionByName(batch)
+        write_partitioned(self.combine(rows, self.key).withColumn("_bucket", bucket), self.root, "_bucket", self.buckets)
+        merged = self.read()
+        return self.combine(rows, self.key) if merged is None else merged

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.operators import reports as R
 from lakecheck.operators import silver as S
+from lakecheck.operators.merge import KeyedTable, versions_per_key
 from lakecheck.operators.rules import evaluate_rules, grade_rules, run_suite
 from lakecheck.plans import jobs
 from lakecheck.plans.insurance import AS_OF, DECLARED_RULES, STOCK_RULES
@@ -412,11 +413,23 @@ def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
                              ["product_type", "claim_type", "status", "currency"])
 
 
+def _merged_loads(spark: SparkSession, folder: str, domain: str, table: KeyedTable, batches: int = 3) -> DataFrame:
+    """Merge the loads of an extract in some batches, which come in no order of time."""
+    rows = bronze(spark, folder, domain)
+    batch = F.pmod(F.xxhash64("_ingested_at"), F.lit(batches))
+    for number in range(batches):
+        merged = table.merge(rows.where(batch == number))
+    return merged
+
+
 def _current(spark: SparkSession, folder: str, domain: str, key: str) -> DataFrame:
-    from lakecheck.operators.merge import CurrentStateTable
+    return _merged_loads(spark, folder, domain, KeyedTable(spark, scratch_path(spark, f"current-{domain}"), key))
+
 
-    table = CurrentStateTable(spark, scratch_path(spark, f"current-{domain}"), key)
-    return table.merge(bronze(spark, folder, domain))
+def policy_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every policy with the time it was valid, from loads merged into a stored table."""
+    table = KeyedTable(spark, scratch_path(spark, "policy-history"), "policy_id", versions_per_key)
+    return _merged_loads(spark, folder, "policies", table).where("opens").drop("opens", "_ingested_at")
 
 
 def current_policies(spark: SparkSession, folder: str) -> DataFrame:

@@ -695,6 +695,22 @@ CURRENT_CLAIMS = _current("claims_bronze", "claim_id", [
     "claim_id", "customer_id", "entity", "product_type", "claim_type", "incident_date", "declaration_date",
     "claim_amount", "claim_amount_eur", "currency", "status", "description", "_ingested_at"])
 
+_POLICY_VALUES = [c for c in _POLICY_COLUMNS if c != "_ingested_at"]
+_VERSIONS = "OVER (PARTITION BY policy_id ORDER BY valid_from NULLS FIRST)"
+POLICY_HISTORY = f"""
+WITH ranked AS (
+  SELECT *, {_ts("_ingested_at")} AS valid_from, row_number() OVER (PARTITION BY policy_id, {_ts("_ingested_at")}
+    ORDER BY status DESC NULLS LAST, {" || chr(1) || ".join(f"coalesce({c}, chr(2))" for c in _POLICY_COLUMNS)} DESC) AS rn
+  FROM policies_bronze WHERE {_tok("policy_id")} IS NOT NULL
+), loads AS (SELECT *, {{{", ".join(f"'{c}': {c}" for c in _POLICY_VALUES)}}} AS row_values FROM ranked WHERE rn = 1
+), compared AS (
+  SELECT *, row_number() {_VERSIONS} = 1 OR row_values IS DISTINCT FROM lag(row_values) {_VERSIONS} AS opens FROM loads
+)
+SELECT {', '.join(_POLICY_VALUES)}, valid_from, lead(valid_from) {_VERSIONS} AS valid_to,
+  lead(policy_id) {_VERSIONS} IS NULL AS is_current
+FROM compared WHERE opens
+"""
+
 # ----------------------------------------------------------------------------- retrieval and questions
 
 _USABLE = "embedding IS NOT NULL AND len(embedding) > 0 AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * x)) > 0"

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from lakecheck.operators.merge import CurrentStateTable
+from lakecheck.operators.merge import KeyedTable, versions_per_key
 from lakecheck.sources import files, jdbc, log_store
 
 # Made-up values for the test: padding, quotes, separators, newlines, empty versus null,
@@ -86,7 +86,7 @@ def test_current_state_merge_is_order_free_and_replay_safe(spark, tmp_path):
                                 ("p1", "CANCELLED", "2026-02-01T00:00:00")], cols)
     results = []
     for order in ([b1, b2, b2], [b2, b1]):
-        table = CurrentStateTable(spark, str(tmp_path / f"s{len(results)}"), "policy_id")
+        table = KeyedTable(spark, str(tmp_path / f"s{len(results)}"), "policy_id")
         for b in order:
             state = table.merge(b)
         results.append(sorted(tuple(r) for r in state.collect()))
@@ -94,6 +94,32 @@ def test_current_state_merge_is_order_free_and_replay_safe(spark, tmp_path):
                                         ("p2", "SUSPENDED", "2025-01-01T00:00:00")]
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    root = tmp_path / "state"
+    table = KeyedTable(spark, str(root), "id", buckets=8)
+    rows = spark.range(100).selectExpr("cast(id as string) as id", "'A' as status", "'2026-01-01T00:00:00' as _ingested_at")
+    table.merge(rows)
+    files = {f"{path.parent.name}/{path.name}" for path in root.glob("_bucket=*/*.parquet")}
+    late = rows.where("id = '7'").withColumn("_ingested_at", F.lit("2025-01-01T00:00:00")).withColumn("status", F.lit("Z"))
+    assert table.merge(late).where("status = 'A'").count() == 100
+    assert len(files - {f"{path.parent.name}/{path.name}" for path in root.glob("_bucket=*/*.parquet")}) == 1
+
+
+def test_versions_do_not_depend_on_the_order_of_loads(spark, tmp_path):
+    cols = "id string, status string, _ingested_at string"
+    loads = [("p", "A", "2026-01-01T00:00:00"), ("p", "B", "2026-01-02T00:00:00"), ("p", "A", "2026-01-03T00:00:00"),
+             ("p", "A", "2026-01-04T00:00:00"), ("p", "0", "unknown"), ("q", None, "2026-01-01T00:00:00"), (None, "A", "2026-01-01T00:00:00")]
+    day = [None, *(dt.datetime(2026, 1, n) for n in (1, 2, 3))]
+    for number, order in enumerate(([0, 1, 2, 3, 4, 5, 6], [3, 2, 0, 4, 6, 5, 1, 1])):
+        table = KeyedTable(spark, str(tmp_path / str(number)), "id", versions_per_key, buckets=2)
+        for place in order:
+            found = table.merge(spark.createDataFrame([loads[place]], cols))
+        versions = found.where("opens").select("id", "status", "valid_from", "valid_to", "is_current").orderBy("id", F.asc_nulls_first("valid_from"))
+        assert [tuple(row) for row in versions.collect()] == [
+            ("p", "0", day[0], day[1], False), ("p", "A", day[1], day[2], False), ("p", "B", day[2], day[3], False),
+            ("p", "A", day[3], None, True), ("q", None, day[1], None, True)]
+
+
 def test_export_types_and_database_round_trip(spark):
     df = spark.createDataFrame(
         [("x", True, dt.date(2024, 2, 29), dt.datetime(2026, 1, 2, 3, 4, 5, 6), None)],
