@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.functions.cleaning import strip_space
+from lakecheck.operators.components import connected_components
 
 
 def identity_key(first: str = "first_name", last: str = "last_name", born: str = "date_of_birth"):
@@ -40,3 +41,46 @@ def link_customers(silver: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("entity")).alias("entities"),
         F.min("customer_id").alias("any_customer_id"),
     )
+
+
+def customer_view(customers: DataFrame, links: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """One row per person over all entities, with their ids, policies and claims.
+
+    Silver customer rows are one person if they share an id, or names and birth date (none blank, case
+    ignored), or if ``links`` names both their ids; this chains.  People without any id are left out.
+    Ids and identities are the nodes of one graph: each row ties its id to its identity, so people who
+    share a common name cost one edge a row, never a pair of rows.
+    """
+    first, last = strip_space(F.col("first_name")), strip_space(F.col("last_name"))
+    known = (first != "") & (last != "") & F.col("date_of_birth").isNotNull()
+    identity = F.concat_ws("\u0001", F.lit("name"), F.lower(first), F.lower(last), F.col("date_of_birth").cast("string"))
+    # Ids sort before identities, so a component is named by its smallest id.
+    rows = customers.select(
+        F.concat(F.lit("id\u0001"), "customer_id").alias("id"), F.when(known, identity).alias("identity"), "entity"
+    ).distinct()
+    ids = rows.where("id is not null").select("id").distinct()
+    named = links.select(*[F.concat(F.lit("id\u0001"), c).alias(a) for c, a in (("customer_id", "a"), ("other_customer_id", "b"))])
+    edges = (
+        rows.select(F.coalesce("id", "identity").alias("a"), F.coalesce("identity", "id").alias("b"))
+        .union(named.join(ids.withColumnRenamed("id", "a"), "a", "left_semi").join(ids.withColumnRenamed("id", "b"), "b", "left_semi").select("a", "b"))
+    )
+    people = connected_components(edges, name="people").where(F.col("component").startswith("id\u0001"))
+    entities = (
+        rows.select(F.coalesce("id", "identity").alias("node"), "entity").join(people, "node")
+        .groupBy("component").agg(F.array_sort(F.collect_set("entity")).alias("entities"))
+    )
+    owned = people.where(F.col("node").startswith("id\u0001")).select("component", F.substr("node", F.lit(4)).alias("customer_id"))
+    active = F.when(F.col("status") == "ACTIVE", F.col("annual_premium_eur"))
+    by_policy = policies.groupBy("customer_id").agg(F.count("*").alias("policies"), F.sum(active).alias("premium"))
+    by_claim = claims.groupBy("customer_id").agg(F.count("*").alias("claims"), F.sum("claim_amount_eur").alias("amount"))
+
+    def total(column: str, kind: str):
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind)
+
+    totals = owned.join(by_policy, "customer_id", "left").join(by_claim, "customer_id", "left").groupBy("component").agg(
+        F.count("*").alias("n_ids"), total("policies", "long").alias("n_policies"), total("premium", "double").alias("active_premium_eur"),
+        total("claims", "long").alias("n_claims"), total("amount", "double").alias("claims_eur"),
+    )
+    return entities.join(totals, "component").select(
+        F.substr("component", F.lit(4)).alias("person_id"), "entities", "n_ids", "n_policies", "active_premium_eur", "n_claims", "claims_eur"
+    )

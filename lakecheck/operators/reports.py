@@ -7,6 +7,8 @@ per-entity results are bounded by the number of entities, so joining them is che
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,6 +168,28 @@ def readiness_weighted(run: DataFrame, weights: dict[str, float] | None = None)
     return agg.withColumn("band", readiness_band(F.col("readiness")))
 
 
+def data_products(freshness: DataFrame, run: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One sheet per data product, the silver table of a domain for one entity.
+
+    ``freshness`` has the products with their rows and loads, ``run`` the checks of the latest run and ``fields``
+    the columns of each domain's table.  A product keeps its service level if it is fresh and its worst
+    completeness check fails for under 5% of the rows; without such a check it doesn't.
+    """
+    complete = run.where("check_category = 'Completeness' and status <> 'ERROR'").groupBy("entity", "domain").agg(
+        (100 - F.max("failed_pct")).alias("completeness_pct")
+    )
+    columns = F.create_map(*[x for domain, names in fields.items() for x in (F.lit(domain), F.array(*map(F.lit, names)))])
+    key = ["entity", "domain"]
+    return (
+        freshness.join(complete, key, "left").join(score_by_domain(run).select(*key, "score_pct"), key, "left")
+        .join(readiness_weighted(run), key, "left")
+        .select(
+            *key, F.element_at(columns, F.col("domain")).alias("fields"), "rows", "newest_load", "is_stale", "completeness_pct",
+            "score_pct", "readiness", "band", (~F.col("is_stale") & F.coalesce(F.col("completeness_pct") > 95, F.lit(False))).alias("keeps_sla"),
+        )
+    )
+
+
 def group_readiness(weighted: DataFrame) -> DataFrame:
     """The unweighted mean of the weighted readiness scores, to one place."""
     return weighted.agg(

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from lakecheck.operators import reports as R
 from lakecheck.operators import silver as S
-from lakecheck.operators.merge import KeyedTable, versions_per_key
+from lakecheck.operators.merge import KeyedTable, latest_per_key, versions_per_key
 from lakecheck.operators.rules import evaluate_rules, grade_rules, run_suite
 from lakecheck.plans import jobs
 from lakecheck.plans.insurance import AS_OF, DECLARED_RULES, STOCK_RULES
 from lakecheck.session import scratch_path
-from lakecheck.sources.tables import read_table
+from lakecheck.sources.tables import publish_table, read_table
 
 BRONZE = {"customer": "customer_bronze", "claims": "claims_bronze", "policies": "policies_bronze"}
 
@@ -233,28 +233,19 @@ def failed_share_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- gold
 
-def _stored_gold(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Store a gold table and let the view of its name show the new version."""
-    path = scratch_path(spark, f"gold-{name}")
-    rows.write.parquet(path)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
 def customer_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Customer KPIs per entity."""
-    return _stored_gold(spark, "customer_kpis", R.customer_kpis(silver(spark, folder, "customer")))
+    return publish_table(spark, "customer_kpis", R.customer_kpis(silver(spark, folder, "customer")))
 
 
 def claims_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Claims KPIs per entity."""
-    return _stored_gold(spark, "claims_kpis", R.claims_kpis(silver(spark, folder, "claims")))
+    return publish_table(spark, "claims_kpis", R.claims_kpis(silver(spark, folder, "claims")))
 
 
 def policies_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Policies KPIs per entity."""
-    return _stored_gold(spark, "policies_kpis", R.policies_kpis(silver(spark, folder, "policies")))
+    return publish_table(spark, "policies_kpis", R.policies_kpis(silver(spark, folder, "policies")))
 
 
 def gold_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,6 +340,13 @@ def freshness_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return freshness(silvers(spark, folder), entities(spark, folder), AS_OF, 7)
 
 
+def marketplace_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """One sheet per data product with its schema, freshness and quality, published as a catalog table."""
+    fields = {domain: table.columns for domain, table in silvers(spark, folder).items()}
+    products = R.data_products(freshness_by_source(spark, folder), latest_run(spark, folder), fields)
+    return publish_table(spark, "marketplace_catalogue", products)
+
+
 def policy_term_check(spark: SparkSession, folder: str) -> DataFrame:
     """Policies per entity, product and whole-year term."""
     from lakecheck.operators.integrity import policy_terms
@@ -426,6 +424,17 @@ def _current(spark: SparkSession, folder: str, domain: str, key: str) -> DataFra
     return _merged_loads(spark, folder, domain, KeyedTable(spark, scratch_path(spark, f"current-{domain}"), key))
 
 
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person over all entities, with the policies and claims in force of all their ids."""
+    from lakecheck.operators.matching import customer_view
+
+    policies, claims = (
+        jobs.clean(domain, latest_per_key(bronze(spark, folder, domain), key), AS_OF, AS_OF)
+        for domain, key in (("policies", "policy_id"), ("claims", "claim_id"))
+    )
+    return customer_view(silver(spark, folder, "customer"), read_table(spark, folder, "customer_links"), policies, claims)
+
+
 def policy_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every policy with the time it was valid, from loads merged into a stored table."""
     table = KeyedTable(spark, scratch_path(spark, "policy-history"), "policy_id", versions_per_key)

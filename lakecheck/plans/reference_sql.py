@@ -695,6 +695,22 @@ CURRENT_CLAIMS = _current("claims_bronze", "claim_id", [
     "claim_id", "customer_id", "entity", "product_type", "claim_type", "incident_date", "declaration_date",
     "claim_amount", "claim_amount_eur", "currency", "status", "description", "_ingested_at"])
 
+MARKETPLACE_CATALOGUE = f"""
+WITH complete AS (
+  SELECT entity, domain, 100 - max(failed_pct) AS completeness_pct FROM ({LATEST_RUN})
+  WHERE check_category = 'Completeness' AND status <> 'ERROR' GROUP BY ALL
+), fields AS (
+  SELECT 'customer' AS domain, list(column_name) AS fields FROM (DESCRIBE {SILVER_CUSTOMER})
+  UNION ALL SELECT 'claims', list(column_name) FROM (DESCRIBE {SILVER_CLAIMS})
+  UNION ALL SELECT 'policies', list(column_name) FROM (DESCRIBE {SILVER_POLICIES})
+)
+SELECT entity, domain, fields, rows, newest_load, is_stale, completeness_pct, score_pct, readiness, band,
+  NOT is_stale AND coalesce(completeness_pct > 95, false) AS keeps_sla
+FROM ({FRESHNESS_BY_SOURCE}) JOIN fields USING (domain) LEFT JOIN complete USING (entity, domain)
+  LEFT JOIN (SELECT entity, domain, score_pct FROM ({SCORE_BY_DOMAIN})) USING (entity, domain)
+  LEFT JOIN (SELECT entity, domain, readiness, band FROM ({READINESS_WEIGHTED})) USING (entity, domain)
+"""
+
 _POLICY_VALUES = [c for c in _POLICY_COLUMNS if c != "_ingested_at"]
 _VERSIONS = "OVER (PARTITION BY policy_id ORDER BY valid_from NULLS FIRST)"
 POLICY_HISTORY = f"""

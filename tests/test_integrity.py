@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakecheck.operators.integrity import id_repeats, orphans, policy_terms, uncovered_claims
+from lakecheck.operators.matching import customer_view
+from lakecheck.sources.tables import publish_table
 
 
 def test_orphans_of_a_hot_key(spark):
@@ -85,3 +88,32 @@ def test_coverage_gaps_between_overlapping_and_separate_policies(spark):
     from lakecheck.operators.integrity import coverage_gaps
     got = [tuple(r) for r in coverage_gaps(df).collect()]
     assert got == [("fr", "c", "AUTO", d(2021, 4, 1), d(2021, 4, 30), 30)]
+
+
+def test_people_are_chained_over_ids_names_and_links(spark):
+    born = dt.date(1980, 1, 1)
+    customers = spark.createDataFrame([
+        ("b", "fr", "Ann", "Lee", born), ("a", "uk", "ANN", "lee ", born), ("b", "it", "Anna", "Lee", born), ("b", "fr", "Ann", "Lee", born),
+        (None, "ch", "anna", "lee", born), ("c", "us", None, "Lee", born), ("d", None, " ", "Lee", born), ("e", "fr", "", "Lee", born),
+        (None, "fr", "No", "Id", born), ("f", "fr", "Al", "Ox", None),
+    ], "customer_id string, entity string, first_name string, last_name string, date_of_birth date")
+    links = spark.createDataFrame([("c", "a"), ("a", "c"), ("d", "gone"), ("gone", "e"), ("f", "f"), (None, "e")],
+                                  "customer_id string, other_customer_id string")
+    policies = spark.createDataFrame([("a", "ACTIVE", 10.0), ("c", "ACTIVE", 5.5), ("c", "EXPIRED", 9.0), ("d", "ACTIVE", None), (None, "ACTIVE", 1.0)],
+                                     "customer_id string, status string, annual_premium_eur double")
+    claims = spark.createDataFrame([("b", 3.0), ("gone", 8.0)], "customer_id string, claim_amount_eur double")
+    found = customer_view(customers, links, policies, claims).collect()
+    assert sorted(map(tuple, found)) == [
+        ("a", ["ch", "fr", "it", "uk", "us"], 3, 3, 15.5, 1, 3.0), ("d", [], 1, 1, 0.0, 0, 0.0),
+        ("e", ["fr"], 1, 0, 0.0, 0, 0.0), ("f", ["fr"], 1, 0, 0.0, 0, 0.0),
+    ]
+
+
+def test_a_published_table_is_found_by_a_new_session_and_replaced_at_once(spark):
+    publish_table(spark, "test_publish", spark.range(3))
+    publish_table(spark, "test_publish", spark.range(5))
+    assert spark.newSession().table("test_publish").count() == 5
+    with pytest.raises(Exception):
+        publish_table(spark, "test_publish", spark.range(5).selectExpr("raise_error('stopped') as id"))
+    assert spark.newSession().table("test_publish").count() == 5
+    spark.sql("DROP VIEW test_publish")
