@@ -249,7 +249,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), text.alias("bytes"))
-    grams = [least // 6 or 1, least // 2 or 1, least]
+    # With each longer gram, a third as many windows can share one: a crowded key splits into few pieces at a time.
+    grams, slack = [], least - (least // 6 or 1)
+    while slack:
+        grams.append(least - slack)
+        slack //= 3
+    grams.append(least)
     pieces = _pieces(rows, "bytes", ["id", "version"], least, grams[0])
     keys = _stored(
         pieces.groupBy("key").agg(
