@@ -25,7 +25,7 @@ def token_pieces(
 
     Only documents longer than ``size`` are cut; their first piece takes what the full pieces
     after it leave.  Returns the id, ``piece``, ``start``, ``length`` and ``ids`` (little-endian
-    32-bit integers).  A null text counts as empty and gives one piece with only the end id.
+    integers of 16 bits where the vocabulary allows, else of 32).  A null text counts as empty and gives one piece with only the end id.
 
     ``task`` and ``rank`` number the pieces of each length within the task that cut them.
     """
@@ -33,6 +33,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer_for(tokenizer)
+        kind = "<u2" if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
         task, seen = TaskContext.get().partitionId(), [0] * (size + 1)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
@@ -40,7 +41,7 @@ def token_pieces(
                 ids, bounds = encoder.encode(batch.column(1).to_pylist())
                 rows, places, starts, sizes, ranks, kept = [], [], [], [], [], []
                 for row in range(batch.num_rows):
-                    own = np.append(ids[bounds[row] : bounds[row + 1]], np.uint32(end_id)).astype("<u4")
+                    own = np.append(ids[bounds[row] : bounds[row + 1]], np.uint32(end_id)).astype(kind)
                     start, end = 0, len(own) % size or size
                     for place in range(-(-len(own) // size)):
                         rows.append(row)
@@ -186,8 +187,9 @@ def packed_sequences(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, id
         column = {name: batch.column(place) for place, name in enumerate(batch.schema.names)}
         sequence = column["sequence_id"].to_numpy()
         first = np.append(np.flatnonzero(np.diff(sequence, prepend=-1)), len(sequence))
-        tokens = np.frombuffer(b"".join(column["ids"].to_pylist()), "<i4")
         ends = np.append(0, np.cumsum(column["length"].to_numpy()))
+        ids = b"".join(column["ids"].to_pylist())
+        tokens = np.frombuffer(ids, "<u2" if len(ids) == 2 * ends[-1] else "<i4").astype("<i4")
         described = pa.StructArray.from_arrays([column[name] for name in parts], names=parts)
         return pa.RecordBatch.from_arrays(
             [pa.array(sequence[first[:-1]]), pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(tokens)),

@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000  # under 100 MB in a worker
 CHUNK_CHARS = 2_000_000
 
 #: A space between other white space, or at the end after it, may join a longer token.
