@@ -3,33 +3,41 @@
 from __future__ import annotations
 
 from lakecheck.operators import reports as R
+from lakecheck.operators.rules import evaluate_rules
 from lakecheck.plans import queries as Q
+from lakecheck.plans.insurance import AS_OF, STOCK_RULES
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _rules(spark, folder, domain):
+    return evaluate_rules(Q.silver(spark, folder, domain), domain, STOCK_RULES, Q.entities(spark, folder), "r", AS_OF,
+                          parents=Q.silvers(spark, folder))
+
+
 def test_cleaning_rules_and_gold_stay_in_the_jvm(spark, small):
-    for name in ["silver_summary", "quality_customer", "quality_claims", "quality_policies", "customer_kpis",
-                 "claims_kpis", "policies_kpis", "dashboard_summary", "orphan_policies", "failing_rows",
-                 "route_questions", "screen_sql", "question_log_filter"]:
-        plan = _plan(getattr(Q, name)(spark, small))
+    tables = {name: getattr(Q, name)(spark, small) for name in [
+        "silver_summary", "dashboard_summary", "orphan_policies", "failing_rows", "route_questions", "screen_sql", "question_log_filter"]}
+    for domain in ("customer", "claims", "policies"):
+        tables[f"{domain} rules"] = _rules(spark, small, domain)
+        tables[f"{domain} kpis"] = getattr(R, f"{domain}_kpis")(Q.silver(spark, small, domain))
+    for name, table in tables.items():
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
-            assert python_node not in plan, (name, python_node)
+            assert python_node not in _plan(table), (name, python_node)
 
 
 def test_kpi_scan_reads_only_needed_columns(spark, small):
-    plan = _plan(Q.claims_kpis(spark, small))
-    assert "description" not in plan.split("ReadSchema")[1].split("\n")[0]
+    plan = _plan(R.claims_kpis(Q.silver(spark, small, "claims")))
+    assert "claim_amount_eur" in plan and "description" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
 def test_row_rules_share_one_aggregate(spark, small):
-    plan = _plan(Q.quality_claims(spark, small))
-    # one partial aggregate per entity for all row rules, one for (entity, claim_id) repeats
-    assert plan.count("partial_count") >= 1
+    plan = _plan(_rules(spark, small, "claims"))
+    # one scan for the aggregate of all row rules, one for the repeats of (entity, claim_id)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "claims_bronze" in line]
-    assert len(scans) <= 2
+    assert len(scans) == 2
 
 
 def test_very_large_amounts_still_give_kpis(spark):
