@@ -86,7 +86,7 @@ def inject_corruption(df: DataFrame, column: str, rate: float, key: str, kind: s
 
     Kinds: ``remove_at`` (drop every '@'), ``constant`` (set ``value``), ``negate``
     (``-abs(x)``, kept as text when the column is text), ``days_before`` (set to ``value`` column
-    minus n days, with ``value`` = (column name, n)).
+    minus n days, with ``value`` = (column name, n); null where that column holds no date).
     """
     p = _picked(df, F.col(key), rate, seed, f"{kind}:{column}", exact, by)
     c = F.col(column)
@@ -99,7 +99,7 @@ def inject_corruption(df: DataFrame, column: str, rate: float, key: str, kind: s
         bad = F.format_string("%.2f", num) if df.schema[column].dataType.simpleString() == "string" else num
     elif kind == "days_before":
         other, n = value
-        bad = F.date_sub(F.col(other).cast("date"), int(n)).cast(df.schema[column].dataType)
+        bad = F.date_sub(F.col(other).try_cast("date"), int(n)).cast(df.schema[column].dataType)
     else:
         raise ValueError(f"unknown corruption kind {kind!r}")
     return p.withColumn(column, F.when(F.col("_pick"), bad).otherwise(c)).drop("_pick")

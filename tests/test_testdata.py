@@ -48,6 +48,13 @@ def test_days_before_and_negate(spark):
     assert (out["dec"], out["amount"]) == ("2024-03-05", "-12.50")
 
 
+def test_days_before_a_text_that_is_no_date_is_null(spark):
+    # Dates made up for the test; 2021 had no 29 February.
+    df = spark.createDataFrame([("k1", "2021-02-29", "2021-03-02"), ("k2", "2021-03-01", "2021-03-02")], "k string, inc string, dec string")
+    out = TD.inject_corruption(df, "dec", 1.0, "k", "days_before", ("inc", 5))
+    assert {r["k"]: r["dec"] for r in out.collect()} == {"k1": None, "k2": "2021-02-24"}
+
+
 def test_duplicates_and_synthesis(spark):
     df = TD.synthesize_table(spark, 100, {
         "id": lambda k: F.concat(F.lit("C"), k.cast("string")),
