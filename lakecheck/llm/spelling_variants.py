@@ -73,14 +73,18 @@ def _keys(length: Column) -> Column:
 
 def near_words(words: DataFrame) -> DataFrame:
     """Both directions of every pair of different words that are one insertion, deletion or
-    replacement apart: ``(word, n, other, other_n)``."""
+    replacement apart: ``(word, n, other, other_n)``.
+
+    A stored vocabulary is small on disk but has many keys a word, so joins here ask for a merge: by the
+    size of the files, Spark would build a table of all keys in the driver's memory.
+    """
     sized = words.select("word", "n", F.length("word").alias("length"))
     own = F.col("length")
     chunks = sized.select(F.col("word").alias("short"), F.col("n").alias("short_n"), F.explode(_keys(own)).alias("key"))
     grams = sized.select("word", "n", F.explode(F.concat(_keys(own), _keys(own - 1))).alias("key"))
     ordered = (F.length("word") > F.length("short")) | (F.col("word") > F.col("short"))
     found = (
-        chunks.join(grams, "key").where(ordered & (F.levenshtein("short", "word", 1) == 1))
+        chunks.hint("merge").join(grams, "key").where(ordered & (F.levenshtein("short", "word", 1) == 1))
         .select("short", "short_n", "word", "n").distinct()
     )
     return found.select("word", "n", F.col("short").alias("other"), F.col("short_n").alias("other_n")).union(
@@ -102,7 +106,7 @@ def group_variants(words: DataFrame, times: int = 2) -> DataFrame:
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("rank"), "other")).alias("best")
     )
     usual = -F.col("best.rank") >= times * F.col("n")
-    forms = _stored(words.join(best, "word", "left").select(
+    forms = _stored(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("best.other")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(usual, -F.col("best.rank")).alias("form_n"),
     ), "word-forms")
@@ -111,10 +115,10 @@ def group_variants(words: DataFrame, times: int = 2) -> DataFrame:
     open_steps = True
     while open_steps:
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = _stored(steps.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-roots")
+        steps = _stored(steps.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-roots")
         open_steps = not steps.where("next is not null").isEmpty()
         steps = steps.drop("next")
-    return forms.join(steps, "word", "left").select(
+    return forms.join(steps.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 

@@ -27,6 +27,14 @@ def test_near_words_are_all_pairs_one_edit_apart(spark):
     assert sorted(found) == sorted((a, b) for a in words for b in words if one_edit(a, b))
 
 
+def test_a_small_stored_vocabulary_is_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("colour", 9), ("color", 4)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    near = spelling_variants.near_words(spark.read.parquet(str(tmp_path / "words")))
+    for table in (near, spelling_variants.group_variants(spark.read.parquet(str(tmp_path / "words")))):
+        assert table.count() == 2
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forms_lead_to_a_root(spark):
     counts = {"colour": 100, "color": 40, "colr": 20, "colourr": 3, "other": 9, "othes": 9, None: 5}
     frame = spark.createDataFrame(list(counts.items()), "word string, n long")
