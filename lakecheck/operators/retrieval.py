@@ -4,9 +4,9 @@
 * The default encoder hashes word tokens into a fixed number of buckets with native
   expressions (a lexical encoder); a caller's sentence encoder runs as an Arrow-batched
   pandas UDF instead.
-* Exact top-k search tiles questions and chunks into blocks; each (question block, chunk
-  block) tile is scored as one matrix product in a cogrouped pandas function that keeps only
-  its top k per question, so no question-chunk pair is ever materialised as a row.
+* Exact top-k search stores questions and chunks as blocks of vectors and pairs the blocks; each
+  pair is scored as one matrix product in a function that keeps only the top k per question, so
+  no question-chunk pair is ever materialised as a row.
 * Approximate search is an inverted-file index: Spark ML k-means on unit vectors picks the
   cells, each question probes its nearest cells, and only the probed cells are scored.
 """
@@ -18,11 +18,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecheck.functions.cleaning import strip_space
+from lakecheck.session import scratch_path
 
 # ----------------------------------------------------------------------------- chunking
 
@@ -126,39 +129,13 @@ def usable(v: Column) -> Column:
 
 _HIT_SCHEMA = "question_id long, chunk_id string, score double"
 
+# Chunks are dealt into this many parts, and more only if a part would hold more than PART_CHUNKS. Every
+# part returns k hits a question, so a fixed number keeps what is shuffled in proportion to the questions.
+CHUNK_PARTS, PART_CHUNKS = 8, 250_000
 
-def _score_tile(k: int):
-    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"question_id": pd.Series([], dtype="int64"),
-                                 "chunk_id": pd.Series([], dtype="object"),
-                                 "score": pd.Series([], dtype="float64")})
-        qm = _unit(q["vec"])
-        cm = _unit(c["vec"])
-        qids = q["question_id"].to_numpy()
-        cids = c["chunk_id"].to_numpy().astype(object)
-        out_q, out_c, out_s = [], [], []
-        sims = qm @ cm.T
-        scores = np.rint(sims * 1000.0) / 1000.0
-        order_ids = np.argsort(cids, kind="stable")
-        rank_of = np.empty(len(cids), dtype=np.int64)
-        rank_of[order_ids] = np.arange(len(cids))
-        for i in range(len(qids)):
-            row = scores[i]
-            kk = min(k, len(row))
-            # Order by score descending, then chunk id ascending: a lexicographic sort key.
-            keys = np.lexsort((rank_of, -row))[:kk]
-            out_q.extend([qids[i]] * kk)
-            out_c.extend(cids[keys].tolist())
-            out_s.extend(row[keys].tolist())
-        return pd.DataFrame({"question_id": np.asarray(out_q, dtype="int64"), "chunk_id": out_c,
-                             "score": np.asarray(out_s, dtype="float64")})
-
-    return run
-
-
-def _unit(vectors: pd.Series) -> np.ndarray:
-    m = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
+
+def _unit(vectors: bytes, rows: int, length: int) -> np.ndarray:
+    m = np.frombuffer(vectors, dtype=f"f{len(vectors) // (rows * length)}").reshape(rows, length).astype(np.float64)
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
@@ -166,6 +143,124 @@ def _blocks(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 
 
+def _packed(rows: DataFrame, name: str, per_block: int) -> DataFrame:
+    """Rows of ``id, cell, vec``, stored as blocks of equally long vectors, each block one row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("vec")).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths):
+                same = np.flatnonzero(lengths == length)
+                for at in np.array_split(same, _blocks(len(same), per_block)):
+                    block = batch.take(pa.array(at))
+                    vectors = block.column("vec").flatten().to_numpy(zero_copy_only=False).tobytes()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.ListArray.from_arrays(pa.array([0, len(at)], pa.int32()), block.column(c)) for c in ("id", "cell")]
+                        + [pa.array([length], pa.int32()), pa.array([vectors], pa.binary())],
+                        names=["ids", "cells", "length", "vectors"])
+
+    path = scratch_path(rows.sparkSession, name)
+    schema = f"ids array<{rows.schema['id'].dataType.simpleString()}>, cells array<int>, length int, vectors binary"
+    rows.select("id", "cell", "vec").mapInArrow(pack, schema).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+class _BestHits:
+    """The best ``k`` chunks of each question of a block, among the chunk blocks seen so far.
+
+    Scores are cosines rounded to three places; of equal ones the smaller chunk id is better.  With
+    ``probed``, a question only meets the chunks of the cells that its row there marks.
+    """
+
+    def __init__(self, ids: pa.Array, unit: np.ndarray, k: int, probed: np.ndarray | None):
+        self.ids, self.unit, self.k, self.probed = ids, unit, k, probed
+        self.single = unit.astype(np.float32)
+        self.rows, self.scores, self.chunks = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, object)
+        self.last_score = np.full(len(unit), -np.inf)  # of the questions that have k hits
+        self.greatest_id = ""
+
+    def add(self, ids: list[str], cells: np.ndarray, unit: np.ndarray) -> None:
+        single = unit.astype(np.float32)
+        error = 1.2e-7 * (unit.shape[1] + 4)  # bounds that of a product in single precision
+        # Chunks that come after all seen ones by id must have a better score than the last hit.
+        after = min(ids) > self.greatest_id
+        self.greatest_id = max(self.greatest_id, max(ids))
+        least = self.last_score + (0.0005 if after else -0.0005) - error
+        found = []
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(cells)]):
+            asking = np.arange(len(self.unit)) if self.probed is None else np.flatnonzero(self.probed[:, cells[start]])
+            for first in range(0, len(asking), 1024):
+                rows = asking[first : first + 1024]
+                scores = self.single[rows] @ single[start:end].T
+                floor = least[rows]
+                if end - start > self.k and np.isneginf(floor).any():
+                    floor = np.maximum(floor, np.partition(scores, -self.k, axis=1)[:, -self.k] - 0.001 - 2 * error)
+                near = np.flatnonzero(scores.max(axis=1) >= floor)
+                row, chunk = np.nonzero(scores[near] >= floor[near, None])
+                row = near[row]
+                for part in range(0, len(row), 100_000):
+                    r, c = rows[row[part : part + 100_000]], start + chunk[part : part + 100_000]
+                    found.append((r, c, np.rint(np.einsum("ij,ij->i", self.unit[r], unit[c]) * 1000.0) / 1000.0))
+        if found:
+            rows, chunks, scores = (np.concatenate(parts) for parts in zip(*found))
+            self._merge(rows, scores, np.array(ids, dtype=object)[chunks])
+
+    def _merge(self, rows: np.ndarray, scores: np.ndarray, chunks: np.ndarray) -> None:
+        again = np.isin(self.rows, rows)
+        rows, scores, chunks = (
+            np.concatenate(pair) for pair in ((self.rows[again], rows), (self.scores[again], scores), (self.chunks[again], chunks))
+        )
+        by_id = np.argsort(chunks, kind="stable")
+        order = by_id[np.lexsort((-scores[by_id], rows[by_id]))]
+        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        last = order[place == self.k - 1]
+        self.last_score[rows[last]] = scores[last]
+        kept = order[place < self.k]
+        self.rows = np.concatenate([self.rows[~again], rows[kept]])
+        self.scores = np.concatenate([self.scores[~again], scores[kept]])
+        self.chunks = np.concatenate([self.chunks[~again], chunks[kept]])
+
+    def hits(self) -> pa.RecordBatch:
+        return pa.record_batch({"question_id": self.ids.take(pa.array(self.rows)), "chunk_id": pa.array(self.chunks, pa.string()),
+                                "score": pa.array(self.scores)})
+
+
+def _search(questions: DataFrame, chunks: DataFrame, k: int, questions_per_block: int, chunks_per_block: int,
+            cells_of: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """The best ``k`` hits of every question (``question_id, vec``) in each part of the chunks (``chunk_id, vec, cell``).
+
+    Both sides are stored once as blocks of vectors.  A task reads some question blocks and one part of the
+    chunks and keeps ``k`` hits a question, so neither vectors nor scores are shuffled.
+    """
+    parts = max(CHUNK_PARTS, _blocks(chunks.count(), PART_CHUNKS))
+    asked = questions.repartition(_blocks(questions.count(), 2 * questions_per_block), "question_id")
+    asked = _packed(asked.select(F.col("question_id").alias("id"), F.lit(0).alias("cell"), "vec"), "question-blocks", questions_per_block)
+    dealt = chunks.repartitionByRange(parts, "cell", "chunk_id").sortWithinPartitions("cell", "chunk_id")
+    dealt = _packed(dealt.withColumnRenamed("chunk_id", "id"), "chunk-blocks", chunks_per_block).coalesce(parts)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, found = None, None
+        for batch in batches:
+            for row in batch.to_struct_array():
+                if row["block"].as_py() != block:
+                    if found:
+                        yield found.hits()
+                    block, ids, length = row["block"].as_py(), row["question_ids"].values, row["question_length"].as_py()
+                    unit = _unit(row["question_vectors"].as_py(), len(ids), length)
+                    found = _BestHits(ids, unit, k, cells_of and cells_of(unit))
+                if row["length"].as_py() == length:
+                    ids_of_chunks = row["ids"].as_py()
+                    found.add(ids_of_chunks, row["cells"].values.to_numpy(), _unit(row["vectors"].as_py(), len(ids_of_chunks), length))
+        if found:
+            yield found.hits()
+
+    asked = asked.select(F.monotonically_increasing_id().alias("block"), *[
+        F.col(c).alias(name) for c, name in (("ids", "question_ids"), ("length", "question_length"), ("vectors", "question_vectors"))
+    ])
+    return asked.hint("shuffle_replicate_nl").crossJoin(dealt).mapInArrow(best, _HIT_SCHEMA)
+
+
 def top_k_exact(
     questions: DataFrame,
     chunks: DataFrame,
@@ -174,28 +269,23 @@ def top_k_exact(
     q_vec: str = "embedding",
     c_id: str = "chunk_id",
     c_vec: str = "embedding",
-    questions_per_block: int = 1024,
-    chunks_per_block: int = 4096,
+    questions_per_block: int = 5000,
+    chunks_per_block: int = 5000,
 ) -> DataFrame:
     """Exact top ``k`` chunks per question by cosine similarity (rank, chunk_id, score).
 
     Null and all-zero vectors take no part, and vectors only meet vectors of their own length.
-    Ties on the rounded score go to the smaller chunk id.  Questions are replicated once per
-    chunk block and chunks once per question block; each tile holds at most
-    ``questions_per_block x chunks_per_block`` scores in memory.
+    Ties on the rounded score go to the smaller chunk id.  Every question meets every chunk, in blocks
+    of at most ``questions_per_block`` and ``chunks_per_block`` vectors.
     """
     q = questions.select(F.col(q_id).cast("long").alias("question_id"), F.col(q_vec).alias("vec")).filter(usable(F.col("vec")))
     c = chunks.select(F.col(c_id).alias("chunk_id"), F.col(c_vec).alias("vec")).filter(usable(F.col("vec")))
-    bq = _blocks(q.count(), questions_per_block)
-    bc = _blocks(c.count(), chunks_per_block)
-    qx = q.select("*", F.size("vec").alias("dim"), F.pmod(F.xxhash64("question_id"), F.lit(bq)).alias("qb"),
-                  F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"))
-    cx = c.select("*", F.size("vec").alias("dim"), F.pmod(F.xxhash64("chunk_id"), F.lit(bc)).alias("cb"),
-                  F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
-    tiles = (qx.groupBy("qb", "cb", "dim").cogroup(cx.groupBy("qb", "cb", "dim"))
-             .applyInPandas(_score_tile(k), _HIT_SCHEMA))
+    return _ranked(_search(q, c.withColumn("cell", F.lit(0)), k, questions_per_block, chunks_per_block), k)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
-    return (tiles.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .withColumn("rank", F.col("rank").cast("int")))
 
 
@@ -234,15 +324,14 @@ def top_k_approx(
     q_vec: str = "embedding",
     c_id: str = "chunk_id",
     c_vec: str = "embedding",
-    questions_per_block: int = 1024,
-    chunks_per_block: int = 4096,
+    questions_per_block: int = 5000,
+    chunks_per_block: int = 5000,
 ) -> DataFrame:
     """Approximate top ``k`` per question: score only the chunks of the ``probes`` nearest cells.
 
     Vectors are comparable only at equal length, so each length has its own index.  The centroids
-    (one per cell, at most ``MAX_CELLS`` unless ``cells`` says more) are broadcast to the question side.
-    A cell's chunks and the questions probing it are split into blocks sized from per-cell
-    counts, so a crowded cell becomes several bounded tiles; each tile is one matrix product.
+    (one per cell, at most ``MAX_CELLS`` unless ``cells`` says more) are broadcast.  Questions are not copied
+    to the cells they probe: a block of them meets the chunks cell by cell, with the questions that probe it.
     """
     q = questions.select(F.col(q_id).cast("long").alias("question_id"), F.col(q_vec).alias("vec")).filter(usable(F.col("vec")))
     c = chunks.select(F.col(c_id).alias("chunk_id"), F.col(c_vec).alias("embedding")).filter(usable(F.col("embedding")))
@@ -253,45 +342,26 @@ def top_k_approx(
             q.where(F.size("vec") == row["length"]), c.where(F.size("embedding") == row["length"]),
             k, probes, cells, questions_per_block, chunks_per_block,
         ))
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
-    return (tiles.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .withColumn("rank", F.col("rank").cast("int")))
+    return _ranked(tiles, k)
 
 
 def _score_near_cells(q: DataFrame, chunks: DataFrame, k: int, probes: int | None, cells: int | None,
                       questions_per_block: int, chunks_per_block: int) -> DataFrame:
-    """The best ``k`` chunks of each tile that a question probes; all vectors have one length."""
+    """The best ``k`` chunks in the cells that a question probes; all vectors have one length."""
     model, assigned = ivf_index(chunks, cells)
     centers = np.vstack(model.clusterCenters()).astype(np.float64)
     centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-    probes = probes or max(1, int(math.ceil(len(centers) * 0.35)))
-    bc_centers = q.sparkSession.sparkContext.broadcast(centers)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest_cells(vs: pd.Series) -> pd.Series:
-        cm = bc_centers.value
-        out = []
-        for v in vs:
-            x = np.asarray(v, dtype=np.float64)
-            sims = cm @ (x / np.linalg.norm(x))
-            out.append(np.argsort(-sims, kind="stable")[:probes].astype(int).tolist())
-        return pd.Series(out)
-
-    qx = q.select("question_id", "vec", F.explode(nearest_cells(F.col("vec"))).alias("cell"))
-    sizes = (assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("nc"))
-             .join(qx.groupBy("cell").agg(F.count(F.lit(1)).alias("nq")), "cell", "full")
-             .select("cell",
-                     F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("nc"), F.lit(0)) / chunks_per_block)).cast("int").alias("sc"),
-                     F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("nq"), F.lit(0)) / questions_per_block)).cast("int").alias("sq")))
-    sizes = F.broadcast(sizes)
-    qt = qx.join(sizes, "cell").select(
-        "question_id", "vec", "cell", F.pmod(F.xxhash64("question_id"), F.col("sq")).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.col("sc") - 1)).alias("cb"))
-    ct = assigned.join(sizes, "cell").select(
-        "chunk_id", "vec", "cell", F.pmod(F.xxhash64("chunk_id"), F.col("sc")).alias("cb"),
-        F.explode(F.sequence(F.lit(0), F.col("sq") - 1)).alias("qb"))
-    return (qt.groupBy("cell", "qb", "cb").cogroup(ct.groupBy("cell", "qb", "cb"))
-            .applyInPandas(_score_tile(k), _HIT_SCHEMA))
+    probes = min(len(centers), probes or max(1, int(math.ceil(len(centers) * 0.35))))
+    known = q.sparkSession.sparkContext.broadcast(centers)
+
+    def nearest_cells(unit: np.ndarray) -> np.ndarray:
+        probed = np.zeros((len(unit), len(known.value)), dtype=bool)
+        for first in range(0, len(unit), 256):
+            near = np.argsort(-(unit[first : first + 256] @ known.value.T), axis=1, kind="stable")[:, :probes]
+            np.put_along_axis(probed[first : first + 256], near, True, axis=1)
+        return probed
+
+    return _search(q, assigned, k, questions_per_block, chunks_per_block, nearest_cells)
 
 
 # ----------------------------------------------------------------------------- context

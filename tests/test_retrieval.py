@@ -88,6 +88,32 @@ def test_exact_top_k_over_several_tiles_matches_brute_force(spark):
     assert got == _brute(qs, cs, 4)
 
 
+def test_search_shuffles_no_vectors_and_finds_all_in_many_partitions(spark):
+    qs, cs, q, c = _random_vectors(spark, 60, 500, 16, 3)
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for hits in (RT.top_k_exact(q, c, 4, questions_per_block=16, chunks_per_block=128), RT.top_k_approx(q, c, 4, cells=3, probes=3)):
+            got = {}
+            for r in hits.orderBy("question_id", "rank").collect():
+                got.setdefault(r["question_id"], []).append(r["chunk_id"])
+            assert got == _brute(qs, cs, 4)
+            plan = hits._jdf.queryExecution().executedPlan().toString()
+            assert "CartesianProduct" in plan and "CoGroup" not in plan
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_equal_scores_go_to_the_smaller_id_over_all_blocks(spark):
+    q = spark.createDataFrame([(i, [1.0, float(i % 3)]) for i in range(9)], "question_id long, embedding array<double>")
+    c = spark.createDataFrame([(f"c{i:03d}", [2.0, float(i % 3) * 2]) for i in range(300)], "chunk_id string, embedding array<double>")
+    got = {(r["question_id"], r["rank"]): r["chunk_id"] for r in RT.top_k_exact(q, c, 4, chunks_per_block=7).collect()}
+    assert got == {(i, rank): f"c{i % 3 + 3 * (rank - 1):03d}" for i in range(9) for rank in range(1, 5)}
+
+
 def test_approximate_top_k_recall(spark):
     qs, cs, q, c = _random_vectors(spark, 80, 800, 8, 11)
     exact = _brute(qs, cs, 4)
