@@ -48,28 +48,28 @@ def customer_view(customers: DataFrame, links: DataFrame, policies: DataFrame, c
 
     Silver customer rows are one person if they share an id, or names and birth date (none blank, case
     ignored), or if ``links`` names both their ids; this chains.  People without any id are left out.
-    Ids and identities are the nodes of one graph: each row ties its id to its identity, so people who
-    share a common name cost one edge a row, never a pair of rows.
+    An identity stands for its smallest id, so people who share a common name cost one edge an id, never a
+    pair of rows, and ids that are alone take no part in the search for connected ones.
     """
     first, last = strip_space(F.col("first_name")), strip_space(F.col("last_name"))
     known = (first != "") & (last != "") & F.col("date_of_birth").isNotNull()
-    identity = F.concat_ws("\u0001", F.lit("name"), F.lower(first), F.lower(last), F.col("date_of_birth").cast("string"))
-    # Ids sort before identities, so a component is named by its smallest id.
-    rows = customers.select(
-        F.concat(F.lit("id\u0001"), "customer_id").alias("id"), F.when(known, identity).alias("identity"), "entity"
-    ).distinct()
-    ids = rows.where("id is not null").select("id").distinct()
-    named = links.select(*[F.concat(F.lit("id\u0001"), c).alias(a) for c, a in (("customer_id", "a"), ("other_customer_id", "b"))])
-    edges = (
-        rows.select(F.coalesce("id", "identity").alias("a"), F.coalesce("identity", "id").alias("b"))
-        .union(named.join(ids.withColumnRenamed("id", "a"), "a", "left_semi").join(ids.withColumnRenamed("id", "b"), "b", "left_semi").select("a", "b"))
+    identity = F.concat_ws("\u0001", F.lower(first), F.lower(last), F.col("date_of_birth").cast("string"))
+    rows = customers.select(F.col("customer_id").alias("id"), F.when(known, identity).alias("identity"), "entity").distinct()
+    smallest = rows.where("identity is not null").groupBy("identity").agg(F.min("id").alias("first_id"))
+    rows = (
+        rows.where("identity is not null").join(smallest, "identity")
+        .select(F.coalesce("id", "first_id").alias("id"), "first_id", "entity")
+        .union(rows.where("identity is null").select("id", "id", "entity")).where("id is not null")
     )
-    people = connected_components(edges, name="people").where(F.col("component").startswith("id\u0001"))
-    entities = (
-        rows.select(F.coalesce("id", "identity").alias("node"), "entity").join(people, "node")
-        .groupBy("component").agg(F.array_sort(F.collect_set("entity")).alias("entities"))
+    ids = rows.select("id").distinct()
+    named = links.select(F.col("customer_id").alias("a"), F.col("other_customer_id").alias("b"))
+    edges = rows.where("id <> first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b")).union(
+        named.join(ids.withColumnRenamed("id", "a"), "a", "left_semi").join(ids.withColumnRenamed("id", "b"), "b", "left_semi").select("a", "b")
     )
-    owned = people.where(F.col("node").startswith("id\u0001")).select("component", F.substr("node", F.lit(4)).alias("customer_id"))
+    groups = connected_components(edges, name="people").withColumnRenamed("node", "id")
+    people = ids.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    entities = rows.select("id", "entity").join(people, "id").groupBy("component").agg(F.array_sort(F.collect_set("entity")).alias("entities"))
+    owned = people.withColumnRenamed("id", "customer_id")
     active = F.when(F.col("status") == "ACTIVE", F.col("annual_premium_eur"))
     by_policy = policies.groupBy("customer_id").agg(F.count("*").alias("policies"), F.sum(active).alias("premium"))
     by_claim = claims.groupBy("customer_id").agg(F.count("*").alias("claims"), F.sum("claim_amount_eur").alias("amount"))
@@ -82,5 +82,5 @@ def customer_view(customers: DataFrame, links: DataFrame, policies: DataFrame, c
         total("claims", "long").alias("n_claims"), total("amount", "double").alias("claims_eur"),
     )
     return entities.join(totals, "component").select(
-        F.substr("component", F.lit(4)).alias("person_id"), "entities", "n_ids", "n_policies", "active_premium_eur", "n_claims", "claims_eur"
+        F.col("component").alias("person_id"), "entities", "n_ids", "n_policies", "active_premium_eur", "n_claims", "claims_eur"
     )

@@ -117,3 +117,21 @@ def test_a_published_table_is_found_by_a_new_session_and_replaced_at_once(spark)
         publish_table(spark, "test_publish", spark.range(5).selectExpr("raise_error('stopped') as id"))
     assert spark.newSession().table("test_publish").count() == 5
     spark.sql("DROP VIEW test_publish")
+
+
+def test_customers_who_are_alone_need_no_graph(spark, monkeypatch):
+    from lakecheck.operators import matching
+
+    edges = []
+    find = matching.connected_components
+    monkeypatch.setattr(matching, "connected_components", lambda table, **more: edges.extend(table.collect()) or find(table, **more))
+    # People made up for the test; only the first two rows are one person.
+    people = [("a", "Ann", "Lee"), ("b", "ANN", "lee"), ("c", "Bo", "Ray"), ("d", None, "Ray"), (None, "Bo", "Ray"), (None, "Cy", "Fox")]
+    customers = spark.createDataFrame([(*row, "2000-01-01", "fr") for row in people],
+                                      "customer_id string, first_name string, last_name string, date_of_birth string, entity string")
+    links = spark.createDataFrame([], "customer_id string, other_customer_id string")
+    policies = spark.createDataFrame([], "customer_id string, status string, annual_premium_eur double")
+    claims = spark.createDataFrame([], "customer_id string, claim_amount_eur double")
+    found = customer_view(customers, links, policies, claims).collect()
+    assert {(row["person_id"], row["n_ids"]) for row in found} == {("a", 2), ("c", 1), ("d", 1)}
+    assert [tuple(edge) for edge in edges] == [("b", "a")]
