@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from lakecheck.operators import retrieval as RT
+from lakecheck.plans import queries
 from lakecheck.sources.tables import read_table
 
 
@@ -180,3 +181,11 @@ def test_approximate_search_recall_on_the_index(spark, medium):
     recall = np.mean([len(v & approx.get(k, set())) / len(v) for k, v in exact.items()])
     assert recall >= 0.9
     assert all(len(approx.get(k, ())) == len(v) for k, v in exact.items())
+
+
+@pytest.mark.parametrize("query", [
+    "approx_nearest_chunks",
+])
+def test_queries_pair_stored_blocks_of_vectors(spark, small, query):
+    plan = getattr(queries, query)(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroup" not in plan
