@@ -186,6 +186,7 @@ def test_approximate_search_recall_on_the_index(spark, medium):
 @pytest.mark.parametrize("query", [
     "approx_nearest_chunks",
     "retrieval_context",
+    "assemble_prompts",
 ])
 def test_queries_pair_stored_blocks_of_vectors(spark, small, query):
     plan = getattr(queries, query)(spark, small)._jdf.queryExecution().executedPlan().toString()
