@@ -187,6 +187,7 @@ def test_approximate_search_recall_on_the_index(spark, medium):
     "approx_nearest_chunks",
     "retrieval_context",
     "assemble_prompts",
+    "batch_answer",
 ])
 def test_queries_pair_stored_blocks_of_vectors(spark, small, query):
     plan = getattr(queries, query)(spark, small)._jdf.queryExecution().executedPlan().toString()
