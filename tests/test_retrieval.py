@@ -188,6 +188,7 @@ def test_approximate_search_recall_on_the_index(spark, medium):
     "retrieval_context",
     "assemble_prompts",
     "batch_answer",
+    "copilot_answers",
 ])
 def test_queries_pair_stored_blocks_of_vectors(spark, small, query):
     plan = getattr(queries, query)(spark, small)._jdf.queryExecution().executedPlan().toString()
