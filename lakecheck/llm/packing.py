@@ -165,7 +165,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, id
     """
     pieces = token_pieces(docs, tokenizer, size, id_col=id_col, **options)
     path = scratch_path(docs.sparkSession, "token-pieces")
-    pieces.write.parquet(path)
+    pieces.write.option("compression", "zstd").parquet(path)
     placed = place_pieces(docs.sparkSession.read.schema(pieces.schema).parquet(path), size)
     parts = [id_col, "piece", "start", "length", "offset"]
 
