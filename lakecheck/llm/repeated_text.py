@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.llm.words import hand_back_memory, mix
-from lakecheck.session import scratch_path
+from lakecheck.session import stored_table
 
 CHUNK_BYTES = 50_000  # small enough for a processor's cache
 MOST_WINDOWS = 256
@@ -215,8 +215,8 @@ def _repeats(pieces: DataFrame, least: int, grams: list[int]) -> DataFrame:
     if not grams or crowded.isEmpty():
         return found
     whole = pieces.join(crowded, "key").select(F.col("key").alias("old_key"), F.col("piece").alias("old_piece"), "n", "text")
-    finer = _stored(_with_text(_pieces(whole, "text", ["old_key", "old_piece", "n", "text"], least, grams[0]), least), "finer-pieces")
-    inner = _repeats(_stored(_different(finer, F.sum("n")), "different-pieces"), least, grams[1:])
+    finer = stored_table(_with_text(_pieces(whole, "text", ["old_key", "old_piece", "n", "text"], least, grams[0]), least), "finer-pieces")
+    inner = _repeats(stored_table(_different(finer, F.sum("n")), "different-pieces"), least, grams[1:])
     outer = finer.join(inner, ["key", "piece"]).groupBy("old_key", "old_piece").agg(
         F.array_distinct(F.flatten(F.collect_list(_shifted(F.col("repeats"), F.col("start"))))).alias("repeats")
     )
@@ -231,12 +231,6 @@ def _different(pieces: DataFrame, count: Column) -> DataFrame:
     return pieces.groupBy("key", "piece").agg(count.alias("n"), F.first("text").alias("text"))
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 200) -> DataFrame:
     """Every document with its repeats: passages of at least ``least`` bytes that start anywhere else too.
 
@@ -256,7 +250,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         slack //= 3
     grams.append(least)
     pieces = _pieces(rows, "bytes", ["id", "version"], least, grams[0])
-    keys = _stored(
+    keys = stored_table(
         pieces.groupBy("key").agg(
             F.count("*").alias("n"), ((F.min("piece") != F.max("piece")) | F.max("periodic")).alias("mixed")
         ).where("n > 1 or mixed").select("key", "mixed"), "repeated-keys",
@@ -266,7 +260,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ).withColumnsRenamed({"id": "hit_id", "version": "hit_version"})
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("version") == F.col("hit_version"))
     none = F.array().cast(f"array<struct<{REPEAT}>>")
-    found = _stored(rows.join(hits, same, "left").select(
+    found = stored_table(rows.join(hits, same, "left").select(
         F.monotonically_increasing_id().alias("row"), "id", "bytes",
         F.coalesce(F.exists("hits", lambda hit: hit["mixed"]), F.lit(False)).alias("is_open"),
         F.filter("hits", lambda hit: hit["mixed"]).alias("open"),
@@ -275,8 +269,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         )), none).alias("repeats"),
     ), "repeat-candidates")
     parts = found.where("is_open").select("row", F.col("bytes").alias("text"), F.inline("open"))
-    inner = _repeats(_stored(_different(_with_text(parts, least), F.count("*")), "different-pieces"), least, grams[1:])
-    by_row = _stored(parts.select("row", "start", "key", "piece").join(inner, ["key", "piece"]).groupBy("row").agg(
+    inner = _repeats(stored_table(_different(_with_text(parts, least), F.count("*")), "different-pieces"), least, grams[1:])
+    by_row = stored_table(parts.select("row", "start", "key", "piece").join(inner, ["key", "piece"]).groupBy("row").agg(
         F.flatten(F.collect_list(_shifted(F.col("repeats"), F.col("start")))).alias("more")
     ), "repeats-by-row")
     mixed = found.where("is_open").join(by_row, "row", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,19 @@ def test_repeated_passages_are_cut_out(spark, monkeypatch, most):
     assert repeated_text.remove_repeated_passages(docs.where("doc_id < 0")).count() == 0
 
 
+def test_steps_of_the_search_for_repeats_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {file for folder in folders for file in Path(str(folder)).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    docs = spark.createDataFrame([(i, f"{i} " + "the same passage " * 20) for i in range(40)], "doc_id long, text string")
+    found = repeated_text.repeated_passages(docs)
+    assert not shuffled() - before
+    assert found.where("size(repeats) > 0").count() == 40
+
+
 def negatives_by_hand(rows, anchors):
     rows = {i: (label, vector) for i, label, vector in rows if label is not None and vector and None not in vector
             and all(abs(x) < float("inf") for x in vector)}
