@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.llm.tokens import tokenizer_for
 from lakecheck.llm.words import hand_back_memory
-from lakecheck.session import scratch_path
+from lakecheck.session import scratch_path, stored_table
 
 MAX_TOKENS = 2048
 
@@ -157,11 +157,16 @@ def place_pieces(pieces: DataFrame, size: int = MAX_TOKENS) -> DataFrame:
     return pieces.mapInArrow(hand_back_memory(place_batches), f"{schema}, sequence_id long, offset long")
 
 
-def packed_sequences(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, id_col: str = "doc_id", **options) -> DataFrame:
+def packed_sequences(
+    docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, id_col: str = "doc_id", as_bytes: bool = False, **options
+) -> DataFrame:
     """Tokenise, cut and pack all documents into sequences of at most ``size`` tokens.
 
     Returns one row per sequence: ``sequence_id``, ``tokens`` and ``pieces``, which tells for each
     part of the tokens its document, ``piece``, ``start`` in the document, ``length`` and ``offset``.
+
+    ``as_bytes`` gives the tokens of a sequence as one binary value, in the integers of `token_pieces`.
+    Spark stores and reads these much faster than arrays.
     """
     pieces = token_pieces(docs, tokenizer, size, id_col=id_col, **options)
     path = scratch_path(docs.sparkSession, "token-pieces")
@@ -189,18 +194,21 @@ def packed_sequences(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, id
         first = np.append(np.flatnonzero(np.diff(sequence, prepend=-1)), len(sequence))
         ends = np.append(0, np.cumsum(column["length"].to_numpy()))
         ids = b"".join(column["ids"].to_pylist())
-        tokens = np.frombuffer(ids, "<u2" if len(ids) == 2 * ends[-1] else "<i4").astype("<i4")
+        width, bounds = len(ids) // int(ends[-1]), ends[first]
+        if as_bytes:
+            tokens = pa.array([ids[a:b] for a, b in zip(bounds[:-1] * width, bounds[1:] * width)], pa.binary())
+        else:
+            tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, f"<u{width}").astype("<i4")))
         described = pa.StructArray.from_arrays([column[name] for name in parts], names=parts)
         return pa.RecordBatch.from_arrays(
-            [pa.array(sequence[first[:-1]]), pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(tokens)),
-             pa.ListArray.from_arrays(pa.array(first, pa.int32()), described)],
+            [pa.array(sequence[first[:-1]]), tokens, pa.ListArray.from_arrays(pa.array(first, pa.int32()), described)],
             names=["sequence_id", "tokens", "pieces"],
         )
 
     kind = pieces.schema[id_col].dataType.simpleString()
     return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(
         hand_back_memory(join),
-        "sequence_id long, tokens array<int>, "
+        f"sequence_id long, tokens {'binary' if as_bytes else 'array<int>'}, "
         f"pieces array<struct<`{id_col}`: {kind}, piece: int, start: long, length: long, offset: long>>",
     )
 
@@ -211,11 +219,15 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, described = batch.column(1), batch.column(2)
-            tokens, parts = lists.flatten().to_numpy().astype("<i4", copy=False), described.flatten()
+            described = batch.column(2)
             owner = np.repeat(np.arange(batch.num_rows), described.value_lengths().to_numpy())
-            sizes = lists.value_lengths().to_numpy().astype(np.int64)
-            column = dict(zip(names, parts.flatten(), strict=True))
+            column = dict(zip(names, described.flatten().flatten(), strict=True))
+            sizes = np.bincount(owner, column["length"].to_numpy(), batch.num_rows).astype(np.int64)
+            if as_bytes:
+                ids = b"".join(batch.column(1).to_pylist())
+                tokens = np.frombuffer(ids, "<u2" if len(ids) == 2 * sizes.sum() else "<u4").astype("<u4", copy=False)
+            else:
+                tokens = batch.column(1).flatten().to_numpy().astype("<i4", copy=False)
             start = (np.cumsum(sizes) - sizes)[owner] + column["offset"].to_numpy()
             sums = [zlib.crc32(tokens[a:b]) for a, b in zip(start, start + column["length"].to_numpy(), strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -223,6 +235,7 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
                 names=[*names[:-1], "ids_crc32", "sequence_id", "offset"],
             )
 
+    as_bytes = sequences.schema["tokens"].dataType.simpleString() == "binary"
     fields = sequences.schema["pieces"].dataType.elementType.fields
     names = [field.name for field in fields]
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields[:-1])
@@ -233,7 +246,4 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = MAX_TOKENS, **options) -> DataFrame:
     """Store the packed sequences of all documents and list their pieces; see `sequence_pieces`."""
-    sequences = packed_sequences(docs, tokenizer, size, **options)
-    path = scratch_path(docs.sparkSession, "packed-sequences")
-    sequences.write.parquet(path)
-    return sequence_pieces(docs.sparkSession.read.schema(sequences.schema).parquet(path))
+    return sequence_pieces(stored_table(packed_sequences(docs, tokenizer, size, as_bytes=True, **options), "packed-sequences"))
