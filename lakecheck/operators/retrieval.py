@@ -308,8 +308,10 @@ def ivf_index(chunks: DataFrame, cells: int | None = None, c_id: str = "chunk_id
     n = c.count()
     cells = cells or min(MAX_CELLS, max(1, int(round(math.sqrt(max(n, 1))))))
     feats = c.withColumn("features", array_to_vector(F.col("vec")))
+    # Every round of k-means shuffles a sum for each cell from each partition: more partitions than cores only add to it.
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, _blocks(n, PART_CHUNKS))
     model = KMeans(k=max(2, min(cells, n)), distanceMeasure="cosine", seed=seed, maxIter=max_iter,
-                   featuresCol="features", predictionCol="cell").fit(feats)
+                   featuresCol="features", predictionCol="cell").fit(feats.coalesce(tasks))
     assigned = model.transform(feats).select("chunk_id", "vec", "cell")
     return model, assigned
 

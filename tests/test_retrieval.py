@@ -127,6 +127,17 @@ def test_approximate_top_k_recall(spark):
     assert all(len(got.get(k, ())) == 4 for k in exact)
 
 
+def test_index_is_fitted_in_no_more_tasks_than_cores(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    fit, tasks = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    cores = spark.sparkContext.defaultParallelism
+    chunks = spark.range(400).repartition(3 * cores).selectExpr("string(id) AS chunk_id", "array(1D, id % 7) AS embedding")
+    assert RT.ivf_index(chunks, cells=4)[1].count() == 400
+    assert 1 <= tasks[0] <= cores
+
+
 def test_approximate_search_finds_vectors_of_every_length(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0] * 5)], "question_id long, embedding array<float>")
     c = spark.createDataFrame([("a", [2.0, 0.1]), ("b", [0.1, 3.0, 0.0]), ("c", [0.0, 3.0, 0.1])], "chunk_id string, embedding array<float>")
