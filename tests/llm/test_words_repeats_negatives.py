@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -107,7 +108,11 @@ def test_steps_of_the_search_for_repeats_leave_no_shuffle_files(spark):
     before = shuffled()
     docs = spark.createDataFrame([(i, f"{i} " + "the same passage " * 20) for i in range(40)], "doc_id long, text string")
     found = repeated_text.repeated_passages(docs)
-    assert not shuffled() - before
+    for _ in range(100):  # Spark deletes them in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert {file.name for file in shuffled() - before} == set()
     assert found.where("size(repeats) > 0").count() == 40
 
 
